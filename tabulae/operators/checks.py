@@ -40,3 +40,14 @@ def accepted(checked: DataFrame, name: str = "violations") -> DataFrame:
 
 def rejected(checked: DataFrame, name: str = "violations") -> DataFrame:
     return checked.filter(F.size(name) > 0)
+
+
+def violations_sql(fields: tuple[Field, ...]) -> str:
+    """The same rule list as a DuckDB SQL expression, for checking."""
+    rules = []
+    for f in fields:
+        if f.required:
+            rules.append(f"CASE WHEN {f.name} IS NULL THEN '{f.name}_null' END")
+        if f.max_len is not None:
+            rules.append(f"CASE WHEN length({f.name}) > {f.max_len} THEN '{f.name}_len' END")
+    return f"list_sort(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL))"

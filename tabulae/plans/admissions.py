@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabulae.functions.text import digits_only, fold_term, fold_text, id_format
 from tabulae.operators import summaries
+from tabulae.plans.sql_forms import digits, fold
 
 # Term of the course search: "ANÁLISE" with a precomposed Á (U+00C1).
 SEARCH_TERM = "ANÁLISE"
@@ -162,3 +163,108 @@ def id_formats(df: DataFrame, source: str) -> DataFrame:
     """Rows per written format of ``cpf`` for one source."""
     rows = df.select(F.lit(source).alias("fonte"), id_format("cpf").alias("formato"))
     return summaries.count_by(rows, ["fonte", "formato"], "n")
+
+
+# --- What these analyses return, as DuckDB SQL over the raw tables ----------------------------
+
+APPLICATIONS_BY_SEX_SQL = "SELECT * FROM sisu_raw WHERE sexo = 'F'"
+
+SEARCH_COURSES_SQL = """
+SELECT sigla_ies, list_sort(list(DISTINCT nome_curso)) AS cursos_analise
+FROM sisu_raw WHERE contains(nome_curso, 'ANÁLISE') GROUP BY sigla_ies
+"""
+
+SEARCH_COURSES_CI_SQL = """
+SELECT sigla_ies, list_sort(list(DISTINCT nome_curso)) AS cursos_analise
+FROM sisu_raw WHERE contains(lower(nome_curso), 'análise') GROUP BY sigla_ies
+"""
+
+SEARCH_COURSES_FOLDED_SQL = f"""
+SELECT id_ies, list_sort(list(DISTINCT nome_curso)) AS cursos, count(*) AS n
+FROM sisu_raw WHERE contains({fold('nome_curso')}, 'analise') GROUP BY id_ies
+"""
+
+APPLICATIONS_PER_COURSE_SQL = """
+SELECT sigla_ies, nome_curso, count(*) AS total_pessoas FROM sisu_raw GROUP BY ALL
+"""
+
+MEAN_COURSE_SIZE_SQL = """
+SELECT sigla_ies, avg(n) AS media_pessoas_por_curso
+FROM (SELECT sigla_ies, nome_curso, count(*) AS n FROM sisu_raw GROUP BY ALL) GROUP BY sigla_ies
+"""
+
+FEMALE_SHARE_SQL = """
+SELECT sigla_ies, count(*) AS total, count(*) FILTER (WHERE sexo = 'F') AS femininas,
+       count(*) FILTER (WHERE sexo = 'F') / count(*) AS share
+FROM sisu_raw GROUP BY sigla_ies
+"""
+
+APPLICATIONS_PER_INSTITUTION_YEAR_SQL = """
+SELECT id_ies, ano, count(*) AS total_pessoas FROM sisu_raw GROUP BY ALL
+"""
+
+APPLICATIONS_BY_QUOTA_SQL = """
+SELECT ano, modalidade_concorrencia, count(*) AS total,
+       count(*) / sum(count(*)) OVER (PARTITION BY ano) AS share
+FROM sisu_raw GROUP BY ano, modalidade_concorrencia
+"""
+
+APPLICATIONS_BY_SEX_YEAR_SQL = """
+SELECT ano, upper(trim(sexo)) AS sexo_norm, count(*) AS total FROM sisu_raw GROUP BY ALL
+"""
+
+APPLICATIONS_PER_PERSON_SQL = f"""
+SELECT {digits('cpf')} AS cpf, count(*) AS n_inscricoes, count(DISTINCT ano) AS n_anos,
+       count(DISTINCT id_ies) AS n_ies, min(ano) AS primeiro_ano, max(ano) AS ultimo_ano
+FROM sisu_raw WHERE {digits('cpf')} <> '' GROUP BY 1
+"""
+
+DISTINCT_PEOPLE_PER_COURSE_SQL = f"""
+SELECT id_ies, {fold('nome_curso')} AS curso, count(*) AS n_inscricoes,
+       count(DISTINCT nullif({digits('cpf')}, '')) AS n_pessoas
+FROM sisu_raw GROUP BY ALL
+"""
+
+APPLICATIONS_PER_COURSE_NORMALIZED_SQL = f"""
+SELECT id_ies, {fold('nome_curso')} AS curso, count(*) AS total_pessoas FROM sisu_raw GROUP BY ALL
+"""
+
+MEAN_COURSE_SIZE_NORMALIZED_SQL = f"""
+SELECT id_ies, count(*) AS n_cursos, avg(n) AS media_pessoas_por_curso
+FROM (SELECT id_ies, {fold('nome_curso')} AS curso, count(*) AS n FROM sisu_raw GROUP BY ALL)
+GROUP BY id_ies
+"""
+
+TOP_COURSES_SQL = f"""
+SELECT id_ies, rank, curso, total FROM (
+  SELECT id_ies, curso, total,
+         CAST(row_number() OVER (PARTITION BY id_ies ORDER BY total DESC, curso) AS INTEGER) AS rank
+  FROM (SELECT id_ies, {fold('nome_curso')} AS curso, count(*) AS total FROM sisu_raw
+        WHERE nome_curso IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+ACRONYM_CONFLICTS_SQL = """
+SELECT id_ies, list_sort(list(DISTINCT sigla_ies) FILTER (WHERE sigla_ies IS NOT NULL)) AS siglas,
+       count(*) FILTER (WHERE sigla_ies IS NULL) AS n_nulos
+FROM sisu_raw GROUP BY id_ies HAVING count(DISTINCT sigla_ies) >= 2
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT ano, id_ies, sigla_ies, nome_curso, modalidade_concorrencia, cpf, sexo, data_nascimento, count(*) AS n
+FROM sisu_raw GROUP BY ALL HAVING count(*) > 1
+"""
+
+_FORMAT = """CASE WHEN cpf IS NULL THEN 'nulo'
+  WHEN NOT regexp_matches(cpf, '[0-9]') THEN 'sem_digitos'
+  WHEN contains(cpf, '*') THEN 'mascarado'
+  WHEN regexp_full_match(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}') THEN 'pontuado'
+  WHEN regexp_full_match(cpf, '[0-9]{11}') THEN 'onze_digitos'
+  WHEN regexp_full_match(cpf, '[0-9]{11} +') THEN 'preenchido'
+  ELSE 'outro' END"""
+
+ID_FORMAT_REPORT_SQL = f"""
+SELECT 'sisu' AS fonte, {_FORMAT} AS formato, count(*) AS n FROM sisu_raw GROUP BY ALL
+UNION ALL
+SELECT 'prouni' AS fonte, {_FORMAT} AS formato, count(*) AS n FROM prouni_raw GROUP BY ALL
+"""

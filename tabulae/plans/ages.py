@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tabulae.functions.ages import age_at_year_start, age_calendar, age_months
 from tabulae.functions.text import fold_text
 from tabulae.operators import summaries
+from tabulae.plans.sql_forms import age_calendar as age_calendar_sql
+from tabulae.plans.sql_forms import age_months as age_months_sql
+from tabulae.plans.sql_forms import fold, round2_mean
 
 AGE_RULES = {"months": age_months, "calendar": age_calendar}
 
@@ -135,3 +138,77 @@ def implausible_birth_dates(sisu: DataFrame, prouni: DataFrame, low: int = 10, h
         F.count_if("_bad").alias("n_implausiveis"), F.count(F.lit(1)).alias("n_total")
     )
     return counts.filter(F.col("n_implausiveis") > 0)
+
+
+# --- What these analyses return, as DuckDB SQL over the raw tables ----------------------------
+
+
+def _stacked_sql(age) -> str:
+    return f"""
+    SELECT CAST(id_ies AS INTEGER) AS id_ies, {fold('curso')} AS curso, {age('data_nascimento')} AS idade
+    FROM prouni_raw
+    UNION ALL
+    SELECT id_ies, {fold('nome_curso')} AS curso, {age('data_nascimento')} AS idade FROM sisu_raw
+    """
+
+
+PERSON_AGES_SQL = f"""
+SELECT ano, id_ies, cpf, data_nascimento, {age_months_sql('data_nascimento')} AS idade_meses,
+       {age_calendar_sql('data_nascimento')} AS idade_calendario
+FROM sisu_raw
+"""
+
+STACKED_SOURCES_SQL = f"SELECT id_ies, curso, CAST(idade AS BIGINT) AS idade FROM ({_stacked_sql(age_months_sql)})"
+
+AGE_BY_COURSE_SQL = f"""
+SELECT curso, id_ies, count(idade) AS total_pessoas, {round2_mean('sum(idade)', 'count(idade)')} AS media_idade
+FROM ({_stacked_sql(age_months_sql)}) GROUP BY curso, id_ies
+"""
+
+AGE_BY_COURSE_CALENDAR_SQL = f"""
+SELECT curso, id_ies, count(idade) AS total_pessoas, {round2_mean('sum(idade)', 'count(idade)')} AS media_idade
+FROM ({_stacked_sql(age_calendar_sql)}) GROUP BY curso, id_ies
+"""
+
+AGE_BY_COURSE_DECIMAL_SQL = f"""
+SELECT curso, id_ies, count(idade) AS total_pessoas,
+       CAST(CAST(CASE WHEN count(idade) > 0 THEN sign(sum(idade)) * ((200 * abs(sum(idade)) + count(idade))
+            // (2 * count(idade))) END AS DECIMAL(38, 0)) / 100 AS DECIMAL(38, 2)) AS media_idade
+FROM ({_stacked_sql(age_months_sql)}) GROUP BY curso, id_ies
+"""
+
+AGE_BY_COURSE_PER_SOURCE_SQL = f"""
+SELECT fonte, curso, id_ies, count(idade) AS total_pessoas,
+       {round2_mean('sum(idade)', 'count(idade)')} AS media_idade
+FROM (
+  SELECT 'prouni' AS fonte, CAST(id_ies AS INTEGER) AS id_ies, {fold('curso')} AS curso,
+         {age_months_sql('data_nascimento')} AS idade FROM prouni_raw
+  UNION ALL
+  SELECT 'sisu', id_ies, {fold('nome_curso')}, {age_months_sql('data_nascimento')} FROM sisu_raw)
+GROUP BY fonte, curso, id_ies
+"""
+
+MEDIAN_AGE_BY_COURSE_SQL = f"""
+SELECT curso, count(idade) AS n, CAST(quantile_cont(idade, 0.5) AS DOUBLE) AS mediana
+FROM ({_stacked_sql(age_months_sql)}) WHERE idade IS NOT NULL GROUP BY curso
+"""
+
+AGE_HISTOGRAM_SQL = f"""
+SELECT fonte, CAST(idade AS BIGINT) AS idade, count(*) AS n FROM (
+  SELECT 'sisu' AS fonte, {age_months_sql('data_nascimento')} AS idade FROM sisu_raw
+  UNION ALL
+  SELECT 'prouni', {age_months_sql('data_nascimento')} FROM prouni_raw)
+GROUP BY ALL
+"""
+
+_YEARS_AT_JAN_1 = "(ano - year(data_nascimento) - CASE WHEN month(data_nascimento) > 1 OR day(data_nascimento) > 1 THEN 1 ELSE 0 END)"
+
+IMPLAUSIBLE_BIRTH_DATES_SQL = f"""
+SELECT fonte, ano,
+       count(*) FILTER (WHERE data_nascimento IS NOT NULL AND ({_YEARS_AT_JAN_1} < 10 OR {_YEARS_AT_JAN_1} > 90))
+         AS n_implausiveis,
+       count(*) AS n_total
+FROM (SELECT 'sisu' AS fonte, ano, data_nascimento FROM sisu_raw
+      UNION ALL SELECT 'prouni', ano, data_nascimento FROM prouni_raw)
+GROUP BY ALL HAVING n_implausiveis > 0
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulae.functions.text import digits_only, fold_text
+from tabulae.plans.sql_forms import digits, fold
 
 
 def normalize_text(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -51,3 +52,29 @@ SCHOLARSHIP_TEXT_FIELDS = ("campus", "nome_municipio_ies", "curso")
 def scholarships_with_folded_text(prouni: DataFrame) -> DataFrame:
     """Scholarship records with a folded ``<field>_norm`` for every free-text field."""
     return normalize_text(prouni, {f"{c}_norm": c for c in SCHOLARSHIP_TEXT_FIELDS})
+
+
+# --- What the cleaning returns, as DuckDB SQL over the raw tables -----------------------------
+
+CLEAN_APPLICATIONS_SQL = f"""
+SELECT ano, id_ies, sigla_ies, nome_curso, modalidade_concorrencia, {digits('cpf')} AS cpf, sexo,
+       data_nascimento, {fold('nome_curso')} AS curso
+FROM sisu_raw
+"""
+
+CLEAN_SCHOLARSHIPS_SQL = f"""
+SELECT ano, sigla_uf, id_municipio, {digits('cpf')} AS cpf, sexo, raca_cor, data_nascimento,
+       beneficiario_deficiente, id_ies, campus, nome_municipio_ies, {fold('curso')} AS curso, turno_curso,
+       tipo_bolsa, modalidade_ensino
+FROM prouni_raw
+"""
+
+APPLICATIONS_WITH_CLEAN_COLUMNS_SQL = f"""
+SELECT *, {fold('nome_curso')} AS curso_norm, {digits('cpf')} AS cpf_norm FROM sisu_raw
+"""
+
+SCHOLARSHIPS_WITH_FOLDED_TEXT_SQL = f"""
+SELECT *, {fold('campus')} AS campus_norm, {fold('nome_municipio_ies')} AS nome_municipio_ies_norm,
+       {fold('curso')} AS curso_norm
+FROM prouni_raw
+"""

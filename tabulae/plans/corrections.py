@@ -100,3 +100,62 @@ def append_new_batch(sisu: DataFrame, batch: DataFrame) -> DataFrame:
 def diff_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row values added and removed between two versions of the applications table."""
     return changes.diff_multisets(before, after, SISU_COLUMNS)
+
+
+# --- What these edits return, as DuckDB SQL over the raw tables -------------------------------
+
+_COLUMNS = ", ".join(SISU_COLUMNS)
+_KEY_NULL = " OR ".join(f"{k} IS NULL" for k in APPLICATION_KEY)
+_KEY_EQ = " AND ".join(f"d.{k} = t.{k}" for k in APPLICATION_KEY)
+
+LATEST_CHANGE_PER_APPLICATION_SQL = f"""
+SELECT ano, id_ies, nome_curso, cpf, change_id, changed_at, op, sigla_ies, modalidade_concorrencia, sexo,
+       data_nascimento, n_changes
+FROM (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY ano, id_ies, nome_curso, cpf) AS n_changes
+      FROM (SELECT DISTINCT * FROM sisu_corrections) WHERE NOT ({_KEY_NULL})
+      WINDOW w AS (PARTITION BY ano, id_ies, nome_curso, cpf ORDER BY changed_at DESC, change_id DESC))
+WHERE rn = 1
+"""
+
+APPLY_CORRECTIONS_SQL = f"""
+WITH msgs AS (SELECT DISTINCT * FROM sisu_corrections),
+decided AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ano, id_ies, nome_curso, cpf
+                                              ORDER BY changed_at DESC, change_id DESC) AS rn
+                 FROM msgs WHERE NOT ({_KEY_NULL}))
+  WHERE rn = 1)
+SELECT {_COLUMNS} FROM sisu_raw t WHERE NOT EXISTS (SELECT 1 FROM decided d WHERE {_KEY_EQ})
+UNION ALL SELECT {_COLUMNS} FROM decided WHERE op = 'upsert'
+UNION ALL SELECT {_COLUMNS} FROM msgs WHERE ({_KEY_NULL}) AND op = 'upsert'
+"""
+
+DIFF_VERSIONS_SQL = f"""
+SELECT CASE WHEN sum(d) > 0 THEN 'added' ELSE 'removed' END AS change, {_COLUMNS}, CAST(abs(sum(d)) AS BIGINT) AS n
+FROM (SELECT {_COLUMNS}, -1 AS d FROM sisu_raw UNION ALL SELECT {_COLUMNS}, 1 FROM ({APPLY_CORRECTIONS_SQL}))
+GROUP BY ALL HAVING sum(d) <> 0
+"""
+
+DELETE_MASKED_IDS_SQL = "SELECT * FROM sisu_raw WHERE cpf IS NULL OR regexp_matches(cpf, '[0-9]')"
+
+UPDATE_SEX_CASE_SQL = """
+SELECT * REPLACE (CASE WHEN sexo IN ('f', 'm') THEN upper(sexo) ELSE sexo END AS sexo) FROM sisu_raw
+"""
+
+APPEND_NEW_BATCH_SQL = f"""
+SELECT {_COLUMNS}, CAST(NULL AS DOUBLE) AS nota_candidato, CAST(NULL AS VARCHAR) AS situacao FROM sisu_raw
+UNION ALL SELECT {_COLUMNS}, nota_candidato, situacao FROM sisu_2023
+"""
+
+RAW_APPLICATIONS_SQL = "SELECT * FROM sisu_raw"
+
+SNAPSHOT_SCHEMA_GUARD_SQL = """
+SELECT 0 AS version, 8 AS n_columns, count(*) AS n_rows FROM sisu_raw
+UNION ALL SELECT 1, 9, count(*) FROM sisu_raw
+"""
+
+SNAPSHOT_HISTORY_SQL = f"""
+SELECT 0 AS version, count(*) AS n_rows, {[*SISU_COLUMNS]} AS columns FROM sisu_raw
+UNION ALL SELECT 1, count(*), {[*SISU_COLUMNS]} FROM ({APPLY_CORRECTIONS_SQL})
+UNION ALL SELECT 2, (SELECT count(*) FROM ({APPLY_CORRECTIONS_SQL})) + count(*),
+                 {[*SISU_COLUMNS, 'nota_candidato', 'situacao']} FROM sisu_2023
+"""

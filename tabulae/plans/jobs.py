@@ -417,3 +417,9 @@ def linkage_script(spark: SparkSession, folder: str) -> DataFrame:
     result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
     saved = _save(result, "age_by_course")
     return summaries.desc_nulls_last(saved, "media_idade", "curso", "id_ies")
+
+
+# --- What the validation jobs return, as DuckDB SQL over the raw tables ------------------------
+
+VALIDATE_SISU_SQL = f"SELECT *, {checks.violations_sql(SISU_FIELDS)} AS violations FROM sisu_raw"
+VALIDATE_PROUNI_SQL = f"SELECT *, {checks.violations_sql(PROUNI_FIELDS)} AS violations FROM prouni_raw"

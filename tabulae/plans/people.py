@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulae.functions.text import digits_only, fold_text
 from tabulae.operators import linkage, summaries
+from tabulae.plans.sql_forms import digits, fold
 
 # The cohort of the linkage study: the folded course name it must contain.
 COHORT_TERM = "analise e desenvolvimento de sistemas"
@@ -125,3 +126,78 @@ def scholars_selected(prouni: DataFrame, batch: DataFrame, selected: str = "Sele
     holders = prouni.select(digits_only("cpf").alias("cpf")).filter(F.col("cpf") != "")
     qualified = chosen.join(holders, "cpf", "left_semi")
     return qualified.groupBy("id_ies").agg(F.count(F.lit(1)).alias("n_pessoas"))
+
+
+# --- What these analyses return, as DuckDB SQL over the raw tables ----------------------------
+
+_APPS = f"SELECT {digits('cpf')} AS cpf, {fold('nome_curso')} AS curso, ano FROM sisu_raw"
+_GRANTS = f"SELECT {digits('cpf')} AS cpf, {fold('curso')} AS curso, ano FROM prouni_raw"
+
+
+def _later_sql(extra: str = "") -> str:
+    return f"""
+    SELECT p.cpf, p.ano_prouni, s.ano_sisu
+    FROM (SELECT cpf, max(ano) AS ano_prouni FROM ({_GRANTS})
+          WHERE contains(curso, '{COHORT_TERM}') AND cpf IS NOT NULL {extra} GROUP BY cpf) p
+    JOIN (SELECT cpf, max(ano) AS ano_sisu FROM ({_APPS})
+          WHERE contains(curso, '{COHORT_TERM}') AND cpf IS NOT NULL {extra} GROUP BY cpf) s
+      ON p.cpf = s.cpf
+    WHERE s.ano_sisu > p.ano_prouni
+    """
+
+
+LATER_APPLICANTS_SQL = _later_sql()
+LATER_APPLICANTS_NONEMPTY_SQL = _later_sql("AND cpf <> ''")
+
+_PAIR_MAXIMA = f"""
+  (SELECT cpf, curso, max(ano) AS ano_prouni FROM ({_GRANTS})
+   WHERE cpf IS NOT NULL AND curso IS NOT NULL GROUP BY ALL) p
+  {{join}} (SELECT cpf, curso, max(ano) AS ano_sisu FROM ({_APPS})
+   WHERE cpf IS NOT NULL AND curso IS NOT NULL GROUP BY ALL) s
+  USING (cpf, curso)
+"""
+
+LATER_APPLICANTS_ALL_COURSES_SQL = f"""
+SELECT curso, cpf, ano_prouni, ano_sisu FROM {_PAIR_MAXIMA.format(join='JOIN')} WHERE ano_sisu > ano_prouni
+"""
+
+LATER_APPLICANTS_PER_COURSE_SQL = f"""
+SELECT curso, count(*) AS n_pessoas, avg(ano_sisu - ano_prouni) AS media_anos
+FROM ({LATER_APPLICANTS_ALL_COURSES_SQL}) GROUP BY curso
+"""
+
+LATEST_YEAR_PER_PERSON_SQL = f"""
+SELECT cpf, curso, ano_prouni, ano_sisu FROM {_PAIR_MAXIMA.format(join='FULL OUTER JOIN')}
+"""
+
+PEOPLE_IN_BOTH_PROGRAMS_SQL = f"""
+SELECT curso, count(*) AS n_pessoas, count(*) FILTER (WHERE first_grant < last_app) AS n_antes
+FROM (SELECT cpf, curso, min(ano) AS first_grant FROM ({_GRANTS})
+      WHERE cpf <> '' AND curso IS NOT NULL GROUP BY ALL)
+JOIN (SELECT cpf, curso, max(ano) AS last_app FROM ({_APPS})
+      WHERE cpf <> '' AND curso IS NOT NULL GROUP BY ALL) USING (cpf, curso)
+GROUP BY curso
+"""
+
+COURSE_NAME_VARIANTS_SQL = f"""
+SELECT {fold('raw')} AS curso, list_sort(list(DISTINCT raw)) AS variantes, count(*) AS n_linhas
+FROM (SELECT nome_curso AS raw FROM sisu_raw UNION ALL SELECT curso FROM prouni_raw)
+WHERE raw IS NOT NULL GROUP BY 1
+"""
+
+NEW_APPLICANTS_SQL = f"""
+SELECT {digits('cpf')} AS cpf, count(*) AS n_inscricoes, bool_or(coalesce(situacao = 'Selecionado', false))
+       AS selecionado
+FROM sisu_2023
+WHERE {digits('cpf')} <> ''
+  AND {digits('cpf')} NOT IN (SELECT {digits('cpf')} FROM sisu_raw WHERE cpf IS NOT NULL)
+GROUP BY 1
+"""
+
+SCHOLARS_SELECTED_SQL = f"""
+SELECT id_ies, count(DISTINCT {digits('cpf')}) AS n_pessoas
+FROM sisu_2023
+WHERE situacao = 'Selecionado' AND {digits('cpf')} <> ''
+  AND {digits('cpf')} IN (SELECT {digits('cpf')} FROM prouni_raw WHERE cpf IS NOT NULL)
+GROUP BY id_ies
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulae.functions.text import fold_text
 from tabulae.operators import summaries
+from tabulae.plans.sql_forms import fold
 
 
 def scholarships_by_state_year(prouni: DataFrame) -> DataFrame:
@@ -39,3 +40,26 @@ def score_by_course(batch: DataFrame, selected: str = "Selecionado") -> DataFram
             "taxa_selecao"
         ),
     )
+
+
+# --- What these analyses return, as DuckDB SQL over the raw tables ----------------------------
+
+SCHOLARSHIPS_BY_STATE_YEAR_SQL = """
+SELECT sigla_uf, ano, tipo_bolsa, count(*) AS total,
+       count(*) FILTER (WHERE beneficiario_deficiente) AS deficientes,
+       CASE WHEN count(beneficiario_deficiente) > 0
+            THEN count(*) FILTER (WHERE beneficiario_deficiente) / count(beneficiario_deficiente) END
+         AS share_deficientes
+FROM prouni_raw GROUP BY ALL
+"""
+
+SCHOLARSHIPS_BY_RACE_YEAR_SQL = """
+SELECT ano, raca_cor, count(*) AS total, count(*) / sum(count(*)) OVER (PARTITION BY ano) AS share
+FROM prouni_raw GROUP BY ano, raca_cor
+"""
+
+SCORE_BY_COURSE_SQL = f"""
+SELECT {fold('nome_curso')} AS curso, count(*) AS n, avg(nota_candidato) AS media_nota,
+       count(*) FILTER (WHERE situacao = 'Selecionado') / count(*) AS taxa_selecao
+FROM sisu_2023 GROUP BY 1
+"""
