@@ -268,3 +268,7 @@ SELECT 'sisu' AS fonte, {_FORMAT} AS formato, count(*) AS n FROM sisu_raw GROUP
 UNION ALL
 SELECT 'prouni' AS fonte, {_FORMAT} AS formato, count(*) AS n FROM prouni_raw GROUP BY ALL
 """
+
+STREAM_APPLICATIONS_PER_YEAR_SQL = """
+SELECT ano, id_ies, count(*) AS total FROM sisu_raw GROUP BY ALL
+"""

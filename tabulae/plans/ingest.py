@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.sources.csv_lines import lines_of_kind, parse_lines
+from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import PROUNI_COLUMNS, PROUNI_FIELDS, SISU_COLUMNS, SISU_FIELDS, Field
 
 APPLICATION_FILES = "sisu"
@@ -54,3 +55,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .csv(path)
     )
+
+
+def save_inferred(spark: SparkSession, files: str, table: str) -> DataFrame:
+    """Load CSV files with inferred types and save them as version 0 of a table."""
+    versioned = VersionedTable(spark, table)
+    versioned.write(read_csv_inferred(spark, files))
+    return versioned.read()

@@ -88,3 +88,17 @@ def later_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_lines")
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read one raw table as a stream of its files, ``files_per_batch`` files per micro-batch.
+
+    The schema is taken from the table's Parquet footers; files added to the
+    table's folder later are picked up by the next micro-batch.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    # The stream source lists a folder or a glob; a one-character class makes
+    # the table's own path a glob that matches only itself.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
