@@ -105,7 +105,8 @@ def strip_accents(col: Column | str) -> Column:
     src, dst, combining = fold_tables()
     single = F.translate(c, src, dst)
     exact = F.regexp_replace(_nfkd(c), combining, "")
-    return F.when(single.contains(EXPANDS_SENTINEL) | c.contains(EXPANDS_SENTINEL), exact).otherwise(single)
+    # A sentinel already in the input survives translate() and takes the exact path too.
+    return F.when(single.contains(EXPANDS_SENTINEL), exact).otherwise(single)
 
 
 def fold_text(col: Column | str) -> Column:
