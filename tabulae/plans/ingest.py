@@ -62,3 +62,49 @@ def save_inferred(spark: SparkSession, files: str, table: str) -> DataFrame:
     versioned = VersionedTable(spark, table)
     versioned.write(read_csv_inferred(spark, files))
     return versioned.read()
+
+
+# --- What parsing returns, as DuckDB SQL over the raw lines ------------------------------------
+
+
+def _typed_sql(text: str, type_name: str) -> str:
+    if type_name in ("smallint", "int", "bigint"):
+        sql_type = {"smallint": "SMALLINT", "int": "INTEGER", "bigint": "BIGINT"}[type_name]
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    if type_name == "date":
+        return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN CAST(TRY_STRPTIME({text}, '%Y-%m-%d') AS DATE) END")
+    if type_name == "boolean":
+        return f"CASE WHEN lower({text}) IN ('true', '1') THEN true WHEN lower({text}) IN ('false', '0') THEN false END"
+    return text
+
+
+def parsed_lines_sql(kind: str) -> str:
+    """Parsed lines of one kind of file: ``file_name, line_no, valid`` and the typed columns."""
+    fields, _ = KINDS[kind]
+    raw = "regexp_extract_all(line || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1)"
+    text = {
+        f.name: (f"nullif(CASE WHEN starts_with(f[{i + 1}], '\"') AND ends_with(f[{i + 1}], '\"') "
+                 f"AND length(f[{i + 1}]) >= 2 THEN replace(f[{i + 1}][2:-2], '\"\"', '\"') "
+                 f"ELSE f[{i + 1}] END, '')")
+        for i, f in enumerate(fields)
+    }
+    checks = [f"len(f) = {len(fields)}"]
+    for f in fields:
+        if f.type != "string":
+            checks.append(f"NOT ({text[f.name]} IS NOT NULL AND {_typed_sql(text[f.name], f.type)} IS NULL)")
+        if f.required:
+            checks.append(f"{text[f.name]} IS NOT NULL")
+        if f.max_len is not None:
+            checks.append(f"coalesce(length({text[f.name]}) <= {f.max_len}, true)")
+    columns = ", ".join(f"{_typed_sql(text[f.name], f.type)} AS {f.name}" for f in fields)
+    return f"""
+    SELECT file_name, line_no, ({' AND '.join(checks)}) AS valid, {columns}
+    FROM (SELECT file_name, line_no, {raw} AS f FROM source_lines
+          WHERE starts_with(file_name, '{kind}') AND line_no > 1 AND line <> '')
+    """
+
+
+PARSED_APPLICATIONS_SQL = parsed_lines_sql(APPLICATION_FILES)
+PARSED_SCHOLARSHIPS_SQL = parsed_lines_sql(SCHOLARSHIP_FILES)
+INGESTED_APPLICATIONS_SQL = f"SELECT * EXCLUDE (valid) FROM ({PARSED_APPLICATIONS_SQL}) WHERE valid"

@@ -20,6 +20,8 @@ from tabulae.session import fresh_dir
 from tabulae.sources import tables
 from tabulae.sources.snapshots import SchemaMismatchError, VersionedTable, write_table
 from tabulae.sources.tables import PROUNI_FIELDS, SISU_FIELDS
+from tabulae.plans.sql_forms import age_months as age_months_sql
+from tabulae.plans.sql_forms import fold, round2_mean
 
 # The fixed date at which ages are measured, so results can be reproduced.
 REPORT_DATE = dt.date(2025, 2, 28)
@@ -423,3 +425,21 @@ def linkage_script(spark: SparkSession, folder: str) -> DataFrame:
 
 VALIDATE_SISU_SQL = f"SELECT *, {checks.violations_sql(SISU_FIELDS)} AS violations FROM sisu_raw"
 VALIDATE_PROUNI_SQL = f"SELECT *, {checks.violations_sql(PROUNI_FIELDS)} AS violations FROM prouni_raw"
+
+_VALID_SCHOLARSHIPS_SQL = f"SELECT * EXCLUDE (valid) FROM ({ingest.PARSED_SCHOLARSHIPS_SQL}) WHERE valid"
+
+ADMISSIONS_SCRIPT_SQL = f"""
+SELECT sigla_ies, avg(n) AS media_pessoas_por_curso
+FROM (SELECT sigla_ies, nome_curso, count(*) AS n FROM ({ingest.INGESTED_APPLICATIONS_SQL}) GROUP BY ALL)
+GROUP BY sigla_ies
+"""
+
+LINKAGE_SCRIPT_SQL = f"""
+SELECT curso, id_ies, count(idade) AS total_pessoas, {round2_mean('sum(idade)', 'count(idade)')} AS media_idade
+FROM (SELECT id_ies, {fold('curso')} AS curso, {age_months_sql('data_nascimento')} AS idade
+      FROM ({_VALID_SCHOLARSHIPS_SQL})
+      UNION ALL
+      SELECT id_ies, {fold('nome_curso')}, {age_months_sql('data_nascimento')}
+      FROM ({ingest.INGESTED_APPLICATIONS_SQL}))
+GROUP BY curso, id_ies
+"""
