@@ -10,10 +10,8 @@ contents of the table as a DataFrame; the caller saves it as a new version
   cover the other edits.
 * :func:`diff_multisets` audits what changed between two versions.
 
-A key that has a NULL part never matches anything (SQL equality), so target
-rows with such a key bypass the join entirely: they can neither be replaced
-nor deleted, and keeping them out of the shuffle stops a common NULL key from
-landing in one task.
+A key that has a NULL part never matches anything (SQL equality): target rows
+with such a key can neither be replaced nor deleted.
 """
 
 from __future__ import annotations
@@ -66,6 +64,7 @@ def upsert(
     keys: Sequence[str],
     op: str = "op",
     delete_value: str = "delete",
+    null_spread: int = 1024,
 ) -> DataFrame:
     """Apply one deciding change per key to ``target``.
 
@@ -74,14 +73,19 @@ def upsert(
     whose key has a decision are dropped; an upsert decision then contributes
     one row with its values, a delete none.  Target rows without a decision
     stay as they are, repeats included.
+
+    The target is scanned once.  Its rows with a NULL key part can match
+    nothing, but would all hash to one shuffle partition; a salt join key,
+    taken from a hash of the whole row for those rows and 0 otherwise, spreads
+    them over ``null_spread`` partitions without changing which rows match.
     """
     columns = target.columns
-    has_null = any_null(keys)
-    matchable = target.filter(~has_null)
-    unmatched = target.filter(has_null)
-    kept = matchable.join(decisions.select(*keys), on=list(keys), how="left_anti").select(*columns)
+    salt = F.when(any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(null_spread)))
+    salted = target.withColumn("_salt", F.coalesce(salt, F.lit(0).cast("bigint")))
+    matchers = decisions.select(*keys, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1)).alias("_salt"))
+    kept = salted.join(matchers, on=[*keys, "_salt"], how="left_anti").select(*columns)
     added = decisions.filter(F.col(op) != F.lit(delete_value)).select(*columns)
-    return kept.unionByName(unmatched).unionByName(added)
+    return kept.unionByName(added)
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

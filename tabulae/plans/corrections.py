@@ -43,7 +43,7 @@ def apply_corrections(sisu: DataFrame, feed: DataFrame) -> DataFrame:
     return applied.unionByName(unkeyed)
 
 
-def late_changes(feed: DataFrame, buckets: int = 256) -> DataFrame:
+def late_changes(feed: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
     """Messages sent after a message with a later change time.
 
     Messages are taken in the order they were sent (their id).  A message is
@@ -51,24 +51,29 @@ def late_changes(feed: DataFrame, buckets: int = 256) -> DataFrame:
     result lists it with ``latest_before`` (the latest change time sent before
     it) and ``lag_seconds``.
 
-    The running maximum is computed without a global window: ids are cut into
-    ``buckets`` contiguous ranges, each range's maximum is found by one
-    aggregation, the prefix over those few rows gives the maximum of all
-    earlier ranges, and a window partitioned by range finishes the job.  The
-    range table has at most ``buckets`` rows, so broadcasting it is bounded.
+    The running maximum is computed without a global window over the feed:
+    ids are cut into contiguous ranges of about ``rows_per_range`` messages,
+    each range's maximum is found by one aggregation, a prefix over those
+    range rows (one per ``rows_per_range`` messages) gives the maximum of all
+    earlier ranges, and a window partitioned by range finishes the job.
     """
     messages = feed.dropDuplicates(["change_id"])
-    bounds = messages.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(buckets)))
+    bounds = messages.agg(
+        F.min("change_id").alias("lo"),
+        F.max("change_id").alias("hi"),
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range))).alias("ranges"),
+    )
+    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.col("ranges")))
+    # One row: the lowest id and the width of a range.
     placed = messages.crossJoin(F.broadcast(bounds.select("lo", width.alias("w")))).withColumn(
         "_b", F.floor((F.col("change_id") - F.col("lo")) / F.col("w"))
     )
-    per_bucket = placed.groupBy("_b").agg(F.max("changed_at").alias("_bmax"))
-    prior = per_bucket.withColumn(
+    per_range = placed.groupBy("_b").agg(F.max("changed_at").alias("_bmax"))
+    prior = per_range.withColumn(
         "_before", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_b", "_before")
     within = Window.partitionBy("_b").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    scored = placed.join(F.broadcast(prior), "_b").withColumn(
+    scored = placed.join(prior, "_b").withColumn(
         "latest_before", F.greatest(F.col("_before"), F.max("changed_at").over(within))
     )
     late = scored.filter(F.col("latest_before") > F.col("changed_at"))

@@ -29,6 +29,6 @@ def test_late_changes_brute_force(spark):
     rows += rows[:5]  # resent messages
     df = spark.createDataFrame(rows, "change_id bigint, changed_at timestamp, op string, ano smallint, "
                                      "id_ies int, nome_curso string, cpf string")
-    late = {r.change_id for r in corrections.late_changes(df, buckets=7).collect()}
+    late = {r.change_id for r in corrections.late_changes(df, rows_per_range=37).collect()}
     want = {i for i, t in msgs if any(j < i and u > t for j, u in msgs)}
     assert late == want
