@@ -31,6 +31,16 @@ def _new_table(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, fresh_dir(spark, label))
 
 
+def _apps(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications spread over the cores, for jobs with per-row work."""
+    return tables.spread(tables.applications(spark, folder))
+
+
+def _grants(spark: SparkSession, folder: str) -> DataFrame:
+    """Scholarship records spread over the cores, for jobs with per-row work."""
+    return tables.spread(tables.scholarships(spark, folder))
+
+
 def _save(df: DataFrame, label: str) -> DataFrame:
     """Save a result as a named Parquet table of this run and read it back."""
     return write_table(df, fresh_dir(df.sparkSession, label))
@@ -52,7 +62,7 @@ def search_courses_ci(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_courses_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.search_courses_folded(tables.applications(spark, folder))
+    return admissions.search_courses_folded(_apps(spark, folder))
 
 
 def applications_per_course(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,19 +94,19 @@ def applications_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_people_per_course(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.distinct_people_per_course(tables.applications(spark, folder))
+    return admissions.distinct_people_per_course(_apps(spark, folder))
 
 
 def applications_per_course_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.applications_per_course_normalized(tables.applications(spark, folder))
+    return admissions.applications_per_course_normalized(_apps(spark, folder))
 
 
 def mean_course_size_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.mean_course_size_normalized(tables.applications(spark, folder))
+    return admissions.mean_course_size_normalized(_apps(spark, folder))
 
 
 def top_courses_per_institution(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.top_courses_per_institution(tables.applications(spark, folder))
+    return admissions.top_courses_per_institution(_apps(spark, folder))
 
 
 def acronym_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +148,7 @@ def score_by_course_2023(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_sisu(spark: SparkSession, folder: str) -> DataFrame:
     """Raw applications saved as version 0, the cleaned ones as version 1 with their new schema."""
     table = _new_table(spark, "applications")
-    raw = tables.applications(spark, folder)
+    raw = _apps(spark, folder)
     table.write(raw)
     table.write(cleaning.clean_applications(table.read()), replace_schema=True)
     return table.read()
@@ -147,17 +157,17 @@ def normalize_sisu(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_prouni(spark: SparkSession, folder: str) -> DataFrame:
     """Raw scholarship records saved as version 0, the cleaned ones as version 1."""
     table = _new_table(spark, "scholarships")
-    table.write(tables.scholarships(spark, folder))
+    table.write(_grants(spark, folder))
     table.write(cleaning.clean_scholarships(table.read()))
     return table.read()
 
 
 def normalize_text_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.scholarships_with_folded_text(tables.scholarships(spark, folder))
+    return cleaning.scholarships_with_folded_text(_grants(spark, folder))
 
 
 def normalize_ids_appended(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = cleaning.applications_with_clean_columns(tables.applications(spark, folder))
+    cleaned = cleaning.applications_with_clean_columns(_apps(spark, folder))
     return _save(cleaned, "applications_clean_columns")
 
 
@@ -170,7 +180,7 @@ def person_ages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stacked(spark: SparkSession, folder: str, method: str = "months") -> DataFrame:
     return ages.stacked_sources(
-        tables.applications(spark, folder), tables.scholarships(spark, folder), REPORT_DATE, method
+        _apps(spark, folder), _grants(spark, folder), REPORT_DATE, method
     )
 
 
@@ -186,8 +196,8 @@ def age_by_course(spark: SparkSession, folder: str) -> DataFrame:
     """
     apps = _new_table(spark, "applications")
     grants = _new_table(spark, "scholarships")
-    apps.write(cleaning.clean_applications(tables.applications(spark, folder)))
-    grants.write(cleaning.clean_scholarships(tables.scholarships(spark, folder)))
+    apps.write(cleaning.clean_applications(_apps(spark, folder)))
+    grants.write(cleaning.clean_scholarships(_grants(spark, folder)))
     stacked = ages.stacked_sources(apps.read(), grants.read(), REPORT_DATE, folded=True)
     result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
     saved = _save(result, "age_by_course")
@@ -204,7 +214,7 @@ def age_by_course_decimal(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_by_course_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return ages.age_by_course_per_source(
-        tables.applications(spark, folder), tables.scholarships(spark, folder), REPORT_DATE
+        _apps(spark, folder), _grants(spark, folder), REPORT_DATE
     )
 
 
@@ -228,30 +238,30 @@ def implausible_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def later_applicants(spark: SparkSession, folder: str) -> DataFrame:
-    result = people.later_applicants(tables.applications(spark, folder), tables.scholarships(spark, folder))
+    result = people.later_applicants(_apps(spark, folder), _grants(spark, folder))
     return _save(result, "later_applicants").orderBy("cpf")
 
 
 def later_applicants_nonempty(spark: SparkSession, folder: str) -> DataFrame:
     return people.later_applicants(
-        tables.applications(spark, folder), tables.scholarships(spark, folder), drop_empty_keys=True
+        _apps(spark, folder), _grants(spark, folder), drop_empty_keys=True
     )
 
 
 def later_applicants_all_courses(spark: SparkSession, folder: str) -> DataFrame:
-    return people.later_applicants_all_courses(tables.applications(spark, folder), tables.scholarships(spark, folder))
+    return people.later_applicants_all_courses(_apps(spark, folder), _grants(spark, folder))
 
 
 def later_applicants_per_course(spark: SparkSession, folder: str) -> DataFrame:
-    return people.later_applicants_per_course(tables.applications(spark, folder), tables.scholarships(spark, folder))
+    return people.later_applicants_per_course(_apps(spark, folder), _grants(spark, folder))
 
 
 def latest_year_per_person(spark: SparkSession, folder: str) -> DataFrame:
-    return people.latest_year_per_person(tables.applications(spark, folder), tables.scholarships(spark, folder))
+    return people.latest_year_per_person(_apps(spark, folder), _grants(spark, folder))
 
 
 def people_in_both_programs(spark: SparkSession, folder: str) -> DataFrame:
-    return people.people_in_both_programs(tables.applications(spark, folder), tables.scholarships(spark, folder))
+    return people.people_in_both_programs(_apps(spark, folder), _grants(spark, folder))
 
 
 def course_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +290,7 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _edit(spark: SparkSession, folder: str, label: str, edit) -> DataFrame:
     """Save the raw applications as version 0, the edited table as version 1, return version 1."""
     table = _new_table(spark, label)
-    table.write(tables.applications(spark, folder))
+    table.write(_apps(spark, folder))
     table.write(edit(table.read()), replace_schema=True)
     return table.read()
 
@@ -304,7 +314,7 @@ def append_new_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_versions(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.applications(spark, folder)
+    raw = _apps(spark, folder)
     corrected = corrections.apply_corrections(raw, tables.corrections(spark, folder))
     return corrections.diff_versions(raw, corrected)
 
@@ -312,7 +322,7 @@ def diff_versions(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, corrected and extended applications as versions 0, 1 and 2, then their history."""
     table = _new_table(spark, "applications")
-    table.write(tables.applications(spark, folder))
+    table.write(_apps(spark, folder))
     table.write(corrections.apply_corrections(table.read(), tables.corrections(spark, folder)))
     table.write(corrections.append_new_batch(table.read(), tables.later_batch(spark, folder)), replace_schema=True)
     return table.history()
@@ -321,7 +331,7 @@ def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
 def original_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, raw and cleaned writes of a new applications table; version 0 read back."""
     table = _new_table(spark, "applications")
-    raw = tables.applications(spark, folder)
+    raw = _apps(spark, folder)
     table.write(raw)
     table.write(raw)
     table.write(cleaning.clean_applications(table.read()), replace_schema=True)
@@ -331,7 +341,7 @@ def original_sources(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_schema_guard(spark: SparkSession, folder: str) -> DataFrame:
     """A schema-changing write fails without replacement and succeeds with it."""
     table = _new_table(spark, "applications")
-    table.write(tables.applications(spark, folder))
+    table.write(_apps(spark, folder))
     cleaned = cleaning.clean_applications(table.read(0))
     try:
         table.write(cleaned)
@@ -354,7 +364,7 @@ def _ingest(spark: SparkSession, folder: str, kind: str, label: str) -> DataFram
     The parsed lines are saved once and both outputs are read from that copy,
     so the text is parsed a single time.
     """
-    parsed = _save(ingest.parse_kind(tables.source_lines(spark, folder), kind), f"{label}_parsed")
+    parsed = _save(ingest.parse_kind(tables.spread(tables.source_lines(spark, folder)), kind), f"{label}_parsed")
     _new_table(spark, label).write(ingest.valid_rows(parsed, kind))
     write_table(ingest.invalid_lines(parsed), fresh_dir(spark, f"{label}_quarantine"))
     return parsed.drop("reasons")
@@ -376,11 +386,11 @@ def _validate(spark: SparkSession, df: DataFrame, fields, label: str) -> DataFra
 
 
 def validate_sisu(spark: SparkSession, folder: str) -> DataFrame:
-    return _validate(spark, tables.applications(spark, folder), SISU_FIELDS, "applications")
+    return _validate(spark, _apps(spark, folder), SISU_FIELDS, "applications")
 
 
 def validate_prouni(spark: SparkSession, folder: str) -> DataFrame:
-    return _validate(spark, tables.scholarships(spark, folder), PROUNI_FIELDS, "scholarships")
+    return _validate(spark, _grants(spark, folder), PROUNI_FIELDS, "scholarships")
 
 
 def admissions_script(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +400,7 @@ def admissions_script(spark: SparkSession, folder: str) -> DataFrame:
     sex, the course search and the per-course counts are saved beside the
     result, all computed from that saved table.
     """
-    lines = tables.source_lines(spark, folder)
+    lines = tables.spread(tables.source_lines(spark, folder))
     table = _new_table(spark, "applications")
     table.write(ingest.valid_rows(ingest.parse_kind(lines, ingest.APPLICATION_FILES), ingest.APPLICATION_FILES),
                 replace_schema=True)
@@ -403,7 +413,7 @@ def admissions_script(spark: SparkSession, folder: str) -> DataFrame:
 
 def linkage_script(spark: SparkSession, folder: str) -> DataFrame:
     """Raw files of both sources through cleaning, linkage and snapshots to age statistics."""
-    lines = tables.source_lines(spark, folder)
+    lines = tables.spread(tables.source_lines(spark, folder))
     apps_table = _new_table(spark, "applications")
     grants_table = _new_table(spark, "scholarships")
     for table, kind in ((apps_table, ingest.APPLICATION_FILES), (grants_table, ingest.SCHOLARSHIP_FILES)):

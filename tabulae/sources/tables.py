@@ -65,6 +65,23 @@ def ddl(fields: tuple[Field, ...]) -> str:
     return ", ".join(f"{f.name} {f.type}" for f in fields)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that scans as fewer partitions than the session has cores.
+
+    A Parquet file is split by row group, so a small table in one file is
+    read by one task and every per-row step after it (folding text, parsing,
+    writing) would run on one core.  Such a table is redistributed
+    round-robin over the session's default parallelism; a table that already
+    scans as at least that many partitions (any large input) is left as it
+    is, with no shuffle.  Jobs use it only before per-row work: a plain
+    aggregation is better served by aggregating partially before any shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
