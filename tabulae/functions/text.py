@@ -147,8 +147,8 @@ def id_format(col: Column | str) -> Column:
         F.when(c.isNull(), "nulo")
         .when(has_no_digit(c), "sem_digitos")
         .when(c.contains("*"), "mascarado")
-        .when(c.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$"), "pontuado")
-        .when(c.rlike(r"^[0-9]{11}$"), "onze_digitos")
-        .when(c.rlike(r"^[0-9]{11} +$"), "preenchido")
+        .when(c.rlike(r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\z"), "pontuado")
+        .when(c.rlike(r"^[0-9]{11}\z"), "onze_digitos")
+        .when(c.rlike(r"^[0-9]{11} +\z"), "preenchido")
         .otherwise("outro")
     )

@@ -74,8 +74,9 @@ def applications_by_quota(sisu: DataFrame) -> DataFrame:
 
 
 def applications_by_sex_year(sisu: DataFrame) -> DataFrame:
-    """Rows per year and sex code trimmed and upper-cased."""
-    folded = sisu.select("ano", F.upper(F.trim(F.col("sexo"))).alias("sexo_norm"))
+    """Rows per year and sex code with surrounding white space removed, upper-cased."""
+    trimmed = F.regexp_replace(F.col("sexo"), r"^\s+|\s+$", "")
+    folded = sisu.select("ano", F.upper(trimmed).alias("sexo_norm"))
     return summaries.count_by(folded, ["ano", "sexo_norm"], "total")
 
 
@@ -210,7 +211,8 @@ FROM sisu_raw GROUP BY ano, modalidade_concorrencia
 """
 
 APPLICATIONS_BY_SEX_YEAR_SQL = """
-SELECT ano, upper(trim(sexo)) AS sexo_norm, count(*) AS total FROM sisu_raw GROUP BY ALL
+SELECT ano, upper(regexp_replace(sexo, '^\\s+|\\s+$', '', 'g')) AS sexo_norm, count(*) AS total
+FROM sisu_raw GROUP BY ALL
 """
 
 APPLICATIONS_PER_PERSON_SQL = f"""
