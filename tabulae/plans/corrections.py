@@ -164,3 +164,55 @@ UNION ALL SELECT 1, count(*), {[*SISU_COLUMNS]} FROM ({APPLY_CORRECTIONS_SQL})
 UNION ALL SELECT 2, (SELECT count(*) FROM ({APPLY_CORRECTIONS_SQL})) + count(*),
                  {[*SISU_COLUMNS, 'nota_candidato', 'situacao']} FROM sisu_2023
 """
+
+
+def corrections_effect(sisu: DataFrame, feed: DataFrame) -> DataFrame:
+    """What the change feed does to each institution: rows removed, replaced and added.
+
+    Per deciding change: a delete removes every target row with its key; an
+    upsert replaces them with one row, or adds one when there is none.
+    Upserts whose key has a NULL part are always additions.  The target is
+    reduced to a row count per key before the join, so the join is
+    one-to-one.
+    """
+    decided = changes.latest_changes(feed, APPLICATION_KEY, CHANGE_ORDER, "change_id").select(*APPLICATION_KEY, "op")
+    present = sisu.filter(~changes.any_null(APPLICATION_KEY)).groupBy(*APPLICATION_KEY).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    joined = decided.join(present, APPLICATION_KEY, "left").fillna(0, ["_rows"])
+    is_delete = F.col("op") == "delete"
+    per_key = joined.select(
+        "id_ies",
+        F.when(is_delete, F.col("_rows")).otherwise(0).alias("removed"),
+        F.when(~is_delete, F.col("_rows")).otherwise(0).alias("replaced"),
+        F.when(~is_delete & (F.col("_rows") == 0), 1).otherwise(0).alias("added"),
+    )
+    unkeyed = (
+        feed.filter(changes.any_null(APPLICATION_KEY) & (F.col("op") == "upsert"))
+        .dropDuplicates(["change_id"])
+        .select("id_ies", F.lit(0).alias("removed"), F.lit(0).alias("replaced"), F.lit(1).alias("added"))
+    )
+    return per_key.unionByName(unkeyed).groupBy("id_ies").agg(
+        F.sum("removed").cast("bigint").alias("n_removidas"),
+        F.sum("replaced").cast("bigint").alias("n_substituidas"),
+        F.sum("added").cast("bigint").alias("n_inseridas"),
+    )
+
+
+CORRECTIONS_EFFECT_SQL = f"""
+WITH msgs AS (SELECT DISTINCT * FROM sisu_corrections),
+decided AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ano, id_ies, nome_curso, cpf
+                                              ORDER BY changed_at DESC, change_id DESC) AS rn
+                 FROM msgs WHERE NOT ({_KEY_NULL}))
+  WHERE rn = 1),
+per_key AS (
+  SELECT d.id_ies, d.op, (SELECT count(*) FROM sisu_raw t WHERE {_KEY_EQ}) AS n FROM decided d)
+SELECT id_ies,
+       CAST(sum(CASE WHEN op = 'delete' THEN n ELSE 0 END) AS BIGINT) AS n_removidas,
+       CAST(sum(CASE WHEN op <> 'delete' THEN n ELSE 0 END) AS BIGINT) AS n_substituidas,
+       CAST(sum(CASE WHEN op <> 'delete' AND n = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_inseridas
+FROM (SELECT id_ies, op, n FROM per_key
+      UNION ALL SELECT id_ies, 'upsert', 0 FROM msgs WHERE ({_KEY_NULL}) AND op = 'upsert')
+GROUP BY id_ies
+"""

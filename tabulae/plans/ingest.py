@@ -108,3 +108,9 @@ def parsed_lines_sql(kind: str) -> str:
 PARSED_APPLICATIONS_SQL = parsed_lines_sql(APPLICATION_FILES)
 PARSED_SCHOLARSHIPS_SQL = parsed_lines_sql(SCHOLARSHIP_FILES)
 INGESTED_APPLICATIONS_SQL = f"SELECT * EXCLUDE (valid) FROM ({PARSED_APPLICATIONS_SQL}) WHERE valid"
+
+
+def quarantine_report(parsed: DataFrame) -> DataFrame:
+    """Invalid lines per file and broken rule, to report back to the publisher."""
+    invalid = parsed.filter(~F.col("valid")).select("file_name", F.explode("reasons").alias("regra"))
+    return invalid.groupBy("file_name", "regra").agg(F.count(F.lit(1)).alias("n_linhas"))

@@ -453,3 +453,14 @@ FROM (SELECT id_ies, {fold('curso')} AS curso, {age_months_sql('data_nascimento'
       FROM ({ingest.INGESTED_APPLICATIONS_SQL}))
 GROUP BY curso, id_ies
 """
+
+
+def corrections_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.corrections_effect(tables.applications(spark, folder), tables.corrections(spark, folder))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tables.spread(tables.source_lines(spark, folder))
+    kinds = [ingest.parse_kind(lines, kind) for kind in (ingest.APPLICATION_FILES, ingest.SCHOLARSHIP_FILES)]
+    reports = [ingest.quarantine_report(parsed) for parsed in kinds]
+    return reports[0].unionByName(reports[1])

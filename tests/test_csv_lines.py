@@ -50,3 +50,21 @@ def test_scholarship_booleans_and_ranges(spark):
     assert rows[2].valid and rows[2].beneficiario_deficiente is True
     assert rows[3].valid and rows[3].beneficiario_deficiente is False
     assert rows[4].reasons == ["beneficiario_deficiente_type", "modalidade_ensino_type"]
+
+
+def test_quarantine_report_counts_each_rule(spark):
+    df = lines(spark, [
+        ("sisu_a.csv", 1, HEADER_S),
+        ("sisu_a.csv", 2, "2019,10,UA,Direito,Ampla,,F,2000-01-01"),
+        ("sisu_a.csv", 3, "2019,10,UA,Direito"),
+        ("sisu_a.csv", 4, "x,10,UA,Direito,Ampla,,F,2000-01-01"),
+        ("sisu_a.csv", 5, "2019,10,UA,Direito,Ampla,001,F,2000-01-01"),
+    ])
+    report = ingest.quarantine_report(ingest.parse_kind(df, "sisu"))
+    got = {(r.file_name, r.regra): r.n_linhas for r in report.collect()}
+    assert got == {
+        ("sisu_a.csv", "cpf_null"): 3,
+        ("sisu_a.csv", "sexo_null"): 1,
+        ("sisu_a.csv", "field_count"): 1,
+        ("sisu_a.csv", "ano_type"): 1,
+    }
