@@ -2,9 +2,10 @@
 
 Jobs that save results write below one shared folder: the folder the session
 names in ``spark.checkpoint.dir``.  On a cluster that is a shared file system
-every executor can reach.  When a session leaves it unset (a local session in
-tests or a laptop), a private temporary folder is made once and set as the
-session's checkpoint folder, so later jobs in the same session share it.
+every executor can reach.  When a session leaves it unset (a local session on
+one machine), a private temporary folder is made once per application and
+registered as the context's checkpoint folder, so later jobs of the same
+application share it.
 """
 
 from __future__ import annotations
@@ -16,13 +17,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Fallback folders of applications whose session names none, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared working folder, set to a fresh local one only if unset."""
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    """The session's shared working folder; a local one only if the session names none."""
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="tabulae-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="tabulae-")
+        path = _LOCAL_FOLDERS[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
