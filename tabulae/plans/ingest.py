@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.sources.csv_lines import lines_of_kind, parse_lines
+from tabulae.sources.csv_lines import lines_of_kind, parse_lines, typed_and_reasons
 from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import PROUNI_COLUMNS, PROUNI_FIELDS, SISU_COLUMNS, SISU_FIELDS, Field
 
@@ -57,6 +57,52 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_csv_typed(spark: SparkSession, path: str, fields: tuple[Field, ...]) -> DataFrame:
+    """CSV files with a header line, loaded into declared types with the same rules as the lines.
+
+    Every field is read as text (so ids keep their leading zeros), converted
+    to its declared type with the strict patterns of
+    :func:`tabulae.sources.csv_lines.typed_value` and checked; each row gets
+    ``valid`` and ``reasons`` and keeps its source file name.  A line with too
+    many fields is flagged by the reader's corrupt-record column.
+    """
+    corrupt = "_corrupt_line"
+    text_schema = ", ".join(f"`{f.name}` string" for f in fields) + f", `{corrupt}` string"
+    raw = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", corrupt)
+        .option("recursiveFileLookup", True)
+        .schema(text_schema)
+        .csv(path)
+    )
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in fields}
+    typed, reasons = typed_and_reasons(texts, fields, F.col(corrupt).isNotNull())
+    out = raw.select(F.input_file_name().alias("file_name"), *typed, reasons.alias("reasons"))
+    return out.select("file_name", (F.size("reasons") == 0).alias("valid"), *[f.name for f in fields], "reasons")
+
+
+def ingest(spark: SparkSession, path: str, table: str, fields: tuple[Field, ...] | None = None,
+           replace_schema: bool = False) -> DataFrame:
+    """Save CSV files as the next version of a table; return the saved version.
+
+    With declared ``fields`` the files are typed and checked
+    (:func:`read_csv_typed`): valid rows are saved and invalid ones go to
+    ``<table>_quarantine``.  Without, the reader infers the types.
+    """
+    versioned = VersionedTable(spark, table)
+    if fields is None:
+        versioned.write(read_csv_inferred(spark, path), replace_schema=replace_schema)
+        return versioned.read()
+    parsed = read_csv_typed(spark, path, fields).persist()
+    try:
+        versioned.write(parsed.filter(F.col("valid")).select(*[f.name for f in fields]), replace_schema=replace_schema)
+        parsed.filter(~F.col("valid")).drop("valid").write.mode("append").parquet(f"{table.rstrip('/')}_quarantine")
+    finally:
+        parsed.unpersist()
+    return versioned.read()
+
+
 def save_inferred(spark: SparkSession, files: str, table: str) -> DataFrame:
     """Load CSV files with inferred types and save them as version 0 of a table."""
     versioned = VersionedTable(spark, table)

@@ -74,9 +74,26 @@ def parse_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     parts = data.select("file_name", "line_no", split_fields(F.col("line")).alias("_f"))
 
     texts = {f.name: F.get(F.col("_f"), i) for i, f in enumerate(fields)}
-    typed = {f.name: typed_value(texts[f.name], f.type).alias(f.name) for f in fields}
+    typed, reasons = typed_and_reasons(texts, fields, F.size("_f") != len(fields))
+    out = parts.select("file_name", "line_no", *typed, reasons.alias("reasons"))
+    return out.select(
+        "file_name",
+        "line_no",
+        (F.size("reasons") == 0).alias("valid"),
+        *[f.name for f in fields],
+        "reasons",
+    )
+
+
+def typed_and_reasons(
+    texts: dict[str, Column], fields: tuple[Field, ...], bad_shape: Column
+) -> tuple[list[Column], Column]:
+    """The typed columns of a row of text fields and the sorted names of the rules it breaks.
 
-    checks: list[Column] = [F.when(F.size("_f") != len(fields), F.lit("field_count"))]
+    ``bad_shape`` flags a row whose field count is wrong (rule ``field_count``).
+    """
+    typed = {f.name: typed_value(texts[f.name], f.type) for f in fields}
+    checks: list[Column] = [F.when(bad_shape, F.lit("field_count"))]
     for f in fields:
         if f.type != "string":
             checks.append(F.when(texts[f.name].isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name}_type")))
@@ -85,20 +102,7 @@ def parse_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
         if f.max_len is not None:
             checks.append(F.when(F.length(texts[f.name]) > f.max_len, F.lit(f"{f.name}_len")))
     reasons = F.array_sort(F.array_compact(F.array(*checks)))
-
-    out = parts.select(
-        "file_name",
-        "line_no",
-        *[typed[f.name] for f in fields],
-        reasons.alias("reasons"),
-    )
-    return out.select(
-        "file_name",
-        "line_no",
-        (F.size("reasons") == 0).alias("valid"),
-        *[f.name for f in fields],
-        "reasons",
-    )
+    return [typed[f.name].alias(f.name) for f in fields], reasons
 
 
 def lines_of_kind(lines: DataFrame, prefix: str) -> DataFrame:

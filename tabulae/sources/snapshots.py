@@ -141,3 +141,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Save a result once as a Parquet table at ``path`` and return it read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Save ``df`` as a catalog table ``name`` stored at ``path`` (create table as select)."""
+    df.write.format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    """Name a result for the rest of the session; ``keep`` also caches it for reuse."""
+    if keep:
+        df = df.persist()
+    df.createOrReplaceTempView(name)
+    return df

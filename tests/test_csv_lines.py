@@ -68,3 +68,31 @@ def test_quarantine_report_counts_each_rule(spark):
         ("sisu_a.csv", "field_count"): 1,
         ("sisu_a.csv", "ano_type"): 1,
     }
+
+
+def test_csv_files_with_declared_types(spark):
+    from tabulae.session import fresh_dir
+    from tabulae.sources.snapshots import VersionedTable
+    from tabulae.sources.tables import SISU_FIELDS
+
+    folder = fresh_dir(spark, "csv")
+    # Made-up file: a leading-zero id, a quoted comma, a bad year, a missing id, too many fields.
+    text = "\n".join([
+        HEADER_S,
+        '2019,10,UA,"Curso, com vírgula",Ampla,00123456789,F,2000-02-29',
+        "40000,10,UA,Direito,Ampla,001,F,2000-01-01",
+        "2019,10,UA,Direito,Ampla,,F,2000-01-01",
+        "2019,10,UA,Direito,Ampla,002,F,2000-01-01,extra",
+    ])
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+    rows = sorted(ingest.read_csv_typed(spark, folder, SISU_FIELDS).collect(), key=lambda r: str(r.reasons))
+    by_reason = {tuple(r.reasons): r for r in rows}
+    good = by_reason[()]
+    assert good.cpf == "00123456789" and good.nome_curso == "Curso, com vírgula"
+    assert by_reason[("ano_type",)].ano is None
+    assert ("cpf_null",) in by_reason and ("field_count",) in by_reason
+
+    table = fresh_dir(spark, "table")
+    saved = ingest.ingest(spark, folder, table, SISU_FIELDS)
+    assert saved.count() == 1 and VersionedTable(spark, table).versions() == [0]
+    assert spark.read.parquet(f"{table}_quarantine").count() == 3

@@ -32,3 +32,14 @@ def test_interrupted_write_is_not_listed(spark):
     assert table.versions() == [0]
     assert table.write(df) == 2
     assert table.versions() == [0, 2]
+
+
+def test_materialize_and_stage(spark):
+    from tabulae.sources.snapshots import materialize, stage
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    name = "t_" + fresh_dir(spark, "x").rsplit("-", 1)[1]
+    saved = materialize(df, name, fresh_dir(spark, "catalog_table"))
+    assert sorted(r.k for r in saved.collect()) == [1, 2]
+    stage(df.filter("k > 1"), "staged_rows", keep=True)
+    assert spark.sql("SELECT count(*) AS n FROM staged_rows").collect()[0].n == 1
