@@ -91,8 +91,21 @@ class VersionedTable:
             raise FileNotFoundError(f"version {version} of {self.path} is not committed")
         return info
 
-    def write(self, df: DataFrame, replace_schema: bool = False, tag: str | None = None) -> int:
-        """Save ``df`` as the next version and return its number."""
+    def write(
+        self,
+        df: DataFrame,
+        replace_schema: bool = False,
+        tag: str | None = None,
+        partition_by: list[str] | None = None,
+        compact: bool = False,
+    ) -> int:
+        """Save ``df`` as the next version and return its number.
+
+        ``partition_by`` lays the version out in one folder per value of those
+        columns, so reads that filter on them skip the other folders.
+        ``compact`` asks adaptive execution to rebalance the rows into evenly
+        sized files first, at the price of one more shuffle of the table.
+        """
         signature = _schema_signature(df.schema)
         latest = self.latest_version()
         if latest is not None and not replace_schema:
@@ -105,8 +118,15 @@ class VersionedTable:
         existing = self._all_version_dirs()
         version = existing[-1] + 1 if existing else 0
         target = self._version_path(version)
-        df.write.mode("errorifexists").parquet(target)
-        payload = json.dumps({"version": version, "schema": signature, "tag": tag})
+        if compact:
+            df = df.hint("rebalance", *(partition_by or []))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        payload = json.dumps(
+            {"version": version, "schema": signature, "tag": tag, "partition_by": list(partition_by or [])}
+        )
         fs, p = _fs(self.spark, f"{target}/{COMMIT_FILE}")
         out = fs.create(p, False)
         try:
@@ -121,9 +141,14 @@ class VersionedTable:
             version = self.latest_version()
             if version is None:
                 raise FileNotFoundError(f"{self.path} has no committed version")
-        else:
-            self.commit_info(version)
-        return self.spark.read.parquet(self._version_path(version))
+        info = self.commit_info(version)
+        if not info.get("partition_by"):
+            return self.spark.read.parquet(self._version_path(version))
+        # Partition values are read with their saved types (no inference, so
+        # '007' stays text) and the columns are put back in saved order.
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in info["schema"])
+        df = self.spark.read.schema(ddl).parquet(self._version_path(version))
+        return df.select(*[name for name, _ in info["schema"]])
 
     def history(self) -> DataFrame:
         """One row per committed version: number, row count and column names.

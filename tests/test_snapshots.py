@@ -43,3 +43,15 @@ def test_materialize_and_stage(spark):
     assert sorted(r.k for r in saved.collect()) == [1, 2]
     stage(df.filter("k > 1"), "staged_rows", keep=True)
     assert spark.sql("SELECT count(*) AS n FROM staged_rows").collect()[0].n == 1
+
+
+def test_partitioned_version_keeps_schema_and_prunes(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "versions"))
+    df = spark.createDataFrame([(2019, "007", 1.5), (2020, "008", None), (None, "009", 2.0)],
+                               "ano smallint, cpf string, nota double")
+    table.write(df, partition_by=["ano", "cpf"], compact=True)
+    back = table.read()
+    assert back.dtypes == df.dtypes
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    plan = back.filter("ano = 2019")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan
