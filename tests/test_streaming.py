@@ -1,5 +1,6 @@
 """Streaming jobs stopped and restarted give the batch result, nothing twice."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabulae.plans import ingest
@@ -43,3 +44,45 @@ def test_running_counts_equal_batch(spark):
         jobs.count_applications(stream, out, checkpoint)
     got = {(r.ano, r.id_ies): r.total for r in jobs.current_counts(spark, out, checkpoint).collect()}
     assert got == {(2019, 1): 3, (2020, 2): 2, (2021, None): 1}
+
+
+def test_change_feed_in_any_arrival_order(spark, odd):
+    from tabulae.plans import corrections
+    from tabulae.sources import tables
+
+    target = tables.applications(spark, odd)
+    feed = tables.corrections(spark, odd)
+    landing = fresh_dir(spark, "feed")
+    # Deliver the feed newest message first, in four files, then resend the first file.
+    ordered = feed.withColumn("_part", F.ntile(4).over(Window.orderBy(F.col("change_id").desc())))
+    for part in (1, 2, 3, 4, 1):
+        ordered.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    out, unkeyed, checkpoint = fresh_dir(spark, "d"), fresh_dir(spark, "u"), fresh_dir(spark, "c")
+    for _ in range(2):
+        stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 2).parquet(landing)
+        jobs.track_decisions(stream, out, unkeyed, checkpoint)
+    got = jobs.corrected_table(spark, target, out, unkeyed, checkpoint, feed.schema)
+    want = corrections.apply_corrections(target, feed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_age_stream_over_several_files_equals_batch(spark, odd):
+    from tabulae.plans import ages as age_plans
+    from tabulae.plans.jobs import REPORT_DATE
+    from tabulae.sources import tables
+
+    apps, grants = tables.applications(spark, odd), tables.scholarships(spark, odd)
+    apps_dir, grants_dir = fresh_dir(spark, "apps"), fresh_dir(spark, "grants")
+    out, checkpoint = fresh_dir(spark, "ages"), fresh_dir(spark, "ckpt")
+    for piece in range(3):
+        apps.filter(F.abs(F.hash(*apps.columns)) % 3 == piece).write.mode("append").parquet(apps_dir)
+        if piece < 2:
+            grants.filter(F.abs(F.hash(*grants.columns)) % 2 == piece).write.mode("append").parquet(grants_dir)
+        apps_stream = spark.readStream.schema(apps.schema).option("maxFilesPerTrigger", 3).parquet(apps_dir)
+        grants_stream = spark.readStream.schema(grants.schema).option("maxFilesPerTrigger", 3).parquet(grants_dir)
+        jobs.age_by_course(apps_stream, grants_stream, REPORT_DATE, out, checkpoint)
+    got = {(r.curso, r.id_ies): (r.total_pessoas, r.media_idade)
+           for r in jobs.current_age_by_course(spark, out, checkpoint).collect()}
+    batch = age_plans.age_by_course(age_plans.stacked_sources(apps, grants, REPORT_DATE))
+    want = {(r.curso, r.id_ies): (r.total_pessoas, r.media_idade) for r in batch.collect()}
+    assert got == want
