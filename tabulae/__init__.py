@@ -8,4 +8,5 @@ what they do:
 * ``tabulae.operators`` - reusable table operators: summaries, linkage, changes, checks
 * ``tabulae.plans``     - the admission and scholarship jobs built from them
 * ``tabulae.streaming`` - the same jobs kept current over streaming inputs
+* ``tabulae.sql``       - the raw tables as views and the column rules as SQL functions
 """
