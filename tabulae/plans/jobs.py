@@ -198,7 +198,16 @@ def age_by_course(spark: SparkSession, folder: str) -> DataFrame:
     grants = _new_table(spark, "scholarships")
     apps.write(cleaning.clean_applications(_apps(spark, folder)))
     grants.write(cleaning.clean_scholarships(_grants(spark, folder)))
-    stacked = ages.stacked_sources(apps.read(), grants.read(), REPORT_DATE, folded=True)
+    return age_statistics(apps, grants)
+
+
+def age_statistics(apps: VersionedTable, grants: VersionedTable, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Age statistics from the latest versions of the cleaned tables, saved as a named table.
+
+    Reads three columns of each table, aggregates per (course, institution),
+    saves the result and returns it oldest first.
+    """
+    stacked = ages.stacked_sources(apps.read(), grants.read(), as_of, folded=True)
     result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
     saved = _save(result, "age_by_course")
     return summaries.desc_nulls_last(saved, "media_idade", "curso", "id_ies")
@@ -420,15 +429,11 @@ def linkage_script(spark: SparkSession, folder: str) -> DataFrame:
         table.write(ingest.valid_rows(ingest.parse_kind(lines, kind), kind))
     apps_table.write(cleaning.clean_applications(apps_table.read()), replace_schema=True)
     grants_table.write(cleaning.clean_scholarships(grants_table.read()), replace_schema=True)
-    apps, grants = apps_table.read(), grants_table.read()
-    _save(people.later_applicants(apps, grants, folded=True), "later_applicants")
+    _save(people.later_applicants(apps_table.read(), grants_table.read(), folded=True), "later_applicants")
     # The raw versions stay readable after the cleaned writes.
     apps_table.read(0)
     grants_table.read(0)
-    stacked = ages.stacked_sources(apps, grants, REPORT_DATE, folded=True)
-    result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
-    saved = _save(result, "age_by_course")
-    return summaries.desc_nulls_last(saved, "media_idade", "curso", "id_ies")
+    return age_statistics(apps_table, grants_table)
 
 
 # --- What the validation jobs return, as DuckDB SQL over the raw tables ------------------------
