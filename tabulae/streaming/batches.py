@@ -87,3 +87,24 @@ def run(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def processed_files(spark: SparkSession, checkpoint: str, source: int = 0) -> DataFrame:
+    """Files a file-stream query has finished: those of its committed batches.
+
+    The query's source log (``<checkpoint>/sources/<n>``) records every file
+    with the batch that took it; a file counts as done once that batch is in
+    the commit log.  Returns ``path`` and ``batch``.
+    """
+    done = committed_batches(spark, checkpoint)
+    if not done:
+        return spark.createDataFrame([], "path string, batch bigint")
+    log = spark.read.text(f"{checkpoint.rstrip('/')}/sources/{source}/*")
+    entries = log.filter(F.col("value").startswith("{")).select(
+        F.from_json("value", "path string, batchId bigint").alias("e")
+    )
+    return (
+        entries.select(F.col("e.path").alias("path"), F.col("e.batchId").alias("batch"))
+        .filter(F.col("batch") <= max(done))
+        .distinct()
+    )

@@ -86,3 +86,19 @@ def test_age_stream_over_several_files_equals_batch(spark, odd):
     batch = age_plans.age_by_course(age_plans.stacked_sources(apps, grants, REPORT_DATE))
     want = {(r.curso, r.id_ies): (r.total_pessoas, r.media_idade) for r in batch.collect()}
     assert got == want
+
+
+def test_processed_files_are_recorded(spark):
+    from tabulae.streaming.batches import processed_files
+
+    landing, table = fresh_dir(spark, "landing"), fresh_dir(spark, "table")
+    quarantine, checkpoint = fresh_dir(spark, "quarantine"), fresh_dir(spark, "ckpt")
+    schema = "file_name string, line_no bigint, line string"
+    for name in ("sisu_1.csv", "sisu_2.csv"):
+        # Made-up header-only file: it adds no rows but still counts as processed.
+        spark.createDataFrame([(name, 1, HEADER)], schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs.ingest_lines(stream, "sisu", table, quarantine, checkpoint)
+    files = processed_files(spark, checkpoint).collect()
+    assert len(files) == 2 and len({r.path for r in files}) == 2
+    assert jobs.ingested(spark, "sisu", table, checkpoint).count() == 0
