@@ -8,11 +8,14 @@ key, so the result does not depend on arrival order or on repeats.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulae.functions.text import has_no_digit
 from tabulae.operators import changes
+from tabulae.session import shared_dir
 from tabulae.sources.tables import APPLICATION_KEY, SISU_COLUMNS
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -51,22 +54,25 @@ def late_changes(feed: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
     result lists it with ``latest_before`` (the latest change time sent before
     it) and ``lag_seconds``.
 
-    The running maximum is computed without a global window over the feed:
-    ids are cut into contiguous ranges of about ``rows_per_range`` messages,
-    each range's maximum is found by one aggregation, a prefix over those
-    range rows (one per ``rows_per_range`` messages) gives the maximum of all
-    earlier ranges, and a window partitioned by range finishes the job.
+    The running maximum is computed without a global window over the feed.
+    The range partitioner cuts ids into contiguous ranges of about
+    ``rows_per_range`` messages each, by sampled boundaries, so the ranges
+    hold equal counts however the ids cluster; resent copies are dropped
+    inside each range, as all copies of an id land in the same one.  Each
+    range's maximum is found by one aggregation, a prefix over those range
+    rows (one per ``rows_per_range`` messages) gives the maximum of all
+    earlier ranges, and a window partitioned by range finishes the job.  The
+    ranged messages are checkpointed to the shared folder between the two
+    passes.
     """
-    messages = feed.dropDuplicates(["change_id"])
-    bounds = messages.agg(
-        F.min("change_id").alias("lo"),
-        F.max("change_id").alias("hi"),
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range))).alias("ranges"),
-    )
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.col("ranges")))
-    # One row: the lowest id and the width of a range.
-    placed = messages.crossJoin(F.broadcast(bounds.select("lo", width.alias("w")))).withColumn(
-        "_b", F.floor((F.col("change_id") - F.col("lo")) / F.col("w"))
+    ranges = max(1, math.ceil(feed.count() / rows_per_range))
+    shared_dir(feed.sparkSession)
+    # Saved once, so both uses below see the same range of every message.
+    placed = (
+        feed.repartitionByRange(ranges, "change_id")
+        .dropDuplicates(["change_id"])
+        .withColumn("_b", F.spark_partition_id())
+        .checkpoint()
     )
     per_range = placed.groupBy("_b").agg(F.max("changed_at").alias("_bmax"))
     prior = per_range.withColumn(

@@ -32,3 +32,24 @@ def test_late_changes_brute_force(spark):
     late = {r.change_id for r in corrections.late_changes(df, rows_per_range=37).collect()}
     want = {i for i, t in msgs if any(j < i and u > t for j, u in msgs)}
     assert late == want
+
+
+def test_late_changes_with_clustered_ids(spark):
+    # Made-up feed: ids packed near 1 with a few far outliers, so equal id
+    # widths would put nearly every message into one range.
+    rnd = random.Random(11)
+    base = dt.datetime(2023, 1, 1)
+    ids = list(range(1, 300)) + [10**12, 10**12 + 5, 3 * 10**12]
+    msgs = [(i, base + dt.timedelta(hours=rnd.randint(0, 5000))) for i in ids]
+    rows = [(i, t, "delete", 2021, 2, None, "x") for i, t in msgs]
+    rows += rows[-3:] + rows[:2]  # resent messages
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "change_id bigint, changed_at timestamp, op string, ano smallint, "
+                                     "id_ies int, nome_curso string, cpf string")
+    got = {r.change_id: r.latest_before for r in corrections.late_changes(df, rows_per_range=29).collect()}
+    want = {}
+    for i, t in msgs:
+        before = max((u for j, u in msgs if j < i), default=None)
+        if before is not None and before > t:
+            want[i] = before
+    assert got == want
