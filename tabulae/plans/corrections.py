@@ -146,6 +146,15 @@ FROM (SELECT {_COLUMNS}, -1 AS d FROM sisu_raw UNION ALL SELECT {_COLUMNS}, 1 FR
 GROUP BY ALL HAVING sum(d) <> 0
 """
 
+LATE_CHANGES_SQL = """
+SELECT change_id, changed_at, latest_before, date_diff('second', changed_at, latest_before) AS lag_seconds,
+       op, ano, id_ies, nome_curso, cpf
+FROM (SELECT *, max(changed_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS latest_before
+      FROM (SELECT DISTINCT ON (change_id) * FROM sisu_corrections))
+WHERE latest_before > changed_at
+"""
+
 DELETE_MASKED_IDS_SQL = "SELECT * FROM sisu_raw WHERE cpf IS NULL OR regexp_matches(cpf, '[0-9]')"
 
 UPDATE_SEX_CASE_SQL = """
