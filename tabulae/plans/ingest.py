@@ -125,16 +125,48 @@ def _typed_sql(text: str, type_name: str) -> str:
     return text
 
 
-def parsed_lines_sql(kind: str) -> str:
-    """Parsed lines of one kind of file: ``file_name, line_no, valid`` and the typed columns."""
-    fields, _ = KINDS[kind]
-    raw = "regexp_extract_all(line || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1)"
-    text = {
+# The fields of a line, quoted or not, as a list ``f``; data lines only.
+_SPLIT_LINES_SQL = """
+SELECT file_name, line_no, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS f
+FROM source_lines WHERE starts_with(file_name, '{kind}') AND line_no > 1 AND line <> ''
+"""
+
+
+def _field_texts_sql(fields: tuple[Field, ...]) -> dict[str, str]:
+    """Per field, its text with quotes removed; NULL when empty or missing."""
+    return {
         f.name: (f"nullif(CASE WHEN starts_with(f[{i + 1}], '\"') AND ends_with(f[{i + 1}], '\"') "
                  f"AND length(f[{i + 1}]) >= 2 THEN replace(f[{i + 1}][2:-2], '\"\"', '\"') "
                  f"ELSE f[{i + 1}] END, '')")
         for i, f in enumerate(fields)
     }
+
+
+def quarantine_report_sql(kind: str) -> str:
+    """Invalid lines per file and broken rule for one kind of file."""
+    fields, _ = KINDS[kind]
+    text = _field_texts_sql(fields)
+    rules = [f"CASE WHEN len(f) <> {len(fields)} THEN 'field_count' END"]
+    for f in fields:
+        if f.type != "string":
+            rules.append(f"CASE WHEN {text[f.name]} IS NOT NULL AND {_typed_sql(text[f.name], f.type)} IS NULL "
+                         f"THEN '{f.name}_type' END")
+        if f.required:
+            rules.append(f"CASE WHEN {text[f.name]} IS NULL THEN '{f.name}_null' END")
+        if f.max_len is not None:
+            rules.append(f"CASE WHEN length({text[f.name]}) > {f.max_len} THEN '{f.name}_len' END")
+    return f"""
+    SELECT file_name, regra, count(*) AS n_linhas
+    FROM (SELECT file_name, unnest(list_filter([{', '.join(rules)}], lambda r: r IS NOT NULL)) AS regra
+          FROM ({_SPLIT_LINES_SQL.format(kind=kind)}))
+    GROUP BY file_name, regra
+    """
+
+
+def parsed_lines_sql(kind: str) -> str:
+    """Parsed lines of one kind of file: ``file_name, line_no, valid`` and the typed columns."""
+    fields, _ = KINDS[kind]
+    text = _field_texts_sql(fields)
     checks = [f"len(f) = {len(fields)}"]
     for f in fields:
         if f.type != "string":
@@ -146,14 +178,16 @@ def parsed_lines_sql(kind: str) -> str:
     columns = ", ".join(f"{_typed_sql(text[f.name], f.type)} AS {f.name}" for f in fields)
     return f"""
     SELECT file_name, line_no, ({' AND '.join(checks)}) AS valid, {columns}
-    FROM (SELECT file_name, line_no, {raw} AS f FROM source_lines
-          WHERE starts_with(file_name, '{kind}') AND line_no > 1 AND line <> '')
+    FROM ({_SPLIT_LINES_SQL.format(kind=kind)})
     """
 
 
 PARSED_APPLICATIONS_SQL = parsed_lines_sql(APPLICATION_FILES)
 PARSED_SCHOLARSHIPS_SQL = parsed_lines_sql(SCHOLARSHIP_FILES)
 INGESTED_APPLICATIONS_SQL = f"SELECT * EXCLUDE (valid) FROM ({PARSED_APPLICATIONS_SQL}) WHERE valid"
+QUARANTINE_REPORT_SQL = (
+    f"{quarantine_report_sql(APPLICATION_FILES)} UNION ALL {quarantine_report_sql(SCHOLARSHIP_FILES)}"
+)
 
 
 def quarantine_report(parsed: DataFrame) -> DataFrame:
