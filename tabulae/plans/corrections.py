@@ -69,7 +69,8 @@ def late_changes(feed: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
     shared_dir(feed.sparkSession)
     # Saved once, so both uses below see the same range of every message.
     placed = (
-        feed.repartitionByRange(ranges, "change_id")
+        feed.select("change_id", "changed_at", "op", *APPLICATION_KEY)
+        .repartitionByRange(ranges, "change_id")
         .dropDuplicates(["change_id"])
         .withColumn("_b", F.spark_partition_id())
         .checkpoint()
