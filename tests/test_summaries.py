@@ -53,3 +53,14 @@ def test_late_changes_with_clustered_ids(spark):
         if before is not None and before > t:
             want[i] = before
     assert got == want
+
+
+def test_late_changes_over_many_ranges_matches_sql(spark):
+    from conftest import DATA_DIR
+    from oracle import compare
+    from tabulae.sources import tables
+
+    folder = f"{DATA_DIR}/sf0.01"
+    feed = tables.corrections(spark, folder)
+    ok, detail = compare(corrections.late_changes(feed, rows_per_range=500), folder, corrections.LATE_CHANGES_SQL)
+    assert ok, detail
