@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import bpe
+from tabulae.llm import bpe, perplexity
 from tabulae.llm.near_copies import group_near_copies
 from tabulae.llm.notices import PHRASES, find_notices
+from tabulae.llm.repeated_lines import remove_repeated_lines
 from tabulae.llm.repeated_text import remove_repeated_passages
 from tabulae.sources.tables import read_table
 
@@ -62,3 +63,30 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         labels("matches").alias("labels"),
         F.coalesce(F.array_max(quality), F.lit(0.0)).alias("score"),
     )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    return perplexity.judge(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "log_perplexity",
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has, before and after repeated ones are removed, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    left = remove_repeated_lines(docs.withColumn("n_lines", F.size(F.split("text", "\n", -1)).cast("long")))
+    return left.select(
+        "doc_id",
+        "n_lines",
+        F.when(F.length("text") > 0, F.size(F.split("text", "\n", -1))).otherwise(0).cast("long").alias("n_kept"),
+        _sha256("text").alias("kept_sha256"),
+    )

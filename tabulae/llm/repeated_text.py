@@ -73,8 +73,9 @@ def _shared(entries: np.ndarray, opens: np.ndarray) -> np.ndarray:
 
 
 def _later(entries: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Entries that have an earlier one of the same hash."""
-    return ~opens
+    """Entries that have an earlier one of the same hash; rows that share an id are one document."""
+    first = np.maximum.accumulate(np.where(opens, np.arange(len(entries)), 0))
+    return (entries["doc"] != entries["doc"][first]) | (entries["start"] != entries["start"][first])
 
 
 def _compare(
