@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import bpe, perplexity
+from tabulae.llm import bpe, mixing, neighbours, perplexity, warc
 from tabulae.llm.near_copies import group_near_copies
 from tabulae.llm.notices import PHRASES, find_notices
 from tabulae.llm.repeated_lines import remove_repeated_lines
 from tabulae.llm.repeated_text import remove_repeated_passages
+from tabulae.session import fresh_dir
 from tabulae.sources.tables import read_table
 
 
@@ -90,3 +91,40 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.length("text") > 0, F.size(F.split("text", "\n", -1))).otherwise(0).cast("long").alias("n_kept"),
         _sha256("text").alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of an archive of all pages, as read back from it."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    read = warc.read_archives(spark, path)
+    sound = F.when(F.col("fault").isNotNull(), F.raise_error(F.col("fault"))).otherwise(F.col("record_type"))
+    return read.select(
+        F.col("record_id").alias("page_id"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
+        sound.alias("record_type"),
+        "refers_to",
+    )
+
+
+# Shares of tokens wanted in a training mixture.
+MIXTURE = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
+
+
+def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The domain of each labelled document."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior over the domains and rate of each document in the training mixture."""
+    rates = mixing.mix(read_table(spark, folder, "documents"), domain_labels(spark, folder), weights=MIXTURE)
+    posteriors = [F.round(F.col("posterior")[i], 6).alias(f"p_{d}") for i, d in enumerate(sorted(MIXTURE))]
+    return rates.select("doc_id", "n_tokens", *posteriors, F.round("rate", 6).alias("rate"))
