@@ -38,10 +38,19 @@ COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 
 _ENTRY = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4")])
-_PLACE = np.dtype([("doc", "<i8"), ("start", "<i4")])
 _FOUND = "shard int, doc_id long, entries binary"
 
 
+def _pack(entries: np.ndarray) -> bytes:
+    """Sorted entries, byte position by byte position, which compresses well."""
+    return entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(_ENTRY.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(_ENTRY).ravel()
+
+
 def _by_doc(places: np.ndarray) -> pa.RecordBatch:
     """Places found, as one row per document with its word positions."""
     places = places[np.argsort(places["doc"], kind="stable")]
@@ -104,7 +113,7 @@ def _compare(
         shard = ((sent["hash"] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         bounds = np.searchsorted(shard, np.arange(shards + 1))
         ranges = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
-        yield _rows([k for k, _, _ in ranges], [None] * len(ranges), [sent[a:b].tobytes() for _, a, b in ranges])
+        yield _rows([k for k, _, _ in ranges], [None] * len(ranges), [_pack(sent[a:b]) for _, a, b in ranges])
 
     def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -112,7 +121,7 @@ def _compare(
             known = np.asarray(batch.column("shard")) < 0
             if known.any():
                 yield batch.filter(pa.array(known))
-            held += [np.frombuffer(x.as_buffer(), _ENTRY) for x in batch.filter(pa.array(~known)).column("entries")]
+            held += [_unpack(x.as_buffer()) for x in batch.filter(pa.array(~known)).column("entries")]
         if held:
             entries, opens = _groups(np.concatenate(held))
             found = chosen(entries, opens)
@@ -189,7 +198,7 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document without the words of passages that stand earlier in the corpus.
 
-    ``docs`` has a unique ``doc_id`` and a ``text``; other columns are not used.
+    ``docs`` has a unique ``doc_id`` (long) and a ``text``; other columns are not used.
     Words are separated by ASCII white space and compared exactly.  A word is
     removed if some ``WINDOW`` consecutive words around it also start earlier:
     in a document with a smaller id, or further up in the same one.  Windows
@@ -200,11 +209,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select("doc_id", "text")
     # Filtered alike in all three joins by document id, so one exchange of the texts serves them.
     known = texts.filter(F.col("doc_id").isNotNull()).repartition(shards, "doc_id")
     anchors = _compare(known, _anchors, _shared, shards)
     copies = _compare(known.join(anchors, "doc_id"), _windows_at_anchors, _later, shards)
     unnamed = texts.filter(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("array<binary>"))
-    judged = known.join(copies, "doc_id", "left").select("doc_id", "text", "places").unionByName(unnamed)
-    return judged.mapInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string")
+    judged = known.join(copies, "doc_id", "left").select("doc_id", "text", "places")
+    result = "doc_id long, n_words long, n_removed long, kept_text string"
+    return judged.mapInArrow(_strip, result).union(unnamed.mapInArrow(_strip, result))
