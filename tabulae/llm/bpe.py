@@ -5,7 +5,8 @@ neighbouring symbols with the lowest merge rank is merged, the leftmost first,
 until no pair can be merged.  A segment tree over the pair ranks has that pair at
 its root, and a merge changes three leaves, so a piece of ``n`` bytes takes
 ``n log n`` steps even if it is a whole text without a space.  Pieces recur, so
-each task keeps the ids of short ones in a table of bounded size.
+each task keeps the ids of short ones in a table of bounded size, and it merges the
+ones that are new in a batch of texts together, one tree a row of an array.
 
 The tokenizer file is read once by the caller and sent to the tasks.
 """
@@ -29,8 +30,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A single space between two other characters always opens a piece, so long texts can be cut there.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 _CHUNK = 1 << 20
-_KEPT_PIECES = 300_000
-_KEPT_LENGTH = 64
+_KEPT_PIECES = 500_000
+# Pieces of up to so many bytes are merged together with others of their size, and kept.
+_SIZES = (8, 16, 32, 64)
+_TOGETHER = 1 << 15
+_NONE = 1 << 62
 
 
 def _byte_letters() -> dict[int, str]:
@@ -40,21 +44,6 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-class _PieceIds(dict):
-    """Packed ids of each piece, made when first asked for."""
-
-    def __init__(self, bpe: Bpe):
-        self._bpe = bpe
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._bpe.merge(piece.encode()), dtype="<i4").tobytes()
-        if len(piece) <= _KEPT_LENGTH:
-            if len(self) >= _KEPT_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Bpe:
     """A byte-level BPE vocabulary with its merge ranks."""
 
@@ -77,7 +66,14 @@ class Bpe:
         self.tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
         longest_first = sorted(self.special, key=len, reverse=True)
         self._split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
-        self._ids = _PieceIds(self)
+        pairs = np.array([a << 32 | b for a, b in self.merges], dtype=np.int64)
+        ranks, merged = np.array(list(self.merges.values()), dtype=np.int64).reshape(-1, 2).T
+        order = np.argsort(pairs)
+        self._pairs, self._ranks = pairs[order], ranks[order]
+        self._merged = np.zeros(len(ranks), dtype=np.int64)
+        self._merged[ranks] = merged
+        self._letters = np.array(self.of_byte, dtype=np.int64)
+        self._ids: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
@@ -87,15 +83,14 @@ class Bpe:
             return symbols
         bits = (n - 1).bit_length()
         size = 1 << bits
-        none = 1 << 62
         merges = self.merges
 
         def leaf(i: int, j: int) -> int:
             """Rank, then position, so the least leaf is the leftmost pair of the lowest rank."""
             found = merges.get((symbols[i], symbols[j]))
-            return none if found is None else found[0] << bits | i
+            return _NONE if found is None else found[0] << bits | i
 
-        tree = [none] * (2 * size)
+        tree = [_NONE] * (2 * size)
         for i in range(n - 1):
             tree[size + i] = leaf(i, i + 1)
         for k in range(size - 1, 0, -1):
@@ -113,36 +108,122 @@ class Bpe:
 
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        while tree[1] != none:
+        while tree[1] != _NONE:
             i = tree[1] & size - 1
             j = after[i]
             symbols[i] = merges[symbols[i], symbols[j]][1]
             symbols[j] = -1
             after[i] = k = after[j]
-            put(j, none)
+            put(j, _NONE)
             if k < n:
                 before[k] = i
                 put(i, leaf(i, k))
             else:
-                put(i, none)
+                put(i, _NONE)
             if before[i] >= 0:
                 put(before[i], leaf(before[i], i))
         return [s for s in symbols if s >= 0]
 
-    def encode(self, text: str) -> bytes:
-        """Packed 32-bit ids of a text."""
-        out = []
+    def _merge_rows(self, pieces: list[bytes], size: int) -> list[bytes]:
+        """Packed ids of pieces of up to ``size`` bytes, a power of two: :meth:`merge` for all rows at once."""
+        n, bits = len(pieces), size.bit_length()
+        lengths = np.fromiter(map(len, pieces), np.int64, n)
+        data = np.frombuffer(b"".join(piece.ljust(size) for piece in pieces), np.uint8).reshape(n, size)
+        used = np.arange(size) < lengths[:, None]
+        symbols = np.full((n, size + 1), -1, dtype=np.int64)
+        symbols[:, :size][used] = self._letters[data[used]]
+        after = np.tile(np.arange(1, size + 2), (n, 1))
+        before = np.tile(np.arange(-1, size), (n, 1))
+
+        def leaves(rows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            left, right = symbols[rows, i], symbols[rows, j]
+            pairs = left << 32 | right
+            at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+            found = (self._pairs[at] == pairs) & (left >= 0) & (right >= 0)
+            return np.where(found, self._ranks[at] << bits | i, _NONE)
+
+        tree = np.full((n, 2 * size), _NONE, dtype=np.int64)
+        rows, places = np.nonzero(used[:, 1:])
+        tree[rows, size + places] = leaves(rows, places, places + 1)
+        for k in range(size - 1, 0, -1):
+            tree[:, k] = np.minimum(tree[:, 2 * k], tree[:, 2 * k + 1])
+
+        rows = np.arange(n)
+        while True:
+            rows = rows[tree[rows, 1] != _NONE]
+            if not len(rows):
+                break
+            root = tree[rows, 1]
+            i = root & (1 << bits) - 1
+            j = after[rows, i]
+            k = after[rows, j]
+            symbols[rows, i] = self._merged[root >> bits]
+            symbols[rows, j] = -1
+            after[rows, i] = k
+            before[rows, k] = i
+            first = before[rows, i]
+            head = first >= 0
+            changed = [(rows, j, np.full(len(rows), _NONE)), (rows, i, leaves(rows, i, k))]
+            changed.append((rows[head], first[head], leaves(rows[head], first[head], i[head])))
+            for row, leaf, value in changed:
+                at = size + leaf
+                tree[row, at] = value
+                while at[0] > 1 if len(at) else False:
+                    at = at >> 1
+                    tree[row, at] = np.minimum(tree[row, 2 * at], tree[row, 2 * at + 1])
+        left = symbols >= 0
+        packed, ends = symbols[left].astype("<i4").tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Keep the ids of the short ones among ``pieces``."""
+        if len(self._ids) + len(pieces) > _KEPT_PIECES:
+            self._ids.clear()
+        shorter = 0
+        coded = [(piece, piece.encode()) for piece in pieces]
+        for size in _SIZES:
+            fit = [(piece, code) for piece, code in coded if shorter < len(code) <= size]
+            for lo in range(0, len(fit), _TOGETHER):
+                part = fit[lo : lo + _TOGETHER]
+                self._ids.update(zip((p for p, _ in part), self._merge_rows([c for _, c in part], size), strict=True))
+            shorter = size
+
+    def _piece(self, piece: str) -> bytes:
+        known = self._ids.get(piece)
+        return np.array(self.merge(piece.encode()), dtype="<i4").tobytes() if known is None else known
+
+    def _cut(self, text: str) -> Iterator[list[str]]:
+        """The pieces of a text in lists of bounded size; a special token is a list of its own."""
         for part in self._split.split(text) if self._split else [text]:
             if part in self.special:
-                out.append(np.array([self.special[part]], dtype="<i4").tobytes())
+                yield [part]
                 continue
             at = 0
             while at < len(part):
                 cut = _CUT.search(part, at + _CHUNK) if len(part) - at > _CHUNK else None
                 stop = cut.start() if cut else len(part)
-                out.append(b"".join(map(self._ids.__getitem__, PIECES.findall(part[at:stop]))))
+                yield PIECES.findall(part[at:stop])
                 at = stop
-        return b"".join(out)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit ids of each text."""
+        cut = [[pieces for pieces in self._cut(text)] for text in texts]
+        seen = {piece for lists in cut for pieces in lists for piece in pieces}
+        new = seen.difference(self._ids)
+        if len(self._ids) + len(new) > _KEPT_PIECES:
+            new = seen
+        self._learn(new)
+        special = {token: np.array([i], dtype="<i4").tobytes() for token, i in self.special.items()}
+
+        def ids(pieces: list[str]) -> bytes:
+            if len(pieces) == 1 and pieces[0] in special:
+                return special[pieces[0]]
+            try:
+                return b"".join(map(self._ids.__getitem__, pieces))
+            except KeyError:  # a piece too long to keep
+                return b"".join(map(self._piece, pieces))
+
+        return [b"".join(map(ids, lists)) for lists in cut]
 
 
 @lru_cache(maxsize=2)
@@ -172,7 +253,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", id
         for batch in batches:
             at = batch.schema.get_field_index(text)
             for lo, hi in slices(batch.column(at)):
-                packed = [bpe.encode(t.as_py()) if t.is_valid else b"" for t in batch.column(at)[lo:hi]]
+                packed = bpe.encode([t or "" for t in batch.column(at)[lo:hi].to_pylist()])
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 columns = [batch.column(k)[lo:hi] for k in range(len(kept))]
