@@ -27,10 +27,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.llm.words import find_words, inside_one_text, slices, windows
+from tabulae.llm.words import find_words, inside_one_text, mix, slices, windows
 
 WINDOW = 20
 PERIOD = 13
@@ -38,7 +39,8 @@ COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 
 _ENTRY = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4")])
-_FOUND = "shard int, doc_id long, entries binary"
+_PLACE = np.dtype([("doc", "<i8"), ("start", "<i4")])
+_SENT = "shard int, settled boolean, entries binary"
 
 
 def _pack(entries: np.ndarray) -> bytes:
@@ -46,26 +48,47 @@ def _pack(entries: np.ndarray) -> bytes:
     return entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
 
 
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(_ENTRY.itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(_ENTRY).ravel()
+def _unpack(packed: pa.Array, kind: np.dtype) -> np.ndarray:
+    planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1) for x in packed]
+    return np.concatenate([np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]) if planes else np.empty(0, kind)
 
 
-def _by_doc(places: np.ndarray) -> pa.RecordBatch:
-    """Places found, as one row per document with its word positions."""
+def _by_shard(entries: np.ndarray, hashes: np.ndarray, shards: int, settled: bool) -> pa.RecordBatch:
+    """Entries as one packed row for each range of their ``hashes``, which are sorted."""
+    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    bounds = np.searchsorted(shard, np.arange(shards + 1))
+    ranges = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([k for k, _, _ in ranges], pa.int32()),
+            pa.array([settled] * len(ranges), pa.bool_()),
+            pa.array([_pack(entries[a:b]) for _, a, b in ranges], pa.binary()),
+        ],
+        ["shard", "settled", "entries"],
+    )
+
+
+def _found(entries: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Places found, packed for the shards that their documents belong to."""
+    places = np.empty(len(entries), dtype=_PLACE)
+    places["doc"], places["start"] = entries["doc"], entries["start"]
+    hashes = mix(places["doc"].astype(np.uint64))
+    order = np.argsort(hashes, kind="stable")
+    return _by_shard(places[order], hashes[order], shards, settled=True)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, with the positions of all its places."""
+    held = [_unpack(batch.column("entries"), _PLACE) for batch in batches]
+    places = np.concatenate(held) if held else np.empty(0, _PLACE)
     places = places[np.argsort(places["doc"], kind="stable")]
     docs, first = np.unique(places["doc"], return_index=True)
     starts = places["start"].astype("<i4")
-    ends = [*first[1:], len(starts)]
-    packed = [starts[a:b].tobytes() for a, b in zip(first, ends, strict=True)]
-    return _rows(np.full(len(docs), -1), docs, packed)
-
-
-def _rows(shards, docs, packed) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shards, pa.int32()), pa.array(docs, pa.int64()), pa.array(packed, pa.binary())],
-        ["shard", "doc_id", "entries"],
-    )
+    for lo in range(0, len(docs), 10_000):
+        some = range(lo, min(lo + 10_000, len(docs)))
+        ends = [*first[1:], len(starts)]
+        packed = [starts[first[i] : ends[i]].tobytes() for i in some]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[some.start : some.stop], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "places"])
 
 
 def _groups(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,31 +131,24 @@ def _compare(
         entries, opens = _groups(entries)
         found = chosen(entries, opens)
         if found.any():
-            yield _by_doc(entries[found])
+            yield _found(entries[found], shards)
         sent = entries[opens]
-        shard = ((sent["hash"] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        bounds = np.searchsorted(shard, np.arange(shards + 1))
-        ranges = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
-        yield _rows([k for k, _, _ in ranges], [None] * len(ranges), [_pack(sent[a:b]) for _, a, b in ranges])
+        yield _by_shard(sent, sent["hash"], shards, settled=False)
 
     def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            known = np.asarray(batch.column("shard")) < 0
-            if known.any():
-                yield batch.filter(pa.array(known))
-            held += [_unpack(x.as_buffer()) for x in batch.filter(pa.array(~known)).column("entries")]
+            yield batch.filter(batch.column("settled"))
+            held.append(_unpack(batch.filter(pc.invert(batch.column("settled"))).column("entries"), _ENTRY))
         if held:
             entries, opens = _groups(np.concatenate(held))
             found = chosen(entries, opens)
             if found.any():
-                yield _by_doc(entries[found])
+                yield _found(entries[found], shards)
 
-    # Positions already settled are spread by document, so they burden no single task.
-    key = F.when(F.col("shard") < 0, F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).otherwise(F.col("shard"))
-    sent = docs.mapInArrow(near, _FOUND).repartition(shards, key)
-    found = sent.mapInArrow(far, _FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("entries").alias("places"))
+    sent = docs.mapInArrow(near, _SENT).repartition(shards, "shard")
+    found = sent.mapInArrow(far, _SENT).repartition(shards, "shard")
+    return found.mapInArrow(_gather, "doc_id long, places binary")
 
 
 def _entries(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -153,7 +169,7 @@ def _anchors(batch: pa.RecordBatch, lo: int, hi: int) -> np.ndarray:
 
 
 def _positions(places: pa.Scalar) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), "<i4") for x in places.values])
+    return np.frombuffer(places.as_buffer(), "<i4")
 
 
 def _windows_at_anchors(batch: pa.RecordBatch, lo: int, hi: int) -> np.ndarray:
@@ -214,7 +230,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     known = texts.filter(F.col("doc_id").isNotNull()).repartition(shards, "doc_id")
     anchors = _compare(known, _anchors, _shared, shards)
     copies = _compare(known.join(anchors, "doc_id"), _windows_at_anchors, _later, shards)
-    unnamed = texts.filter(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("array<binary>"))
+    unnamed = texts.filter(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("binary"))
     judged = known.join(copies, "doc_id", "left").select("doc_id", "text", "places")
     result = "doc_id long, n_words long, n_removed long, kept_text string"
     return judged.mapInArrow(_strip, result).union(unnamed.mapInArrow(_strip, result))
