@@ -30,7 +30,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A single space between two other characters always opens a piece, so long texts can be cut there.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 _CHUNK = 1 << 20
-_KEPT_PIECES = 500_000
+_KEPT_PIECES = 400_000
 # Pieces of up to so many bytes are merged together with others of their size, and kept.
 _SIZES = (8, 16, 32, 64)
 _TOGETHER = 1 << 15
@@ -252,7 +252,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", id
         bpe = _bpe(content.value)
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for lo, hi in slices(batch.column(at)):
+            for lo, hi in slices(batch.column(at), _CHUNK):
                 packed = bpe.encode([t or "" for t in batch.column(at)[lo:hi].to_pylist()])
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
