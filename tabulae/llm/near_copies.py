@@ -14,10 +14,10 @@ their similarity.
 
 Equal sets form one class first, so exact copies cost nothing further.  Links are
 then sought in three passes, and each skips pairs that are already connected:
-every member of a band's bucket against the smallest id in it; against a member
-picked by hash; and last all pairs that are left.  The first two are linear in the
-bucket, and join large groups of near-copies, so the last has little to do
-though it leaves out no pair.
+every text against the smallest id in any of its buckets; the members of a bucket
+against one picked by hash; and last all pairs that are left.  The first two are
+linear in the bucket, and join large groups of near-copies, so the last has little
+to do though it leaves out no pair.
 """
 
 from __future__ import annotations
@@ -170,8 +170,8 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         )
         return with_bits.filter(_similarity() >= least).select("a", "b")
 
-    # Pass 1: every member against the first of its bucket.
-    star = members.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # Pass 1: every text against the smallest id that shares a bucket with it.
+    star = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("first").alias("a")).filter("a != b").select("a", "b")
     tested = confirmed(estimated(star), None)
     groups = connected_components(tested.filter("linked").select("a", "b"))
 
