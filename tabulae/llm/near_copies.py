@@ -71,6 +71,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _spread(minima: np.ndarray) -> np.ndarray:
+    """Minima whose lowest bits depend on all others: a text of few shingles has few hashes to draw bits from."""
+    return ((minima ^ (minima >> 15)) * np.uint32(0x2C1B3C6D)) >> 17
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band_seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
@@ -83,7 +88,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 contents.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 least = _minima(shingles)
-                bits.append(np.packbits((least & 1).astype(bool)).view("<i8"))
+                bits.append(np.packbits(_spread(least) & 1).view("<i8"))
                 key = band_seeds
                 for column in least.reshape(BANDS, ROWS).T:
                     key = mix(key + column)

@@ -34,9 +34,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter("n > 1")
     later = windows.join(first, "key").filter(F.struct("doc_id", "at") != F.col("first"))
     covered = later.select("doc_id", F.explode("at").alias("at")).groupBy("doc_id").agg(F.collect_set("at").alias("_covered"))
-    judged = docs.join(covered, "doc_id", "left").withColumn("_lines", F.split("text", "\n", -1))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    # As one column, so that no column of `docs` can be taken for another.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(covered, "doc_id", "left")
+    lines = F.split("row.text", "\n", -1)
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
+    text = F.when(F.col("_covered").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
     )
-    return judged.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return rows.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns))
