@@ -51,9 +51,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")))
-    decoded = bpe.decode(encoded.withColumn("token_ids", F.col("ids")))
-    return decoded.select(
+    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = bpe.encode(texts, ids="token_ids", decoded="decoded")
+    return encoded.select(
         "doc_id",
         "lang",
         "source",

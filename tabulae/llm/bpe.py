@@ -30,10 +30,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A single space between two other characters always opens a piece, so long texts can be cut there.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 _CHUNK = 1 << 20
-_KEPT_PIECES = 400_000
-# Pieces of up to so many bytes are merged together with others of their size, and kept.
+_KEPT_PIECES = 300_000
+# Pieces of up to so many bytes are kept, and merged together with others of their size, up to so many bytes at once.
 _SIZES = (8, 16, 32, 64)
-_TOGETHER = 1 << 15
+_TOGETHER = 1 << 18
 _NONE = 1 << 62
 
 
@@ -183,8 +183,8 @@ class Bpe:
         coded = [(piece, piece.encode()) for piece in pieces]
         for size in _SIZES:
             fit = [(piece, code) for piece, code in coded if shorter < len(code) <= size]
-            for lo in range(0, len(fit), _TOGETHER):
-                part = fit[lo : lo + _TOGETHER]
+            for lo in range(0, len(fit), _TOGETHER // size):
+                part = fit[lo : lo + _TOGETHER // size]
                 self._ids.update(zip((p for p, _ in part), self._merge_rows([c for _, c in part], size), strict=True))
             shorter = size
 
@@ -225,6 +225,13 @@ class Bpe:
 
         return [b"".join(map(ids, lists)) for lists in cut]
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ids stand for."""
+        ids = ids[(ids >= 0) & (ids < len(self.tokens))]
+        # Taken together, the tokens' bytes lie one after the other.
+        data = self.tokens.take(pa.array(ids, pa.int64())).buffers()[2]
+        return data.to_pybytes().decode(errors="replace") if data and len(ids) else ""
+
 
 @lru_cache(maxsize=2)
 def _bpe(content: bytes) -> Bpe:
@@ -237,16 +244,19 @@ def _content(tokenizer: str | None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of its ``text`` column in ``ids``, an array of int.
 
     ``tokenizer`` is a byte-level BPE tokenizer file; by default the 50k one in
     the folder that TOKENIZER_DIR names.  Special tokens written out in a text
     get their own ids; none are added.  A null text is encoded like an empty
-    one, as no ids.  Other columns stay; one already named ``ids`` is replaced.
+    one, as no ids.  ``decoded`` names a further column for the text that the ids
+    stand for, as :func:`decode` gives it, to check the ids or store what a model
+    will see.  Other columns stay; those already named ``ids`` or ``decoded`` are replaced.
     """
     content = docs.sparkSession.sparkContext.broadcast(_content(tokenizer))
-    kept = [c for c in docs.columns if c != ids]
+    made = [ids] if decoded is None else [ids, decoded]
+    kept = [c for c in docs.columns if c not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(content.value)
@@ -255,34 +265,33 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", id
             for lo, hi in slices(batch.column(at), _CHUNK):
                 packed = bpe.encode([t or "" for t in batch.column(at)[lo:hi].to_pylist()])
                 ends = np.cumsum([0, *map(len, packed)]) // 4
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                numbers = np.frombuffer(b"".join(packed), "<i4")
                 columns = [batch.column(k)[lo:hi] for k in range(len(kept))]
-                yield pa.RecordBatch.from_arrays([*columns, lists], names=[*kept, ids])
+                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers)))
+                if decoded is not None:
+                    columns.append(pa.array([bpe.decode(numbers[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *made])
 
     rows = docs.select(*(F.col(f"`{c}`") for c in kept))
-    return rows.mapInArrow(run, rows.withColumn(ids, F.lit(None).cast("array<int>")).schema)
+    types = {ids: F.lit(None).cast("array<int>"), **({decoded: F.lit(None).cast("string")} if decoded else {})}
+    return rows.mapInArrow(run, rows.withColumns(types).schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text its ``ids`` stand for in ``text``.
 
-    Ids that the tokenizer lacks stand for nothing, and bytes that are no UTF-8
-    become U+FFFD.  Null ids give an empty text.  The ``ids`` column itself is not
+    Ids that are null or that the tokenizer lacks stand for nothing, and bytes that are
+    no UTF-8 become U+FFFD.  Null ids give an empty text.  The ``ids`` column itself is not
     returned; other columns stay.
     """
     content = encoded.sparkSession.sparkContext.broadcast(_content(tokenizer))
     kept = [c for c in encoded.columns if c not in (ids, text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _bpe(content.value).tokens
+        bpe = _bpe(content.value)
         for batch in batches:
-            texts = []
-            for row in batch.column(len(kept)):
-                numbers = np.asarray(row.values) if row.is_valid else np.empty(0, np.int32)
-                numbers = numbers[(numbers >= 0) & (numbers < len(tokens))]
-                # Taken together, the tokens' bytes lie one after the other.
-                data = tokens.take(pa.array(numbers, pa.int64())).buffers()[2]
-                texts.append(data.to_pybytes().decode(errors="replace") if data and len(numbers) else "")
+            lists = batch.column(len(kept))
+            texts = [bpe.decode(np.asarray(row.values.drop_null())) if row.is_valid else "" for row in lists]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in range(len(kept))), pa.array(texts, pa.string())], names=[*kept, text]
             )

@@ -36,13 +36,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    encoded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(docs, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
-        "ids",
+        _sha256("decoded").alias("decoded_sha256"),
     )
-    return bpe.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", _sha256("decoded").alias("decoded_sha256"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,17 +29,18 @@ def texts():
 
 def test_ids_and_texts_equal_the_tokenizers_library(spark, tokenizer):
     given = texts()
-    rows = bpe.encode(frame(spark, given)).collect()
+    rows = bpe.encode(frame(spark, given), decoded="again").collect()
     assert len(rows) == len(given)
     for row in rows:
         assert row.ids == tokenizer.encode(given[row.doc_id] or "", add_special_tokens=False).ids, row.doc_id
+        assert row.again == (given[row.doc_id] or "")
     back = bpe.decode(bpe.encode(frame(spark, given))).select("doc_id", "decoded").collect()
     assert {r.doc_id: r.decoded for r in back} == {i: t or "" for i, t in enumerate(given)}
 
 
 def test_decoding_ids_that_are_no_text(spark, tokenizer):
-    lists = [[], None, [50256], [162], [162, 162, 109], [10**6, 64], [-1]]
-    known = [[i for i in ids or [] if 0 <= i < 50257] for ids in lists]
+    lists = [[], None, [50256], [162], [162, 162, 109], [10**6, 64], [-1], [None, 64]]
+    known = [[i for i in ids or [] if i is not None and 0 <= i < 50257] for ids in lists]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
     got = {r.doc_id: r.decoded for r in bpe.decode(rows).collect()}
     assert got == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in enumerate(known)}
