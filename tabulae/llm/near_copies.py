@@ -17,7 +17,8 @@ then sought in three passes, and each skips pairs that are already connected:
 every text against the smallest id in any of its buckets; the members of a bucket
 against one picked by hash; and last all pairs that are left.  The first two are
 linear in the bucket, and join large groups of near-copies, so the last has little
-to do though it leaves out no pair.
+to do though it leaves out no pair.  For the texts left by then, a signature of
+``FINE`` bits tells apart those that are alike but not enough.
 """
 
 from __future__ import annotations
@@ -39,13 +40,18 @@ SHINGLE = 5
 ROWS = 8
 BANDS = 40
 _HASHES = ROWS * BANDS
-_LONGS = _HASHES // 64
-# Estimates of a true link lie below the threshold by more than this about once in a million.
-_MARGIN = 5 * (0.2775 / _HASHES) ** 0.5
+FINE = 2048
 
 _RANDOM = np.random.default_rng(20240229)
-_XOR = _RANDOM.integers(0, 1 << 32, (_HASHES, 1), dtype=np.uint64).astype(np.uint32)
-_TIMES = _RANDOM.integers(0, 1 << 32, (_HASHES, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+
+
+def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``n`` hash functions combine and multiply a value with."""
+    xor, times = (_RANDOM.integers(0, 1 << 32, (n, 1), dtype=np.uint64).astype(np.uint32) for _ in range(2))
+    return xor, times | np.uint32(1)
+
+
+_COARSE_FUNCTIONS, _FINE_FUNCTIONS = _functions(_HASHES), _functions(FINE)
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -63,17 +69,26 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield windows(hashes[words.first[i] : words.first[i + 1]], n) if n else np.empty(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    xor, times = functions
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(_HASHES, 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(len(xor), 0xFFFFFFFF, dtype=np.uint32)
     for lo in range(0, len(values), 512):
-        np.minimum(least, ((values[lo : lo + 512] ^ _XOR) * _TIMES).min(axis=1), out=least)
+        np.minimum(least, ((values[lo : lo + 512] ^ xor) * times).min(axis=1), out=least)
     return least
 
 
-def _spread(minima: np.ndarray) -> np.ndarray:
-    """Minima whose lowest bits depend on all others: a text of few shingles has few hashes to draw bits from."""
-    return ((minima ^ (minima >> 15)) * np.uint32(0x2C1B3C6D)) >> 17
+def _bits(minima: np.ndarray) -> np.ndarray:
+    """The lowest bit of each minimum, packed, once it depends on all others: few shingles have few hashes to draw bits from."""
+    spread = ((minima ^ (minima >> 15)) * np.uint32(0x2C1B3C6D)) >> 17
+    return np.packbits(spread & 1).view("<i8")
+
+
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lo, hi in slices(batch.column("text")):
+            bits = [_bits(_minima(shingles, _FINE_FUNCTIONS)) for shingles in _shingle_sets(batch.column("text")[lo:hi])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "fine"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +102,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     contents.append(None), bits.append(None), bands.append(None)
                     continue
                 contents.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                least = _minima(shingles)
-                bits.append(np.packbits(_spread(least) & 1).view("<i8"))
+                least = _minima(shingles, _COARSE_FUNCTIONS)
+                bits.append(_bits(least))
                 key = band_seeds
                 for column in least.reshape(BANDS, ROWS).T:
                     key = mix(key + column)
@@ -105,10 +120,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similarity() -> Column:
-    """Estimated similarity of the signatures ``bits_a`` and ``bits_b``."""
-    apart = reduce(Column.__add__, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_LONGS)])
-    return 1 - 2 * apart / F.lit(_HASHES)
+def _likely(percent: int, bits: str, n: int) -> Column:
+    """Whether signatures of ``n`` bits, in ``bits`` with ``_a`` and ``_b``, leave it open that two texts are linked.
+
+    Estimates of a true link lie below the threshold by more than the margin about once in a million.
+    """
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{bits}_a")[i].bitwiseXOR(F.col(f"{bits}_b")[i])) for i in range(n // 64)])
+    return 1 - 2 * apart / F.lit(n) >= percent / 100 - 5 * (0.2775 / n) ** 0.5
 
 
 def _confirmer(percent: int):
@@ -158,7 +176,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     picked = F.min_by("doc_id", F.xxhash64("bucket", "doc_id"))
     members = saved(places.join(buckets.filter("n > 1").select("bucket", "first"), "bucket"), "buckets")
     bits = signed.select("doc_id", "bits")
-    least = percent / 100 - _MARGIN
+    likely = _likely(percent, "bits", _HASHES)
 
     def confirmed(pairs: DataFrame, tested: DataFrame | None) -> DataFrame:
         """Pairs not tested before, with the outcome of their test."""
@@ -173,7 +191,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         with_bits = pairs.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a").join(
             bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b"
         )
-        return with_bits.filter(_similarity() >= least).select("a", "b")
+        return with_bits.filter(likely).select("a", "b")
 
     # Pass 1: every text against the smallest id that shares a bucket with it.
     star = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("first").alias("a")).filter("a != b").select("a", "b")
@@ -196,11 +214,13 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     groups = connected_components(tested.filter("linked").select("a", "b"))
 
     # Pass 3: whatever pairs of a bucket are still in different groups.
-    rest = open_members().join(bits, "doc_id").select("bucket", "doc_id", "group", "bits")
-    left = rest.select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("bits").alias("bits_a"))
-    right = rest.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("bits").alias("bits_b"))
-    unequal = (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-    pairs = left.join(right, unequal & (_similarity() >= least)).select("a", "b").distinct()
+    rest = open_members().select("bucket", "doc_id", "group")
+    fine = texts.join(rest.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sign_finely, "doc_id long, fine array<long>")
+    rest = rest.join(bits, "doc_id").join(saved(fine, "fine-signatures"), "doc_id")
+    left, right = (rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "bits", "fine"))) for side in "ab")
+    unequal = (left["bucket"] == right["bucket"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
+    pairs = left.join(right, unequal & likely & _likely(percent, "fine", FINE))
+    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     tested = tested.union(confirmed(pairs, tested))
     groups = connected_components(tested.filter("linked").select("a", "b"))
 
