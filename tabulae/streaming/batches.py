@@ -6,8 +6,8 @@ the job stops in the middle of a batch, Spark replays the same batch id with
 the same input on restart (its offset log is written first), and the replay
 replaces whatever the interrupted attempt left.
 
-Readers take only the batches listed in the checkpoint's commit log: a batch
-counts once Spark has recorded it as done, so an interrupted batch is never
+Readers take the batches up to the last one in the checkpoint's commit log: a
+batch counts once Spark has recorded it as done, so an interrupted batch is never
 read, and no batch is read twice.
 """
 
@@ -28,17 +28,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """Batch ids the streaming query recorded as committed."""
+def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    """The highest batch id the streaming query recorded as done; all lower ones are done too.
+
+    Spark keeps only the latest commit files, so they are no list of all batches.
+    """
     fs, commits = _fs(spark, f"{checkpoint.rstrip('/')}/commits")
     if not fs.exists(commits):
-        return []
-    ids = []
-    for status in fs.listStatus(commits):
-        name = status.getPath().getName()
-        if name.isdigit():
-            ids.append(int(name))
-    return sorted(ids)
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    return max((int(name) for name in names if name.isdigit()), default=None)
 
 
 def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -62,17 +61,13 @@ def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callab
     return write
 
 
-def read_committed(spark: SparkSession, path: str, checkpoint: str, schema: str | None = None) -> DataFrame:
+def read_committed(spark: SparkSession, path: str, checkpoint: str, schema: str) -> DataFrame:
     """Rows of the committed batches of one output, with their ``batch`` id."""
-    ids = committed_batches(spark, checkpoint)
-    fs, _ = _fs(spark, path)
-    folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={i}" for i in ids]
-    folders = [p for p in folders if fs.exists(_fs(spark, p)[1])]
-    if not folders:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batch under {path}")
+    last = last_committed(spark, checkpoint)
+    fs, root = _fs(spark, path)
+    if last is None or not fs.exists(root):
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
-    return spark.read.option("basePath", path).parquet(*folders)
+    return spark.read.schema(f"{schema}, {BATCH_COLUMN} int").parquet(path).filter(F.col(BATCH_COLUMN) <= last)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,8 +91,8 @@ def processed_files(spark: SparkSession, checkpoint: str, source: int = 0) -> Da
     with the batch that took it; a file counts as done once that batch is in
     the commit log.  Returns ``path`` and ``batch``.
     """
-    done = committed_batches(spark, checkpoint)
-    if not done:
+    last = last_committed(spark, checkpoint)
+    if last is None:
         return spark.createDataFrame([], "path string, batch bigint")
     log = spark.read.text(f"{checkpoint.rstrip('/')}/sources/{source}/*")
     entries = log.filter(F.col("value").startswith("{")).select(
@@ -105,6 +100,6 @@ def processed_files(spark: SparkSession, checkpoint: str, source: int = 0) -> Da
     )
     return (
         entries.select(F.col("e.path").alias("path"), F.col("e.batchId").alias("batch"))
-        .filter(F.col("batch") <= max(done))
+        .filter(F.col("batch") <= last)
         .distinct()
     )

@@ -102,3 +102,16 @@ def test_processed_files_are_recorded(spark):
     files = processed_files(spark, checkpoint).collect()
     assert len(files) == 2 and len({r.path for r in files}) == 2
     assert jobs.ingested(spark, "sisu", table, checkpoint).count() == 0
+
+
+def test_batches_stay_after_their_commit_files_are_gone(spark):
+    landing, out, checkpoint = (fresh_dir(spark, name) for name in ("landing", "counts", "ckpt"))
+    schema = "ano smallint, id_ies int"
+    for k in range(10):
+        spark.createDataFrame([(2019, k)], schema).coalesce(1).write.mode("append").parquet(landing)
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", 3)
+    try:
+        jobs.count_applications(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing), out, checkpoint)
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    assert sorted(r.id_ies for r in jobs.current_counts(spark, out, checkpoint).collect()) == list(range(10))
