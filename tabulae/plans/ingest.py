@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.sources.csv_lines import lines_of_kind, parse_lines, typed_and_reasons
+from tabulae.sources.csv_lines import lines_of_kind, parse_data_lines, parse_lines
 from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import PROUNI_COLUMNS, PROUNI_FIELDS, SISU_COLUMNS, SISU_FIELDS, Field
 
@@ -38,7 +38,7 @@ def valid_rows(parsed: DataFrame, kind: str) -> DataFrame:
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """Quarantined lines: where they came from, the parsed values and the reasons."""
+    """Quarantined lines as they came, with their place, the parsed values and the reasons."""
     return parsed.filter(~F.col("valid")).drop("valid")
 
 
@@ -60,26 +60,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, fields: tuple[Field, ...]) -> DataFrame:
     """CSV files with a header line, loaded into declared types with the same rules as the lines.
 
-    Every field is read as text (so ids keep their leading zeros), converted
-    to its declared type with the strict patterns of
-    :func:`tabulae.sources.csv_lines.typed_value` and checked; each row gets
-    ``valid`` and ``reasons`` and keeps its source file name.  A line with too
-    many fields is flagged by the reader's corrupt-record column.
+    Each row gets ``valid`` and ``reasons`` and keeps its source file name; invalid ones
+    keep their ``line`` too.  A line that names all fields is a header.
     """
-    corrupt = "_corrupt_line"
-    text_schema = ", ".join(f"`{f.name}` string" for f in fields) + f", `{corrupt}` string"
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
-        .option("recursiveFileLookup", True)
-        .schema(text_schema)
-        .csv(path)
-    )
-    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in fields}
-    typed, reasons = typed_and_reasons(texts, fields, F.col(corrupt).isNotNull())
-    out = raw.select(F.input_file_name().alias("file_name"), *typed, reasons.alias("reasons"))
-    return out.select("file_name", (F.size("reasons") == 0).alias("valid"), *[f.name for f in fields], "reasons")
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    header = ",".join(f.name for f in fields)
+    data = lines.filter(F.replace("value", F.lit('"'), F.lit("")) != header)
+    return parse_data_lines(data.select(F.input_file_name().alias("file_name"), F.col("value").alias("line")), fields, ["file_name"])
 
 
 def ingest(spark: SparkSession, path: str, table: str, fields: tuple[Field, ...] | None = None,

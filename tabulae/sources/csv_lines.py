@@ -29,8 +29,9 @@ from tabulae.sources.tables import Field
 
 # One field per match: a comma (one is put before the line), then either a
 # quoted field that ends at a comma or the end of the line, or plain text up to
-# the next comma.  \G makes each match start where the previous one ended.
-FIELD_PATTERN = r'\G,("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# the next comma.  \G makes each match start where the previous one ended, and
+# possessive repeats keep the stack flat however long a field is.
+FIELD_PATTERN = r'\G,("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -67,21 +68,26 @@ def parse_lines(lines: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
 
     ``lines`` holds ``file_name``, ``line_no`` and ``line``.  Header lines
     (``line_no`` 1) and empty lines are dropped; every other line gives one
-    row with ``file_name``, ``line_no``, ``valid``, the declared columns and
-    ``reasons``.
+    row with ``file_name``, ``line_no``, ``valid``, the declared columns,
+    ``reasons`` and, if the line is not valid, the ``line`` itself.
     """
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    parts = data.select("file_name", "line_no", split_fields(F.col("line")).alias("_f"))
+    return parse_data_lines(lines.filter(F.col("line_no") > 1), fields, ["file_name", "line_no"])
+
+
+def parse_data_lines(lines: DataFrame, fields: tuple[Field, ...], place: list[str]) -> DataFrame:
+    """As :func:`parse_lines`, for lines that are no headers; ``place`` names the columns that say where they stand."""
+    parts = lines.filter(F.col("line") != "").select(*place, "line", split_fields(F.col("line")).alias("_f"))
 
     texts = {f.name: F.get(F.col("_f"), i) for i, f in enumerate(fields)}
     typed, reasons = typed_and_reasons(texts, fields, F.size("_f") != len(fields))
-    out = parts.select("file_name", "line_no", *typed, reasons.alias("reasons"))
+    out = parts.select(*place, *typed, reasons.alias("reasons"), F.col("line").alias("_line"))
+    valid = F.size("reasons") == 0
     return out.select(
-        "file_name",
-        "line_no",
-        (F.size("reasons") == 0).alias("valid"),
+        *place,
+        valid.alias("valid"),
         *[f.name for f in fields],
         "reasons",
+        F.when(~valid, F.col("_line")).alias("line"),
     )
 
 

@@ -96,3 +96,27 @@ def test_csv_files_with_declared_types(spark):
     saved = ingest.ingest(spark, folder, table, SISU_FIELDS)
     assert saved.count() == 1 and VersionedTable(spark, table).versions() == [0]
     assert spark.read.parquet(f"{table}_quarantine").count() == 3
+
+
+def test_files_and_lines_are_parsed_alike(spark):
+    from tabulae.session import fresh_dir
+    from tabulae.sources.tables import SISU_FIELDS
+
+    # Made-up lines: doubled quotes, backslashes, an endless quoted field, a stray quote.
+    data = [
+        '2019,10,UA,"Curso ""A"", noite",Ampla,001,F,2000-01-01',
+        '2019,10,UA,"a\\",Ampla,002,F,2000-01-01',
+        f'2019,10,UA,"{"x, " * 350_000}",Ampla,003,F,2000-01-01',
+        '2019,10,UA,"open,Ampla,004,F,2000-01-01',
+        '2019,10,UA,"",Ampla,,F,x,y',
+    ]
+    folder = fresh_dir(spark, "csv")
+    spark.createDataFrame([(line,) for line in [HEADER_S, *data]], "value string").coalesce(1).write.text(folder)
+    from_lines = ingest.parse_kind(lines(spark, [("sisu_a.csv", i + 2, line) for i, line in enumerate(data)]), "sisu")
+    rows = {r.cpf: r for r in from_lines.collect()}
+    assert rows["001"].nome_curso == 'Curso "A", noite' and rows["002"].nome_curso == "a\\"
+    assert rows["003"].reasons == ["nome_curso_len"]
+    from_files = ingest.read_csv_typed(spark, folder, SISU_FIELDS).drop("file_name")
+    assert sorted(map(repr, from_files.collect())) == sorted(map(repr, from_lines.drop("file_name", "line_no").collect()))
+    # The quarantine holds every rejected line as it came.
+    assert sorted(r.line for r in ingest.invalid_lines(from_lines).collect()) == sorted([data[2], data[4]])
