@@ -11,7 +11,7 @@ compute ages exactly as the DataFrame jobs do:
 * ``age_months(birth, as_of)`` and ``age_calendar(birth, as_of)``
 
 The functions are SQL expressions, not Python: Spark inlines them into the
-plan.  The ``*_SQL`` constants below are the analyses written this way.
+plan.
 """
 
 from __future__ import annotations
@@ -64,60 +64,3 @@ def run(spark: SparkSession, folder: str, sql: str) -> DataFrame:
     """Run SQL text over the raw tables of ``folder``."""
     register(spark, folder)
     return spark.sql(sql)
-
-
-# --- The analyses in Spark SQL ----------------------------------------------------------------
-
-APPLICATIONS_BY_SEX_SQL = "SELECT * FROM sisu_raw WHERE sexo = 'F'"
-
-SEARCH_COURSES_CI_SQL = """
-SELECT sigla_ies, array_sort(collect_set(nome_curso)) AS cursos_analise
-FROM sisu_raw WHERE nome_curso ILIKE '%ANÁLISE%'
-GROUP BY sigla_ies
-"""
-
-APPLICATIONS_PER_COURSE_SQL = """
-SELECT sigla_ies, nome_curso, count(*) AS total_pessoas FROM sisu_raw GROUP BY sigla_ies, nome_curso
-"""
-
-# A derived table: the per-course counts, averaged per acronym.
-MEAN_COURSE_SIZE_SQL = """
-SELECT sigla_ies, avg(total_pessoas) AS media_pessoas_por_curso
-FROM (SELECT sigla_ies, nome_curso, count(*) AS total_pessoas FROM sisu_raw GROUP BY sigla_ies, nome_curso) AS cursos
-GROUP BY sigla_ies
-ORDER BY media_pessoas_por_curso DESC NULLS LAST, sigla_ies
-"""
-
-# Per-person maxima on each side, then the join with its strict comparison.
-LATER_APPLICANTS_SQL = """
-WITH bolsas AS (
-  SELECT digits_only(cpf) AS cpf, max(ano) AS ano_prouni FROM prouni_raw
-  WHERE fold_text(curso) LIKE '%analise e desenvolvimento de sistemas%' AND cpf IS NOT NULL
-  GROUP BY digits_only(cpf)),
-inscricoes AS (
-  SELECT digits_only(cpf) AS cpf, max(ano) AS ano_sisu FROM sisu_raw
-  WHERE fold_text(nome_curso) LIKE '%analise e desenvolvimento de sistemas%' AND cpf IS NOT NULL
-  GROUP BY digits_only(cpf))
-SELECT b.cpf, b.ano_prouni, i.ano_sisu
-FROM bolsas b JOIN inscricoes i ON b.cpf = i.cpf
-WHERE i.ano_sisu > b.ano_prouni
-ORDER BY b.cpf
-"""
-
-# Three CTEs, one reading the other two, as the age query of the SQL session.
-AGE_BY_COURSE_SQL = """
-WITH prouni_idades AS (
-  SELECT CAST(id_ies AS INT) AS id_ies, fold_text(curso) AS curso,
-         age_months(data_nascimento, DATE'2025-02-28') AS idade
-  FROM prouni_raw),
-sisu_idades AS (
-  SELECT id_ies, fold_text(nome_curso) AS curso, age_months(data_nascimento, DATE'2025-02-28') AS idade
-  FROM sisu_raw),
-todas AS (
-  SELECT * FROM prouni_idades UNION ALL SELECT * FROM sisu_idades)
-SELECT curso, id_ies, count(idade) AS total_pessoas, round(avg(idade), 2) AS media_idade
-FROM todas GROUP BY curso, id_ies
-ORDER BY media_idade DESC NULLS LAST, curso, id_ies
-"""
-
-AGE_BY_COURSE_CALENDAR_SQL = AGE_BY_COURSE_SQL.replace("age_months(", "age_calendar(")

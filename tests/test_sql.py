@@ -1,28 +1,24 @@
-"""The SQL forms of the analyses give the same rows as the DataFrame jobs."""
+"""The SQL functions give what the column functions give."""
 
-import pytest
+from pyspark.sql import functions as F
 
 from tabulae import sql
-from tabulae.plans import jobs
+from tabulae.functions.ages import age_calendar, age_months
+from tabulae.functions.text import digits_only, fold_text
+from tabulae.sources import tables
 
-PAIRS = {
-    "applications_by_sex": (sql.APPLICATIONS_BY_SEX_SQL, jobs.applications_by_sex),
-    "search_courses_ci": (sql.SEARCH_COURSES_CI_SQL, jobs.search_courses_ci),
-    "applications_per_course": (sql.APPLICATIONS_PER_COURSE_SQL, jobs.applications_per_course),
-    "mean_course_size": (sql.MEAN_COURSE_SIZE_SQL, jobs.mean_course_size),
-    "later_applicants": (sql.LATER_APPLICANTS_SQL, jobs.later_applicants),
-    "age_by_course": (sql.AGE_BY_COURSE_SQL, jobs.age_by_course),
-    "age_by_course_calendar": (sql.AGE_BY_COURSE_CALENDAR_SQL, jobs.age_by_course_calendar),
-}
 
-
-@pytest.mark.parametrize("name", sorted(PAIRS))
-def test_sql_equals_dataframe_job(spark, odd, name):
-    text, job = PAIRS[name]
-    from_sql = sql.run(spark, odd, text)
-    from_job = job(spark, odd)
-    assert from_sql.columns == from_job.columns
-    assert sorted(map(repr, from_sql.collect())) == sorted(map(repr, from_job.collect()))
+def test_sql_functions_equal_the_column_functions(spark, odd):
+    day = "DATE'2025-02-28'"
+    from_sql = sql.run(
+        spark,
+        odd,
+        f"SELECT fold_text(nome_curso), digits_only(cpf), age_months(data_nascimento, {day}), age_calendar(data_nascimento, {day}) FROM sisu_raw",
+    )
+    day = F.lit("2025-02-28").cast("date")
+    columns = fold_text("nome_curso"), digits_only("cpf"), age_months("data_nascimento", day), age_calendar("data_nascimento", day)
+    rows = [sorted(map(repr, map(tuple, df.collect()))) for df in (from_sql, tables.applications(spark, odd).select(*columns))]
+    assert rows[0] == rows[1]
 
 
 def test_sql_functions_fold_like_the_library(spark):
