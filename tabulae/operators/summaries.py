@@ -54,7 +54,8 @@ def exact_rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
     in magnitude (1.005 -> 1.01); NULL when ``count`` is 0.
     """
     unit = 10**scale
-    magnitude = F.floor((F.abs(total) * (2 * unit) + count) / (count * 2))
+    above, below = F.abs(total) * (2 * unit) + count, count * 2
+    magnitude = (above - above % below).cast("decimal(38,0)") / below.cast("decimal(38,0)")
     signed = F.when(total < 0, -magnitude).otherwise(magnitude)
     value = signed.cast("decimal(38,0)") / F.lit(unit).cast("decimal(38,0)")
     return F.when(count > 0, value.cast(f"decimal(38,{scale})"))

@@ -18,7 +18,7 @@ from tabulae.operators import changes, checks, summaries
 from tabulae.plans import admissions, ages, cleaning, corrections, ingest, people, scholarships
 from tabulae.session import fresh_dir
 from tabulae.sources import tables
-from tabulae.sources.snapshots import SchemaMismatchError, VersionedTable, write_table
+from tabulae.sources.snapshots import SchemaMismatchError, VersionedTable, materialize, stage, write_table
 from tabulae.sources.tables import PROUNI_FIELDS, SISU_FIELDS
 from tabulae.plans.sql_forms import age_months as age_months_sql
 from tabulae.plans.sql_forms import fold, round2_mean
@@ -42,10 +42,15 @@ def _grants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _save(df: DataFrame, label: str) -> DataFrame:
-    """Save a result as a named Parquet table of this run and read it back."""
+    """Save a result in a new folder of this run and read it back."""
     return write_table(df, fresh_dir(df.sparkSession, label))
 
 
+def _publish(df: DataFrame, name: str) -> DataFrame:
+    """Save a result as the catalog table ``name``, to be read with ``spark.table(name)``."""
+    return materialize(df, name, fresh_dir(df.sparkSession, name))
+
+
 # --- applications ---------------------------------------------------------------------------
 
 
@@ -168,7 +173,7 @@ def normalize_text_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_ids_appended(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaning.applications_with_clean_columns(_apps(spark, folder))
-    return _save(cleaned, "applications_clean_columns")
+    return _publish(cleaned, "applications_clean_columns")
 
 
 # --- ages -----------------------------------------------------------------------------------
@@ -209,7 +214,7 @@ def age_statistics(apps: VersionedTable, grants: VersionedTable, as_of: dt.date
     """
     stacked = ages.stacked_sources(apps.read(), grants.read(), as_of, folded=True)
     result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
-    saved = _save(result, "age_by_course")
+    saved = _publish(result, "age_by_course")
     return summaries.desc_nulls_last(saved, "media_idade", "curso", "id_ies")
 
 
@@ -248,7 +253,7 @@ def implausible_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def later_applicants(spark: SparkSession, folder: str) -> DataFrame:
     result = people.later_applicants(_apps(spark, folder), _grants(spark, folder))
-    return _save(result, "later_applicants").orderBy("cpf")
+    return _publish(result, "later_applicants").orderBy("cpf")
 
 
 def later_applicants_nonempty(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +381,7 @@ def _ingest(spark: SparkSession, folder: str, kind: str, label: str) -> DataFram
     parsed = _save(ingest.parse_kind(tables.spread(tables.source_lines(spark, folder)), kind), f"{label}_parsed")
     _new_table(spark, label).write(ingest.valid_rows(parsed, kind))
     write_table(ingest.invalid_lines(parsed), fresh_dir(spark, f"{label}_quarantine"))
-    return parsed.drop("reasons")
+    return parsed.drop("reasons", "line")
 
 
 def ingest_sisu_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,10 +434,10 @@ def linkage_script(spark: SparkSession, folder: str) -> DataFrame:
         table.write(ingest.valid_rows(ingest.parse_kind(lines, kind), kind))
     apps_table.write(cleaning.clean_applications(apps_table.read()), replace_schema=True)
     grants_table.write(cleaning.clean_scholarships(grants_table.read()), replace_schema=True)
-    _save(people.later_applicants(apps_table.read(), grants_table.read(), folded=True), "later_applicants")
-    # The raw versions stay readable after the cleaned writes.
-    apps_table.read(0)
-    grants_table.read(0)
+    _publish(people.later_applicants(apps_table.read(), grants_table.read(), folded=True), "later_applicants")
+    # The raw versions stay readable after the cleaned writes, by name for the rest of the session.
+    stage(apps_table.read(0), "applications_raw")
+    stage(grants_table.read(0), "scholarships_raw")
     return age_statistics(apps_table, grants_table)
 
 

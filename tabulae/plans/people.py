@@ -39,7 +39,7 @@ def later_applicants(
     The cohort filter comes before the per-person maxima.  With
     ``drop_empty_keys`` ids without any digit are left out before grouping.
     ``folded`` says the inputs are already cleaned tables (course in
-    ``curso``, ``cpf`` already digits).  Ordered by ``cpf``.
+    ``curso``, ``cpf`` already digits).
     """
     apps = _keyed(sisu, "curso" if folded else "nome_curso", folded)
     grants = _keyed(prouni, "curso", folded)
@@ -49,7 +49,7 @@ def later_applicants(
         apps = apps.filter(F.col("cpf") != "")
         grants = grants.filter(F.col("cpf") != "")
     pairs = linkage.later_on_right(grants, apps, ["cpf"], "ano", "ano_prouni", "ano_sisu")
-    return pairs.select("cpf", "ano_prouni", "ano_sisu").orderBy("cpf")
+    return pairs.select("cpf", "ano_prouni", "ano_sisu")
 
 
 def _both_keys(sisu: DataFrame, prouni: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +111,8 @@ def new_applicants(batch: DataFrame, earlier: DataFrame, selected: str = "Seleci
         F.count(F.lit(1)).alias("n_inscricoes"),
         F.max(F.coalesce(F.col("situacao") == selected, F.lit(False))).alias("selecionado"),
     )
-    known = earlier.select(digits_only("cpf").alias("cpf")).filter(F.col("cpf") != "")
+    # One row an id: partly masked ids repeat in very many rows.
+    known = earlier.select(digits_only("cpf").alias("cpf")).filter(F.col("cpf") != "").distinct()
     return per_id.join(known, "cpf", "left_anti")
 
 
@@ -123,7 +124,7 @@ def scholars_selected(prouni: DataFrame, batch: DataFrame, selected: str = "Sele
         .filter(F.col("cpf") != "")
         .distinct()
     )
-    holders = prouni.select(digits_only("cpf").alias("cpf")).filter(F.col("cpf") != "")
+    holders = prouni.select(digits_only("cpf").alias("cpf")).filter(F.col("cpf") != "").distinct()
     qualified = chosen.join(holders, "cpf", "left_semi")
     return qualified.groupBy("id_ies").agg(F.count(F.lit(1)).alias("n_pessoas"))
 

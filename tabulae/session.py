@@ -5,11 +5,13 @@ names in ``spark.checkpoint.dir``.  On a cluster that is a shared file system
 every executor can reach.  When a session leaves it unset (a local session on
 one machine), a private temporary folder is made once per application and
 registered as the context's checkpoint folder, so later jobs of the same
-application share it.
+application share it.  On a cluster the setting is required: each executor would
+write to a local folder of its own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder; a local one only if the session names none."""
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not path:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         app = spark.sparkContext.applicationId
         if app not in _LOCAL_FOLDERS:
             _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="tabulae-")

@@ -169,9 +169,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Save ``df`` as a catalog table ``name`` stored at ``path`` (create table as select)."""
-    df.write.format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Save ``df`` at the new folder ``path`` and enter it in the catalog as the table ``name``.
+
+    An earlier entry of that name is replaced once the new files are written, and its
+    own files stay.  A table whose files the catalog owns is never replaced.
+    """
+    spark = df.sparkSession
+    write_table(df, path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table of another kind; choose another name")
+        spark.sql(f"DROP TABLE {name}")
+    return spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:

@@ -70,7 +70,7 @@ def test_counts_and_mean_course_size(sisu):
 
 
 def test_later_applicants(sisu, prouni):
-    rows = [tuple(r) for r in people.later_applicants(sisu, prouni).collect()]
+    rows = sorted(tuple(r) for r in people.later_applicants(sisu, prouni).collect())
     assert rows == [("", 2010, 2022), ("00000000100", 2017, 2021)]
     rows = [tuple(r) for r in people.later_applicants(sisu, prouni, drop_empty_keys=True).collect()]
     assert rows == [("00000000100", 2017, 2021)]

@@ -55,3 +55,18 @@ def test_partitioned_version_keeps_schema_and_prunes(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     plan = back.filter("ano = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan
+
+
+def test_results_are_read_by_name(spark, odd):
+    from tabulae.plans import jobs
+
+    for job, name in (
+        (jobs.later_applicants, "later_applicants"),
+        (jobs.age_by_course, "age_by_course"),
+        (jobs.normalize_ids_appended, "applications_clean_columns"),
+    ):
+        for _ in range(2):  # a second run replaces the entry
+            result = job(spark, odd)
+        assert sorted(map(repr, spark.table(name).collect())) == sorted(map(repr, result.collect()))
+    jobs.linkage_script(spark, odd)
+    assert "nome_curso" in spark.table("applications_raw").columns and spark.table("scholarships_raw").count() > 0
