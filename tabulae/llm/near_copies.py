@@ -216,11 +216,14 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     # Pass 3: whatever pairs of a bucket are still in different groups.
     rest = open_members().select("bucket", "doc_id", "group")
     fine = texts.join(rest.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sign_finely, "doc_id long, fine array<long>")
-    rest = rest.join(bits, "doc_id").join(saved(fine, "fine-signatures"), "doc_id")
-    left, right = (rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "bits", "fine"))) for side in "ab")
+    rest = rest.join(signed.select("doc_id", "bits", "bands"), "doc_id").join(saved(fine, "fine-signatures"), "doc_id")
+    kept = ("doc_id", "group", "bits", "fine", "bands")
+    left, right = (rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in kept)) for side in "ab")
     unequal = (left["bucket"] == right["bucket"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
-    pairs = left.join(right, unequal & likely & _likely(percent, "fine", FINE))
-    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    # Alike texts share many buckets; each pair is made in the first of them alone.
+    first_shared = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == left["bucket"]
+    pairs = left.join(right, unequal & likely & _likely(percent, "fine", FINE) & first_shared)
+    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
     tested = tested.union(confirmed(pairs, tested))
     groups = connected_components(tested.filter("linked").select("a", "b"))
 
