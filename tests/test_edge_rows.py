@@ -76,6 +76,28 @@ def test_later_applicants(sisu, prouni):
     assert rows == [("00000000100", 2017, 2021)]
 
 
+def _rows(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_shares_and_people_per_course(sisu):
+    assert _rows(admissions.female_share_by_institution(sisu)) == {("UA", 3, 2, 2 / 3), ("UB", 2, 0, 0.0), (None, 2, 1, 0.5)}
+    by_sex = {(2018, "M", 1), (2019, "F", 2), (2020, "F", 1), (2020, "M", 1), (2021, "F", 1), (2022, "M", 1)}
+    assert _rows(admissions.applications_by_sex_year(sisu)) == by_sex
+    people_per_course = {(1, ADS, 3, 2), (2, ADS, 2, 1), (3, "ciencia da computacao", 1, 1), (3, None, 1, 1)}
+    assert _rows(admissions.distinct_people_per_course(sisu)) == people_per_course
+    per_person = _rows(admissions.applications_per_person(sisu))
+    assert len(per_person) == 5 and ("00000000100", 2, 2, 1, 2019, 2021) in per_person
+
+
+def test_people_and_spellings_across_sources(sisu, prouni):
+    assert _rows(people.people_in_both_programs(sisu, prouni)) == {(ADS, 3, 2), ("ciencia da computacao", 1, 1)}
+    # Every masked id is the one empty id: granted in 2010, applied in 2022.
+    assert _rows(people.later_applicants_per_course(sisu, prouni)) == {(ADS, 2, 8.0), ("ciencia da computacao", 1, 4.0)}
+    variants = {r.curso: (r.variantes, r.n_linhas) for r in people.course_name_variants(sisu, prouni).collect()}
+    assert variants == {ADS: ([PLAIN, UPPER, MIXED], 10), "ciencia da computacao": ([CS], 2)}
+
+
 @pytest.mark.parametrize("method,ads_1", [("months", 26.6), ("calendar", 26.0)])
 def test_age_by_course(sisu, prouni, method, ads_1):
     result = ages.age_by_course(ages.stacked_sources(sisu, prouni, AS_OF, method))
