@@ -36,8 +36,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-copies."""
-    return _only(docs, near_copies.group_near_copies(docs).filter("kept"))
+    """The first document of each group of near-copies, which share four fifths of their shingles or more."""
+    groups = near_copies.group_near_copies(docs, percent=80, n_bands=near_copies.MOST_BANDS)
+    return _only(docs, groups.filter("kept"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Groups of near-copies by b-bit MinHash.
 
-Every text is its set of word shingles.  ``BANDS * ROWS`` hash functions give
+Every text is its set of word shingles.  ``ROWS`` times ``BANDS`` hash functions give
 each set as many minima; sets agree in a minimum with a probability equal to
 their similarity.
 
 * *Bands*: texts that agree in all ``ROWS`` minima of a band are candidates.  A
   pair with a similarity of 0.85 misses all bands about three times in a million.
+  At 0.8 that takes ``MOST_BANDS``.
 * *Signature*: only the lowest bit of each minimum is kept, packed into a few
   long integers.  Unequal minima agree in that bit half the time, so a share
   ``m`` of agreeing bits estimates a similarity of ``2 * m - 1``.  Candidates whose
@@ -39,7 +40,7 @@ from tabulae.session import fresh_dir, shared_dir
 SHINGLE = 5
 ROWS = 8
 BANDS = 40
-_HASHES = ROWS * BANDS
+MOST_BANDS = 80
 FINE = 2048
 
 _RANDOM = np.random.default_rng(20240229)
@@ -51,7 +52,8 @@ def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
     return xor, times | np.uint32(1)
 
 
-_COARSE_FUNCTIONS, _FINE_FUNCTIONS = _functions(_HASHES), _functions(FINE)
+_COARSE_FUNCTIONS, _FINE_FUNCTIONS = _functions(ROWS * BANDS), _functions(FINE)
+_COARSE_FUNCTIONS = tuple(map(np.concatenate, zip(_COARSE_FUNCTIONS, _functions(ROWS * (MOST_BANDS - BANDS)), strict=True)))
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -91,8 +93,9 @@ def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "fine"])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    band_seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+def _sign(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
+    band_seeds = mix(np.arange(1, n_bands + 1, dtype=np.uint64))
+    functions = tuple(f[: ROWS * n_bands] for f in _COARSE_FUNCTIONS)
     for batch in batches:
         for lo, hi in slices(batch.column("text")):
             sizes, contents, bits, bands = [], [], [], []
@@ -102,10 +105,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     contents.append(None), bits.append(None), bands.append(None)
                     continue
                 contents.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                least = _minima(shingles, _COARSE_FUNCTIONS)
+                least = _minima(shingles, functions)
                 bits.append(_bits(least))
                 key = band_seeds
-                for column in least.reshape(BANDS, ROWS).T:
+                for column in least.reshape(n_bands, ROWS).T:
                     key = mix(key + column)
                 bands.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -145,7 +148,7 @@ def _confirmer(percent: int):
     return confirm
 
 
-def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+def group_near_copies(docs: DataFrame, percent: int = 85, n_bands: int = BANDS) -> DataFrame:
     """The group of near-copies that each document belongs to.
 
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``; other columns are not
@@ -155,6 +158,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     directly or through others, form a group.  Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept`` (the
     document with that id).  A null text, or one without words, is linked with none.
+    A lower ``percent`` needs more bands: a multiple of 8, up to ``MOST_BANDS``.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -166,7 +170,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         return spark.read.parquet(path)
 
     signed = saved(
-        texts.mapInArrow(_sign, "doc_id long, n_shingles long, content binary, bits array<long>, bands array<long>"),
+        texts.mapInArrow(lambda batches: _sign(batches, n_bands), "doc_id long, n_shingles long, content binary, bits array<long>, bands array<long>"),
         "signatures",
     )
     classes = signed.filter("content is not null").groupBy("content").agg(F.min("doc_id").alias("class"))
@@ -176,7 +180,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     picked = F.min_by("doc_id", F.xxhash64("bucket", "doc_id"))
     members = saved(places.join(buckets.filter("n > 1").select("bucket", "first"), "bucket"), "buckets")
     bits = signed.select("doc_id", "bits")
-    likely = _likely(percent, "bits", _HASHES)
+    likely = _likely(percent, "bits", ROWS * n_bands)
 
     def confirmed(pairs: DataFrame, tested: DataFrame | None) -> DataFrame:
         """Pairs not tested before, with the outcome of their test."""
