@@ -30,8 +30,12 @@ def keep_fit_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that stand earlier in the corpus; ``n_chars`` follows the text."""
-    left = remove_repeated_lines(docs)
+    """Documents without the lines that stand earlier in the corpus; ``n_chars`` follows the text.
+
+    Those that lose all their words, such as copies of whole documents, are dropped.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    left = remove_repeated_lines(docs.withColumn("_had_words", has_words)).filter(has_words | ~F.col("_had_words")).drop("_had_words")
     return left.withColumn("n_chars", F.length("text").cast(left.schema["n_chars"].dataType))
 
 

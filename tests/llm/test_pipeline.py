@@ -22,12 +22,13 @@ def test_planted_documents_are_dealt_with_and_clean_ones_stay(spark, tmp_path):
     texts = clean + toxic + [clean[7], " ".join(near), "too short", None, "", "again and again " * 50, *blocks]
     short = prose(rng, 54)
     texts += [" ".join(short), " ".join([*short[:27], "changed", *short[28:]])]  # 45 of 55 shingles are shared
+    texts += ["\n".join(" ".join(prose(rng, 20)) for _ in range(4))] * 2
     folder = str(tmp_path)
     frame(spark, texts).selectExpr("doc_id", "text", "'en' AS lang", "source", "n_chars").write.parquet(f"{folder}/documents.parquet")
     labels = [(i, 1, 0) for i in range(0, 300, 2)] + [(i, 0, 1) for i in range(300, 380, 2)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
 
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
-    assert set(rows) == {*range(300), 386, 387, 388}
+    assert set(rows) == {*range(300), 386, 387, 388, 390}
     assert all(r.restored and r.n_tokens == len(r.token_ids) > 0 for r in rows.values())
     assert rows[387].n_tokens < 0.9 * rows[386].n_tokens  # without the block of lines that stands earlier
