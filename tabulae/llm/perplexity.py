@@ -1,6 +1,8 @@
 """Quality rules: text measures, and bands of perplexity for each language.
 
-The language model is an interpolated, modified Kneser-Ney model of character
+Two models judge the texts, one by spelling and one by words.
+
+The spelling model is an interpolated, modified Kneser-Ney model of character
 trigrams.  Characters fall into ``CLASSES`` classes: the letters a to z whatever
 their case, and six others.  So a language has at most 32,768 trigrams, and the
 model of up to ``LANGUAGES`` languages at most 100 MB, whatever the size of the
@@ -9,8 +11,17 @@ corpus; languages are told apart by a hash, so any value of ``lang`` has a place
 1. Spark counts the trigrams of all texts.
 2. The counts give probabilities, kept as one sorted array of n-gram keys an
    order with values beside it, and sent to the tasks.
-3. Every text gets its perplexity; a language's quartiles over all its texts that
-   pass the fixed rules give its band, and texts outside are rejected.
+3. Every text gets its perplexity.
+
+The word model counts all words and pairs of neighbouring words of a language.  It
+grows with the corpus, so it is never sent to the tasks: the words and pairs of the
+texts travel to the part of the table that their hash belongs to, and only sums for
+each text come back.  Counts of pairs are discounted as in Kneser-Ney smoothing; every
+text is part of the table, so no pair is unseen and no lower order has to stand in.
+It gives a text's mean rarity of words, and its perplexity of a word after the one before.
+
+A language's quartiles over all its texts that pass the fixed rules give its bands, and
+texts outside of any are rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.llm.words import find_words, inside_one_text, mix, slices, windows
+from tabulae.llm.words import SLICE_BYTES, find_words, inside_one_text, mix, slices, windows
 from tabulae.session import fresh_dir, shared_dir
 
 CLASSES = 32
@@ -35,6 +46,10 @@ MAX_REPEAT_PERCENT = 30
 # A band ends at the lower quartile of perplexity divided by the first and at the upper one times the
 # second.  Good texts that quote passages in other languages reach 2.6 times the quartile.
 BAND = (2.0, 3.5)
+# How far a text's words may be rarer, and less expected after the word before, than at the upper
+# quartile, as logarithms.  Set on labelled texts, so that few good ones are lost.
+RARER, LESS_EXPECTED = 1.2, 0.5
+DISCOUNT = 0.75
 _GRAMS = CLASSES**3
 
 _SPACE, _DIGIT, _SYMBOL, _MARK, _LEAD, _TAIL = range(26, 32)
@@ -178,6 +193,11 @@ def _repeated_lines(text: np.ndarray) -> int:
     return len(lines) - len(set(lines))
 
 
+def _with_language(docs: DataFrame) -> DataFrame:
+    language = F.pmod(F.xxhash64(F.coalesce(F.col("lang").cast("string"), F.lit(""))), F.lit(LANGUAGES)).cast("int")
+    return docs.select(F.col("doc_id").cast("long"), language.alias("language"), F.col("text").cast("string"))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Measures of each document, with its log perplexity by character (null without text).
 
@@ -188,8 +208,7 @@ def measure(docs: DataFrame) -> DataFrame:
     one), ``n_repeat_words`` (words in windows of eight that occur twice or more in
     the text) and ``log_perplexity``.
     """
-    language = F.pmod(F.xxhash64(F.coalesce(F.col("lang").cast("string"), F.lit(""))), F.lit(LANGUAGES)).cast("int")
-    texts = docs.select(F.col("doc_id").cast("long"), language.alias("language"), F.col("text").cast("string"))
+    texts = _with_language(docs)
     counted = texts.select("language", "text").mapInArrow(_count, "language int, gram int, n long")
     # At most CLASSES**3 rows a language.
     counts = counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
@@ -232,25 +251,146 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
+# A word or pair of one text: its place in its part of the table, how often the text has it, and the text's number.
+_ENTRY = np.dtype([("key", "<u4"), ("n", "<u4"), ("text", "<u2"), ("pair", "u1")])
+_TEXTS = 1 << 16
+
+
+def _pack(entries: np.ndarray) -> bytes:
+    """Entries sorted by key, as differences, byte position by byte position."""
+    entries["key"][1:] = np.diff(entries["key"])
+    return pa.compress(entries.view(np.uint8).reshape(len(entries), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n * _ENTRY.itemsize, codec="zstd", asbytes=True), np.uint8)
+    entries = np.ascontiguousarray(planes.reshape(_ENTRY.itemsize, n).T).view(_ENTRY).ravel()
+    entries["key"] = np.cumsum(entries["key"], dtype=np.uint32)
+    return entries
+
+
+def _word_entries(part: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """The words and pairs of at most ``_TEXTS`` texts, as one packed row for each part of the table."""
+    words = find_words(part.column("text"))
+    text = words.text_of_word().astype(np.uint64)
+    languages = mix(np.asarray(part.column("language")).astype(np.uint64) + np.uint64(1))
+    hashes = mix(words.hashes(fold_case=True) ^ languages[words.text_of_word()])
+    at = inside_one_text(words.first, 2)
+    # 47 bits of hash, 16 of the text's number, and one that tells pairs from words.
+    low = np.uint64(17)
+    both = np.concatenate(((hashes >> low << low) | text << np.uint64(1), (windows(hashes, 2)[at] >> low << low) | text[at] << np.uint64(1) | np.uint64(1)))
+    found, n = np.unique(both, return_counts=True)
+    place = (found >> low) * np.uint64(shards)
+    entries = np.empty(len(found), dtype=_ENTRY)
+    entries["key"], entries["n"] = (place >> np.uint64(15)) & np.uint64(0xFFFFFFFF), n
+    entries["text"], entries["pair"] = (found >> np.uint64(1)) & np.uint64(_TEXTS - 1), found & np.uint64(1)
+    bounds = np.searchsorted(place >> np.uint64(47), np.arange(shards + 1, dtype=np.uint64))
+    ids = np.asarray(part.column("doc_id"))
+    rows = []
+    for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        if b > a:
+            some = entries[a:b]
+            there, some["text"] = np.unique(some["text"], return_inverse=True)
+            rows.append((shard, int(ids[0]), b - a, ids[there].tobytes(), _pack(some)))
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["shard", "sender", "n", "ids", "entries"])
+
+
+def _sum_logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, the summed log counts of its words and pairs in one part of the table, packed for each sender.
+
+    Rows stay packed but for the one at hand, so a word of every text takes little memory.
+    """
+    held = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("sender", "n", "ids", "entries")), strict=True)]
+    if not held:
+        return
+    keys, counts = [], []
+    for _, n, _, packed in held:
+        entries = _unpack(packed, n)
+        first = np.flatnonzero(np.diff(entries["key"], prepend=entries["key"][0] ^ np.uint32(1)))
+        keys.append(entries["key"][first])
+        counts.append(np.add.reduceat(entries["n"].astype(np.int64), first))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint32(1)))
+    keys, counts = keys[first], np.add.reduceat(counts[order], first)
+    for sender, n, ids, packed in held:
+        entries = _unpack(packed, n)
+        logs = entries["n"] * np.log(counts[np.searchsorted(keys, entries["key"])] - DISCOUNT * entries["pair"])
+        sums = [np.bincount(entries["text"], logs * (entries["pair"] == k), minlength=len(ids) // 8) for k in (0, 1)]
+        packed = pa.compress(np.stack(sums).astype("<f4").tobytes(), codec="zstd", asbytes=True)
+        ids = pa.compress(ids, codec="zstd", asbytes=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([sender]), pa.array([len(sums[0])]), pa.array([ids], pa.binary()), pa.array([packed], pa.binary())], ["sender", "n", "ids", "sums"]
+        )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text, with its sums over all parts of the table."""
+    totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for sender, n, ids, sums in zip(*(batch.column(c).to_pylist() for c in ("sender", "n", "ids", "sums")), strict=True):
+            ids = np.frombuffer(pa.decompress(ids, 8 * n, codec="zstd", asbytes=True), np.int64)
+            sums = np.frombuffer(pa.decompress(sums, 8 * n, codec="zstd", asbytes=True), "<f4").reshape(2, n).astype(float)
+            if sender in totals:
+                ids, sums = np.concatenate((totals[sender][0], ids)), np.concatenate((totals[sender][1], sums), axis=1)
+            ids, at = np.unique(ids, return_inverse=True)
+            totals[sender] = ids, np.stack([np.bincount(at, x, minlength=len(ids)) for x in sums])
+    for ids, (words, pairs) in totals.values():
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(words), pa.array(pairs)], ["doc_id", "words", "pairs"])
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How common the words of each text are in its language, and its pairs of neighbouring words.
+
+    ``docs`` has a unique, non-null ``doc_id``, a ``text`` and a ``language`` (int).  Returns
+    ``doc_id``, and in ``words`` and ``pairs`` the sums of the logarithms of their counts.
+    Texts without words are left out.
+    """
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch.column("text"), 2 * SLICE_BYTES):
+                for at in range(lo, hi, _TEXTS):
+                    yield _word_entries(batch.slice(at, min(hi - at, _TEXTS)), shards)
+
+    sent = docs.select("doc_id", "text", "language").mapInArrow(send, "shard int, sender long, n long, ids binary, entries binary")
+    sums = sent.repartition(shards, "shard").mapInArrow(_sum_logs, "sender long, n long, ids binary, sums binary")
+    return sums.repartition(shards, "sender").mapInArrow(_add_up, "doc_id long, words double, pairs double")
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Whether each document is fit to train on: the measures of :func:`measure`, ``base_failed`` and ``kept``.
 
     The fixed rules reject texts of under ``MIN_WORDS`` words and those where more
     than ``MAX_REPEAT_PERCENT`` percent of the words lie in repeated windows.  Of
-    the others, those outside their language's perplexity band are rejected.
+    the others, those outside their language's bands are rejected: of perplexity by
+    character, of the rarity of words, and of perplexity by word.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    path = fresh_dir(spark, "measures")
+    path, counted = fresh_dir(spark, "measures"), fresh_dir(spark, "word-counts")
     few = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measure(docs).withColumn("base_failed", few | repetitive).write.parquet(path)
-    measured = spark.read.parquet(path)
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
-    bands = measured.filter(~F.col("base_failed")).groupBy("language").agg(quartiles.alias("q"))
-    low, high = F.col("q")[0] - math.log(BAND[0]), F.col("q")[1] + math.log(BAND[1])
-    bands = bands.select("language", low.alias("low"), high.alias("high"))
+    count_words(_with_language(docs).filter("doc_id is not null")).write.parquet(counted)
+    # Up to a constant of the language, which its band has too.
+    rarity = -F.col("words") / F.col("n_words")
+    measured = spark.read.parquet(path).join(spark.read.parquet(counted), "doc_id", "left")
+    measured = measured.withColumn("rarity", rarity).withColumn(
+        "log_word_perplexity", F.when(F.col("n_words") > 1, -F.col("rarity") - F.col("pairs") / (F.col("n_words") - 1))
+    )
+    scores = ("log_perplexity", "rarity", "log_word_perplexity")
+    quartiles = [F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"q{i}") for i, c in enumerate(scores)]
+    bands = measured.filter(~F.col("base_failed")).groupBy("language").agg(*quartiles)
     # One row a language, so at most LANGUAGES rows.
     judged = measured.join(F.broadcast(bands), "language", "left")
-    inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("low", "high")
+    inside = (
+        F.col("log_perplexity").between(F.col("q0")[0] - math.log(BAND[0]), F.col("q0")[1] + math.log(BAND[1]))
+        & (F.col("rarity") <= F.col("q1")[1] + RARER)
+        & (F.col("log_word_perplexity") <= F.col("q2")[1] + LESS_EXPECTED)
+    )
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("words", "pairs", "q0", "q1", "q2")

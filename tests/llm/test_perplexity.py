@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from corpus import frame, odd_texts, prose, words_of
@@ -50,5 +52,32 @@ def test_garbled_texts_are_rejected_and_prose_is_kept(spark):
     assert kept == set(range(200))
 
 
+def test_shuffled_words_and_lists_are_rejected_and_sentences_are_kept(spark):
+    rng = random.Random(8)
+    phrases = [prose(rng, 8, 3_000) for _ in range(150)]
+    good = [[w for _ in range(12) for w in rng.choice(phrases)] for _ in range(300)]
+    # Made-up junk: the same words in any order, and words that signs are stuck to.
+    shuffled = [rng.sample(text, len(text)) for text in good[:10]]
+    marked = [[w + rng.choice(["%%%", "&&&", "$$$"]) + str(rng.randrange(99)) for w in text] for text in good[10:20]]
+    texts = [" ".join(text) for text in good + shuffled + marked]
+    rows = perplexity.judge(frame(spark, texts).drop("lang").selectExpr("*", "'en' AS lang")).filter("not base_failed").collect()
+    kept = {r.doc_id for r in rows if r.kept}
+    assert len(rows) > 200 and kept == {r.doc_id for r in rows if r.doc_id < 300}
+    assert {*range(300, 320)} & {r.doc_id for r in rows}
+
+
+def test_log_counts_equal_a_plain_count(spark):
+    rng = random.Random(9)
+    texts = [" ".join(prose(rng, rng.randrange(60), 30)) for _ in range(80)]
+    words = [words_of(t) for t in texts]
+    ones, twos = Counter(w for t in words for w in t), Counter(p for t in words for p in pairwise(t))
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "1 AS language")
+    rows = {r.doc_id: r for r in perplexity.count_words(docs).collect()}
+    assert set(rows) == {i for i, t in enumerate(words) if t}
+    for i, row in rows.items():
+        assert np.isclose(row.words, sum(np.log(ones[w]) for w in words[i]))
+        assert np.isclose(row.pairs, sum(np.log(twos[p] - perplexity.DISCOUNT) for p in pairwise(words[i])))
+
+
 def test_empty_table(spark):
     assert perplexity.judge(frame(spark, [])).count() == 0
