@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import bpe, mixing, neighbours, perplexity, warc
+from tabulae.llm import bpe, lexical, mixing, neighbours, perplexity, warc
 from tabulae.llm.near_copies import group_near_copies
 from tabulae.llm.notices import PHRASES, find_notices
 from tabulae.llm.repeated_lines import remove_repeated_lines
@@ -128,3 +128,8 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     rates = mixing.mix(read_table(spark, folder, "documents"), domain_labels(spark, folder), weights=MIXTURE)
     posteriors = [F.round(F.col("posterior")[i], 6).alias(f"p_{d}") for i, d in enumerate(sorted(MIXTURE))]
     return rates.select("doc_id", "n_tokens", *posteriors, F.round("rate", 6).alias("rate"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
