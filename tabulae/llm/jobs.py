@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.llm import bpe, lexical, mixing, neighbours, perplexity, warc
+from tabulae.llm.identifiers import KINDS, find_identifiers
 from tabulae.llm.near_copies import group_near_copies
 from tabulae.llm.notices import PHRASES, find_notices
 from tabulae.llm.repeated_lines import remove_repeated_lines
@@ -133,3 +134,16 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers of each document as they are written, counted and digested, and the places of all, disguised ones too."""
+    found = find_identifiers(read_table(spark, folder, "documents")).withColumn("plain", F.filter("spans", lambda s: ~s["disguised"]))
+
+    def places(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain.kind", lambda k: k == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), _sha256(places("plain")).alias("base_sha256"), places("spans").alias("spans"))
