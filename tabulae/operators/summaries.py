@@ -136,6 +136,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], col: str, count_name: str,
     )
 
 
+def clear_mode(df: DataFrame, keys: Sequence[str], col: str, distinct_name: str | None = None) -> DataFrame:
+    """The non-NULL value that most rows of each group have, NULL if several tie; groups without one are left out.
+
+    Counts per value and then per count are aggregated, so no group's values are
+    ever gathered.  ``distinct_name``, if given, holds the number of different values.
+    """
+    level = value_histogram(df, keys, col).groupBy(*keys, "_n").agg(F.count(F.lit(1)).alias("_ties"), F.min(col).alias(col))
+    top = F.max(F.struct("_n", "_ties", col))
+    found = level.groupBy(*keys).agg(top.alias("_top"), F.sum("_ties").alias(distinct_name or "_values"))
+    mode = F.when(F.col("_top._ties") == 1, F.col(f"_top.{col}")).alias(col)
+    return found.select(*keys, mode, *([distinct_name] if distinct_name else []))
+
+
 def desc_nulls_last(df: DataFrame, col: str, *tie_keys: str) -> DataFrame:
     """Global descending sort, NULL last, ties broken by the given keys."""
     return df.orderBy(F.col(col).desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in tie_keys])

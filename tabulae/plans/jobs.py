@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.operators import changes, checks, summaries
-from tabulae.plans import admissions, ages, cleaning, corrections, ingest, people, scholarships
+from tabulae.plans import admissions, ages, cleaning, corrections, history, identity, ingest, movements, people, scholarships, yearbook
 from tabulae.session import fresh_dir
 from tabulae.sources import tables
 from tabulae.sources.snapshots import SchemaMismatchError, VersionedTable, materialize, stage, write_table
@@ -147,6 +147,14 @@ def score_by_course_2023(spark: SparkSession, folder: str) -> DataFrame:
     return scholarships.score_by_course(tables.later_batch(spark, folder))
 
 
+def cutoff_scores_2023(spark: SparkSession, folder: str) -> DataFrame:
+    return scholarships.cutoff_scores(tables.later_batch(spark, folder))
+
+
+def admissions_yearbook(spark: SparkSession, folder: str) -> DataFrame:
+    return yearbook.admissions_yearbook(tables.applications(spark, folder), tables.scholarships(spark, folder))
+
+
 # --- cleaning -------------------------------------------------------------------------------
 
 
@@ -290,6 +298,33 @@ def scholars_selected_2023(spark: SparkSession, folder: str) -> DataFrame:
     return people.scholars_selected(tables.scholarships(spark, folder), tables.later_batch(spark, folder))
 
 
+def resolve_masked_ids(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["cpf", "sexo", "data_nascimento"]
+    apps, grants = tables.applications(spark, folder), tables.scholarships(spark, folder)
+    return identity.resolve_masked_ids(apps.select(*columns).unionByName(grants.select(*columns)))
+
+
+def person_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The people of both sources; records that can't be given to anyone are saved in a quarantine table."""
+    apps = tables.applications(spark, folder).select(*tables.SISU_COLUMNS)
+    grants = tables.scholarships(spark, folder).select(*tables.PROUNI_COLUMNS)
+    attributed = _save(identity.attribute_records(apps, grants), "person_records")
+    write_table(attributed.filter("pessoa IS NULL").drop("pessoa"), fresh_dir(spark, "person_quarantine"))
+    return identity.person_registry(attributed)
+
+
+def shared_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.shared_applicants(tables.applications(spark, folder))
+
+
+def scholar_course_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.scholar_course_flows(tables.applications(spark, folder), tables.scholarships(spark, folder))
+
+
+def reapplicant_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.reapplicant_cohorts(tables.applications(spark, folder), tables.later_batch(spark, folder))
+
+
 # --- change feed and table edits --------------------------------------------------------------
 
 
@@ -301,6 +336,12 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.late_changes(tables.corrections(spark, folder))
 
 
+def application_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of the applications and when it held, saved as a named table."""
+    held = history.application_history(tables.applications(spark, folder), tables.corrections(spark, folder))
+    return _publish(held, "application_history")
+
+
 def _edit(spark: SparkSession, folder: str, label: str, edit) -> DataFrame:
     """Save the raw applications as version 0, the edited table as version 1, return version 1."""
     table = _new_table(spark, label)
