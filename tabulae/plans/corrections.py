@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabulae.functions.text import has_no_digit
 from tabulae.operators import changes
 from tabulae.session import shared_dir
+from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import APPLICATION_KEY, SISU_COLUMNS
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -46,6 +47,15 @@ def apply_corrections(sisu: DataFrame, feed: DataFrame) -> DataFrame:
     return applied.unionByName(unkeyed)
 
 
+def correct_table(table: VersionedTable, feed: DataFrame) -> int:
+    """Apply the change feed to a table laid out by the application key, as its next version.
+
+    Only the parts that hold a changed application are read and written.
+    """
+    touched = table.parts_with(feed)
+    return table.rewrite(apply_corrections(table.read(parts=touched), feed), touched)
+
+
 def late_changes(feed: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
     """Messages sent after a message with a later change time.
 
@@ -109,9 +119,13 @@ def append_new_batch(sisu: DataFrame, batch: DataFrame) -> DataFrame:
     return changes.append_evolving(sisu.select(*SISU_COLUMNS), batch)
 
 
-def diff_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row values added and removed between two versions of the applications table."""
-    return changes.diff_multisets(before, after, SISU_COLUMNS)
+def diff_versions(table: VersionedTable, before: int, after: int) -> DataFrame:
+    """Row values added and removed between two versions of a table laid out by its keys.
+
+    Parts that both versions have in common are not read.
+    """
+    parts = table.changed_parts(before, after)
+    return changes.diff_multisets(table.read(before, parts), table.read(after, parts))
 
 
 # --- What these edits return, as DuckDB SQL over the raw tables -------------------------------

@@ -350,9 +350,17 @@ def _edit(spark: SparkSession, folder: str, label: str, edit) -> DataFrame:
     return table.read()
 
 
+def _corrected_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The raw applications as version 0, laid out by application, and with the change feed applied as version 1."""
+    table = _new_table(spark, "applications")
+    apps = tables.applications(spark, folder).select(*tables.SISU_COLUMNS)
+    table.write(apps, keys=tables.APPLICATION_KEY, parts=tables.parts_for(apps))
+    corrections.correct_table(table, tables.corrections(spark, folder))
+    return table
+
+
 def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    feed = tables.corrections(spark, folder)
-    return _edit(spark, folder, "applications", lambda current: corrections.apply_corrections(current, feed))
+    return _corrected_table(spark, folder).read()
 
 
 def delete_masked_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,9 +377,8 @@ def append_new_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_versions(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _apps(spark, folder)
-    corrected = corrections.apply_corrections(raw, tables.corrections(spark, folder))
-    return corrections.diff_versions(raw, corrected)
+    """Rows added and removed by the change feed, from the parts that the two versions don't share."""
+    return corrections.diff_versions(_corrected_table(spark, folder), 0, 1)
 
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,11 @@ is written unless ``replace_schema=True`` is given.
 
 The commit file records the column names, types and an optional caller tag
 (for example a micro-batch id) as JSON.  One writer per table is assumed.
+
+A table written with ``keys`` is laid out in parts by a hash of those columns, and its
+commit file lists which version holds the files of each part.  A later version can
+then rewrite the parts that changed and point at the others where they are, and two
+versions are compared by reading only the parts in which they differ.
 """
 
 from __future__ import annotations
@@ -18,10 +23,15 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_FILE = "_tabulae_commit.json"
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
+PART = "_part"
+_PART_DIR = re.compile(rf"^{PART}=(\d+)$")
 
 
 class SchemaMismatchError(ValueError):
@@ -38,6 +48,11 @@ def _schema_signature(df_schema) -> list[list[str]]:
     return [[f.name, f.dataType.simpleString()] for f in df_schema.fields]
 
 
+def part_of(keys: Collection[str], parts: int) -> Column:
+    """The part that a row lies in, by its key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
 class VersionedTable:
     """A table whose every write is kept as a numbered, immutable version."""
 
@@ -91,6 +106,27 @@ class VersionedTable:
             raise FileNotFoundError(f"version {version} of {self.path} is not committed")
         return info
 
+    def _commit_version(self, version: int, info: dict) -> int:
+        fs, p = _fs(self.spark, f"{self._version_path(version)}/{COMMIT_FILE}")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(info | {"version": version}).encode("utf-8")))
+        finally:
+            out.close()
+        return version
+
+    def _next_version(self) -> int:
+        existing = self._all_version_dirs()
+        return existing[-1] + 1 if existing else 0
+
+    def _check_schema(self, signature: list[list[str]]) -> None:
+        latest = self.latest_version()
+        current = signature if latest is None else self.commit_info(latest)["schema"]
+        if current != signature:
+            raise SchemaMismatchError(
+                f"schema of {self.path} is {current}; the write has {signature}; pass replace_schema=True to replace it"
+            )
+
     def write(
         self,
         df: DataFrame,
@@ -98,6 +134,8 @@ class VersionedTable:
         tag: str | None = None,
         partition_by: list[str] | None = None,
         compact: bool = False,
+        keys: list[str] | None = None,
+        parts: int = 64,
     ) -> int:
         """Save ``df`` as the next version and return its number.
 
@@ -105,48 +143,88 @@ class VersionedTable:
         columns, so reads that filter on them skip the other folders.
         ``compact`` asks adaptive execution to rebalance the rows into evenly
         sized files first, at the price of one more shuffle of the table.
+        ``keys`` lays it out in ``parts`` by a hash of those columns instead, so that
+        :meth:`rewrite` can replace some of them; about 1 GB a part is a good size.
         """
+        if keys and (partition_by or compact):
+            raise ValueError("a table with keys has a layout of its own")
         signature = _schema_signature(df.schema)
-        latest = self.latest_version()
-        if latest is not None and not replace_schema:
-            current = self.commit_info(latest)["schema"]
-            if current != signature:
-                raise SchemaMismatchError(
-                    f"schema of {self.path} is {current}; the write has {signature}; "
-                    "pass replace_schema=True to replace it"
-                )
-        existing = self._all_version_dirs()
-        version = existing[-1] + 1 if existing else 0
-        target = self._version_path(version)
+        if not replace_schema:
+            self._check_schema(signature)
+        version = self._next_version()
+        info = {"schema": signature, "tag": tag, "partition_by": list(partition_by or [])}
+        if keys:
+            info |= {"keys": list(keys), "parts": parts}
+            info["held_by"] = {part: version for part in self._write_parts(df, version, keys, parts)}
+            return self._commit_version(version, info)
         if compact:
             df = df.hint("rebalance", *(partition_by or []))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        payload = json.dumps(
-            {"version": version, "schema": signature, "tag": tag, "partition_by": list(partition_by or [])}
-        )
-        fs, p = _fs(self.spark, f"{target}/{COMMIT_FILE}")
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(payload.encode("utf-8")))
-        finally:
-            out.close()
-        return version
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read one committed version; the latest when ``version`` is None."""
+        writer.parquet(self._version_path(version))
+        return self._commit_version(version, info)
+
+    def _write_parts(self, df: DataFrame, version: int, keys: list[str], parts: int) -> list[int]:
+        """Save rows in one folder a part and return the parts that have any."""
+        placed = df.withColumn(PART, part_of(keys, parts)).hint("rebalance", PART)
+        placed.write.mode("errorifexists").partitionBy(PART).parquet(self._version_path(version))
+        fs, root = _fs(self.spark, self._version_path(version))
+        found = (_PART_DIR.match(status.getPath().getName()) for status in fs.listStatus(root))
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def parts_with(self, rows: DataFrame) -> list[int]:
+        """The parts of the latest version that rows with these keys lie in."""
+        info = self.commit_info(self.latest_version())
+        kinds = dict(info["schema"])  # equal values of other types have other hashes
+        keys = rows.select(*(F.col(key).cast(kinds[key]) for key in info["keys"]))
+        found = keys.select(part_of(info["keys"], info["parts"]).alias(PART)).distinct().collect()
+        return sorted(row[0] for row in found)
+
+    def rewrite(self, df: DataFrame, parts: Collection[int], tag: str | None = None) -> int:
+        """Save a version in which ``df`` is all there is in ``parts`` and every other part is as it was.
+
+        Only ``df`` is written.  Rows that belong to another part are an error, and no
+        version is made.
+        """
+        latest = self.commit_info(self.latest_version())
+        self._check_schema(_schema_signature(df.schema))
+        version = self._next_version()
+        written = self._write_parts(df, version, latest["keys"], latest["parts"])
+        if strays := set(written) - set(parts):
+            raise ValueError(f"rows in parts {sorted(strays)}, which are not to be rewritten")
+        kept = {part: holder for part, holder in latest["held_by"].items() if int(part) not in set(parts)}
+        held_by = kept | {str(part): version for part in written}
+        return self._commit_version(version, latest | {"tag": tag, "held_by": held_by})
+
+    def changed_parts(self, before: int, after: int) -> list[int]:
+        """The parts that two versions don't share; only they can hold different rows."""
+        old, new = self.commit_info(before), self.commit_info(after)
+        if (old.get("keys"), old.get("parts")) != (new.get("keys"), new.get("parts")) or "keys" not in old:
+            raise ValueError("only versions laid out by the same keys can be compared by part")
+        every = old["held_by"].keys() | new["held_by"].keys()
+        return sorted(int(part) for part in every if old["held_by"].get(part) != new["held_by"].get(part))
+
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """Read one committed version, or some of its parts; the latest when ``version`` is None."""
         if version is None:
             version = self.latest_version()
             if version is None:
                 raise FileNotFoundError(f"{self.path} has no committed version")
         info = self.commit_info(version)
+        # Types are those that were saved, not inferred, so '007' in a folder name stays text.
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in info["schema"])
+        if "keys" in info:
+            held = ((int(part), holder) for part, holder in info["held_by"].items())
+            paths = [f"{self._version_path(holder)}/{PART}={part}" for part, holder in sorted(held) if parts is None or part in parts]
+            if not paths:
+                return self.spark.createDataFrame([], ddl)
+            return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*paths)
+        if parts is not None:
+            raise ValueError(f"version {version} of {self.path} has no parts")
         if not info.get("partition_by"):
             return self.spark.read.parquet(self._version_path(version))
-        # Partition values are read with their saved types (no inference, so
-        # '007' stays text) and the columns are put back in saved order.
-        ddl = ", ".join(f"`{name}` {kind}" for name, kind in info["schema"])
+        # The columns are put back in saved order.
         df = self.spark.read.schema(ddl).parquet(self._version_path(version))
         return df.select(*[name for name, _ in info["schema"]])
 

@@ -70,3 +70,39 @@ def test_results_are_read_by_name(spark, odd):
         assert sorted(map(repr, spark.table(name).collect())) == sorted(map(repr, result.collect()))
     jobs.linkage_script(spark, odd)
     assert "nome_curso" in spark.table("applications_raw").columns and spark.table("scholarships_raw").count() > 0
+
+
+def test_a_changed_row_rewrites_one_part(spark):
+    path = fresh_dir(spark, "parts")
+    table = VersionedTable(spark, path)
+    rows = spark.range(500).selectExpr("id AS k", "CAST(id % 7 AS string) AS v", "IF(id % 50 = 0, NULL, id) AS n")
+    table.write(rows, keys=["k", "n"], parts=16)
+    one = spark.createDataFrame([(3, 3)], "k int, n int")
+    (part,) = table.parts_with(one)
+    held = table.read(parts=[part])
+    assert held.filter("k = 3").count() == 1 and held.count() < 100
+    table.rewrite(held.selectExpr("k", "IF(k = 3, 'new', v) AS v", "n"), [part])
+    files = spark.read.option("recursiveFileLookup", True).parquet(f"{path}/v=00000001")
+    assert files.count() == held.count()  # nothing else was written
+    assert sorted(map(tuple, table.read(0).collect())) == sorted(map(tuple, rows.collect()))
+    assert table.read().filter("v = 'new'").count() == 1 and table.read().count() == 500
+    assert table.changed_parts(0, 1) == [part]
+    assert [r.n_rows for r in table.history().collect()] == [500, 500]
+
+
+def test_parts_can_empty_and_strays_are_refused(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "parts"))
+    rows = spark.range(40).selectExpr("id AS k")
+    table.write(rows, keys=["k"], parts=4)
+    first = table.read(parts=[0])
+    with pytest.raises(ValueError, match="not to be rewritten"):
+        table.rewrite(first, [1])
+    assert table.versions() == [0]
+    table.rewrite(first.filter("false"), [0])
+    assert table.read().count() == 40 - first.count() and table.read(parts=[0]).count() == 0
+    table.rewrite(table.read(0, parts=[0]), [0])
+    assert table.read().count() == 40
+    table.rewrite(table.read().filter("false"), range(4))
+    assert table.read().count() == 0 and table.read().columns == ["k"]
+    with pytest.raises(SchemaMismatchError):
+        table.rewrite(rows.selectExpr("k", "1 AS x"), [0])
