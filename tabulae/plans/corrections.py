@@ -8,14 +8,11 @@ key, so the result does not depend on arrival order or on repeats.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabulae.functions.text import has_no_digit
 from tabulae.operators import changes
-from tabulae.session import shared_dir
 from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import APPLICATION_KEY, SISU_COLUMNS
 
@@ -56,52 +53,34 @@ def correct_table(table: VersionedTable, feed: DataFrame) -> int:
     return table.rewrite(apply_corrections(table.read(parts=touched), feed), touched)
 
 
-def late_changes(feed: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
-    """Messages sent after a message with a later change time.
-
-    Messages are taken in the order they were sent (their id).  A message is
-    late when an earlier-sent message carries a later ``changed_at``; the
-    result lists it with ``latest_before`` (the latest change time sent before
-    it) and ``lag_seconds``.
-
-    The running maximum is computed without a global window over the feed.
-    The range partitioner cuts ids into contiguous ranges of about
-    ``rows_per_range`` messages each, by sampled boundaries, so the ranges
-    hold equal counts however the ids cluster; resent copies are dropped
-    inside each range, as all copies of an id land in the same one.  Each
-    range's maximum is found by one aggregation, a prefix over those range
-    rows (one per ``rows_per_range`` messages) gives the maximum of all
-    earlier ranges, and a window partitioned by range finishes the job.  The
-    ranged messages are checkpointed to the shared folder between the two
-    passes.
+def late_changes(feed: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Messages received after a message with a later change time.
+
+    ``arrivals`` logs each delivery of a message (``change_id``, ``received_at``); the first
+    one counts, since a resent copy brings nothing new.  Messages received at one moment
+    are not after each other, and those without a logged delivery can't be placed and are
+    left out.  ``latest_before`` is the latest change time received before the message,
+    ``lag_seconds`` how far it is behind it.
+
+    The latest change time up to a moment is found over moments, not messages: a prefix
+    within each day, and one over the days, so no task orders the whole feed.
     """
-    ranges = max(1, math.ceil(feed.count() / rows_per_range))
-    shared_dir(feed.sparkSession)
-    # Saved once, so both uses below see the same range of every message.
-    placed = (
-        feed.select("change_id", "changed_at", "op", *APPLICATION_KEY)
-        .repartitionByRange(ranges, "change_id")
-        .dropDuplicates(["change_id"])
-        .withColumn("_b", F.spark_partition_id())
-        .checkpoint()
-    )
-    per_range = placed.groupBy("_b").agg(F.max("changed_at").alias("_bmax"))
-    prior = per_range.withColumn(
-        "_before", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_b", "_before")
-    within = Window.partitionBy("_b").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    scored = placed.join(prior, "_b").withColumn(
-        "latest_before", F.greatest(F.col("_before"), F.max("changed_at").over(within))
-    )
-    late = scored.filter(F.col("latest_before") > F.col("changed_at"))
-    return late.select(
-        "change_id",
-        "changed_at",
-        "latest_before",
-        (F.unix_timestamp("latest_before") - F.unix_timestamp("changed_at")).alias("lag_seconds"),
-        "op",
-        *APPLICATION_KEY,
-    )
+    first = arrivals.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
+    messages = feed.select("change_id", "changed_at", "op", *APPLICATION_KEY).dropDuplicates(["change_id"])
+    placed = messages.join(first.filter("received_at IS NOT NULL"), "change_id")
+    moments = placed.groupBy("received_at").agg(F.max("changed_at").alias("_latest")).withColumn("_day", F.to_date("received_at"))
+
+    def before(*order: str, by: tuple[str, ...] = ()) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    days = moments.groupBy("_day").agg(F.max("_latest").alias("_of_day"))
+    earlier_days = days.select("_day", F.max("_of_day").over(before("_day")).alias("_until_day"))
+    same_day = F.max("_latest").over(before("received_at", by=("_day",)))
+    known = moments.withColumn("_today", same_day).join(earlier_days, "_day")
+    known = known.select("received_at", F.greatest("_today", "_until_day").alias("latest_before"))
+    late = placed.join(known, "received_at").filter("latest_before > changed_at")
+    lag = F.unix_timestamp("latest_before") - F.unix_timestamp("changed_at")
+    return late.select("change_id", "changed_at", "received_at", "latest_before", lag.alias("lag_seconds"), "op", *APPLICATION_KEY)
 
 
 def delete_masked_ids(sisu: DataFrame) -> DataFrame:
@@ -162,11 +141,13 @@ GROUP BY ALL HAVING sum(d) <> 0
 """
 
 LATE_CHANGES_SQL = """
-SELECT change_id, changed_at, latest_before, date_diff('second', changed_at, latest_before) AS lag_seconds,
-       op, ano, id_ies, nome_curso, cpf
-FROM (SELECT *, max(changed_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+SELECT change_id, changed_at, received_at, latest_before,
+       date_diff('second', changed_at, latest_before) AS lag_seconds, op, ano, id_ies, nome_curso, cpf
+FROM (SELECT *, max(changed_at) OVER (ORDER BY received_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                 AS latest_before
-      FROM (SELECT DISTINCT ON (change_id) * FROM sisu_corrections))
+      FROM (SELECT DISTINCT ON (change_id) * FROM sisu_corrections)
+      JOIN (SELECT change_id, min(received_at) AS received_at FROM correction_arrivals GROUP BY change_id)
+        USING (change_id))
 WHERE latest_before > changed_at
 """
 

@@ -333,7 +333,7 @@ def latest_change_per_application(spark: SparkSession, folder: str) -> DataFrame
 
 
 def late_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return corrections.late_changes(tables.corrections(spark, folder))
+    return corrections.late_changes(tables.corrections(spark, folder), tables.arrivals(spark, folder))
 
 
 def application_history(spark: SparkSession, folder: str) -> DataFrame:

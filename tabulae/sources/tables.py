@@ -104,6 +104,10 @@ def corrections(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sisu_corrections")
 
 
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "correction_arrivals")
+
+
 def later_batch(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sisu_2023")
 

@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("sisu_raw", "prouni_raw", "sisu_corrections", "sisu_2023", "source_lines")
+TABLES = ("sisu_raw", "prouni_raw", "sisu_corrections", "sisu_2023", "source_lines", "correction_arrivals")
 
 
 def _norm(v):

@@ -21,46 +21,34 @@ def test_exact_median_matches_statistics(spark):
     assert got == want
 
 
-def test_late_changes_brute_force(spark):
-    rnd = random.Random(3)
-    base = dt.datetime(2023, 1, 1)
-    msgs = [(i, base + dt.timedelta(hours=rnd.randint(0, 5000))) for i in range(1, 400)]
-    rows = [(i, t, "upsert", 2020, 1, "c", "1") for i, t in msgs]
-    rows += rows[:5]  # resent messages
-    df = spark.createDataFrame(rows, "change_id bigint, changed_at timestamp, op string, ano smallint, "
-                                     "id_ies int, nome_curso string, cpf string")
-    late = {r.change_id for r in corrections.late_changes(df, rows_per_range=37).collect()}
-    want = {i for i, t in msgs if any(j < i and u > t for j, u in msgs)}
-    assert late == want
+FEED = "change_id bigint, changed_at timestamp, op string, ano smallint, id_ies int, nome_curso string, cpf string"
+START = dt.datetime(2023, 1, 1)
 
 
-def test_late_changes_with_clustered_ids(spark):
-    # Made-up feed: ids packed near 1 with a few far outliers, so equal id
-    # widths would put nearly every message into one range.
-    rnd = random.Random(11)
-    base = dt.datetime(2023, 1, 1)
-    ids = list(range(1, 300)) + [10**12, 10**12 + 5, 3 * 10**12]
-    msgs = [(i, base + dt.timedelta(hours=rnd.randint(0, 5000))) for i in ids]
-    rows = [(i, t, "delete", 2021, 2, None, "x") for i, t in msgs]
-    rows += rows[-3:] + rows[:2]  # resent messages
-    rnd.shuffle(rows)
-    df = spark.createDataFrame(rows, "change_id bigint, changed_at timestamp, op string, ano smallint, "
-                                     "id_ies int, nome_curso string, cpf string")
-    got = {r.change_id: r.latest_before for r in corrections.late_changes(df, rows_per_range=29).collect()}
-    want = {}
-    for i, t in msgs:
-        before = max((u for j, u in msgs if j < i), default=None)
-        if before is not None and before > t:
-            want[i] = before
-    assert got == want
+def late(spark, changed, arrived):
+    """Late messages of a made-up feed: change hours by message, and deliveries as (message, hour)."""
+    feed = [(i, START + dt.timedelta(hours=h), "upsert", 2020, 1, None, "1") for i, h in changed]
+    log = [(i, None if h is None else START + dt.timedelta(hours=h)) for i, h in arrived]
+    found = corrections.late_changes(spark.createDataFrame(feed, FEED), spark.createDataFrame(log, "change_id bigint, received_at timestamp"))
+    return sorted((r.change_id, (r.latest_before - START).total_seconds() / 3600, r.lag_seconds / 3600) for r in found.collect())
 
 
-def test_late_changes_over_many_ranges_matches_sql(spark):
-    from conftest import DATA_DIR
-    from oracle import compare
-    from tabulae.sources import tables
+def test_late_changes_worked_out_by_hand(spark):
+    changed = [(1, 10), (2, 8), (2, 8), (3, 9), (4, 7), (5, 3), (6, 1), (7, 10)]
+    # 2 and 1 come together; 3 comes first and is resent late; 5 has no delivery, 6 none with a time.
+    arrived = [(1, 30), (2, 30), (3, 29), (3, 90), (4, 31), (6, None), (7, 60)]
+    assert late(spark, changed, arrived) == [(2, 9, 1), (4, 10, 3)]
 
-    folder = f"{DATA_DIR}/sf0.01"
-    feed = tables.corrections(spark, folder)
-    ok, detail = compare(corrections.late_changes(feed, rows_per_range=500), folder, corrections.LATE_CHANGES_SQL)
-    assert ok, detail
+
+def test_late_changes_brute_force(spark):
+    rnd = random.Random(3)
+    changed = [(i, rnd.randint(0, 5000)) for i in range(400)]
+    arrived = [(i, rnd.randint(0, 900)) for i in range(400) for _ in range(rnd.choice([0, 1, 1, 1, 2]))]
+    first = {i: min(h for j, h in arrived if i == j) for i, _ in arrived}
+    want = []
+    for i, hour in changed:
+        before = [h for j, h in changed if i in first and first.get(j, 10**6) < first[i]]
+        if before and max(before) > hour:
+            want.append((i, max(before), max(before) - hour))
+    assert late(spark, changed + changed[:9], arrived) == want
+    assert late(spark, [], arrived) == late(spark, changed, []) == []
