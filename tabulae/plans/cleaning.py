@@ -46,6 +46,11 @@ def applications_with_clean_columns(sisu: DataFrame) -> DataFrame:
     return normalize_ids(normalize_text(sisu, {"curso_norm": "nome_curso"}), {"cpf_norm": "cpf"})
 
 
+def scholarships_with_clean_columns(prouni: DataFrame) -> DataFrame:
+    """Scholarship records with ``curso_norm`` and ``cpf_norm`` appended, originals kept."""
+    return normalize_ids(normalize_text(prouni, {"curso_norm": "curso"}), {"cpf_norm": "cpf"})
+
+
 SCHOLARSHIP_TEXT_FIELDS = ("campus", "nome_municipio_ies", "curso")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.operators import changes, checks, summaries
-from tabulae.plans import admissions, ages, cleaning, corrections, history, identity, ingest, movements, people, scholarships, yearbook
+from tabulae.plans import admissions, ages, cleaning, corrections, history, identity, ingest, movements, people, refresh, scholarships, workbench, yearbook
 from tabulae.session import fresh_dir
 from tabulae.sources import tables
 from tabulae.sources.snapshots import SchemaMismatchError, VersionedTable, materialize, stage, write_table
@@ -381,6 +381,26 @@ def diff_versions(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.diff_versions(_corrected_table(spark, folder), 0, 1)
 
 
+def yearly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections and the new year's batch brought into the applications table, and the demand for each course.
+
+    Version 2 of the table holds the accepted rows and has the two new columns of the
+    batch.  Rows that break a rule are saved in a quarantine table with the rules.
+    """
+    table = _corrected_table(spark, folder)
+    extended = changes.append_evolving(table.read(), tables.later_batch(spark, folder))
+    checked = checks.validate(extended, SISU_FIELDS)
+    table.write(checks.accepted(checked), replace_schema=True, keys=tables.APPLICATION_KEY, parts=tables.parts_for(extended))
+    write_table(checks.rejected(checked), fresh_dir(spark, "applications_quarantine"))
+    return refresh.course_demand(table.read())
+
+
+def two_table_session(spark: SparkSession, folder: str) -> DataFrame:
+    """The named results of the two-source session and what can be read by each name."""
+    workbench.run(_apps(spark, folder), _grants(spark, folder), REPORT_DATE)
+    return workbench.contents(spark)
+
+
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, corrected and extended applications as versions 0, 1 and 2, then their history."""
     table = _new_table(spark, "applications")
