@@ -39,10 +39,13 @@ def _pieces(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", piece).select("doc_id", F.pmod(F.xxhash64("piece"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
+def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], examples: DataFrame | None = None) -> DataFrame:
     """How likely each document belongs to each domain.
 
     ``docs`` has a unique ``doc_id`` and a ``text``; ``labels`` has ``doc_id`` and ``domain``.
+    The classifier learns from the labelled texts of ``examples``, a table like ``docs``,
+    which it is unless given.  Where ``docs`` has been filtered before, the unfiltered table
+    is the better teacher: a domain of which few texts are left can't be learnt.
     Labels that are null or not in ``domains`` are not used.  Returns ``doc_id``,
     ``n_tokens`` (words by white space; 0 for a null text) and ``posterior``, an array in
     the order of ``domains``.  Texts without any telling piece, and all texts if there
@@ -52,7 +55,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     # A bounded sample, so it can be sent to all tasks.
     chosen = labels.filter(F.col("domain").isin(domains)).select(F.col("doc_id").cast("long"), "domain")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(SAMPLE)
-    known = texts.join(F.broadcast(chosen), "doc_id")
+    taught = texts if examples is None else examples.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    known = taught.join(F.broadcast(chosen), "doc_id")
 
     def per_domain(*group: str) -> DataFrame:
         counts = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
@@ -132,18 +136,25 @@ def fit_rates(posteriors: DataFrame, targets: list[float]) -> DataFrame:
     return saved.withColumn("rate", rate(steps))
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None, multiples: dict[str, float] | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    labels: DataFrame,
+    weights: dict[str, float] | None = None,
+    multiples: dict[str, float] | None = None,
+    examples: DataFrame | None = None,
+) -> DataFrame:
     """Rates at which each document is to be used, so that domains get their weights.
 
     Either ``weights`` gives the share of all tokens that each domain is to have, with
     the total unchanged, or ``multiples`` how often its present tokens are wanted.
+    ``examples`` are the texts to learn the domains from, ``docs`` unless given.
     Returns ``doc_id``, ``n_tokens``, ``posterior`` and ``rate``.
     """
     wanted = weights or multiples
     domains = sorted(wanted)
     shared_dir(docs.sparkSession)
     path = fresh_dir(docs.sparkSession, "domains")
-    domain_posteriors(docs, labels, domains).write.parquet(path)
+    domain_posteriors(docs, labels, domains, examples).write.parquet(path)
     posteriors = docs.sparkSession.read.parquet(path)
     held = posteriors.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[i]), F.lit(0.0)) for i in range(len(domains)))).first()
     scale = sum(wanted.values())

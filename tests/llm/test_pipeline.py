@@ -32,3 +32,27 @@ def test_planted_documents_are_dealt_with_and_clean_ones_stay(spark, tmp_path):
     assert set(rows) == {*range(300), 386, 387, 388, 390}
     assert all(r.restored and r.n_tokens == len(r.token_ids) > 0 for r in rows.values())
     assert rows[387].n_tokens < 0.9 * rows[386].n_tokens  # without the block of lines that stands earlier
+
+
+def test_good_documents_outlast_the_mixing_stage(spark, small, tmp_path):
+    """Domains are learnt from half the labels, after the stages before, and judged by the other half."""
+    source, folder = small.replace("sf0.001", "sf0.01"), str(tmp_path)
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    labels.filter("doc_id % 2 = 0").write.parquet(f"{folder}/labels.parquet")
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        given = docs
+        stage(spark, docs, folder).write.parquet(f"{folder}/stage-{number}")
+        docs = spark.read.parquet(f"{folder}/stage-{number}")
+        assert docs.columns == given.columns, name
+    held_out = given.join(labels.filter("doc_id % 2 = 1"), "doc_id")
+    left = {r.doc_id for r in docs.select("doc_id").collect()}
+    fates = {}
+    for row in held_out.collect():
+        kind = "toxic" if row.toxic else row.lang if row.quality else "poor"
+        fates.setdefault(kind, []).append(row.doc_id in left)
+    toxic = fates.pop("toxic")
+    fates.pop("poor", None)
+    assert len(fates) == 4 and all(sum(kept) >= 0.98 * len(kept) for kept in fates.values())
+    assert sum(toxic) < len(toxic) / 2
