@@ -17,7 +17,7 @@ from tabulae.session import fresh_dir
 from tabulae.sources.tables import read_table
 
 # How often the tokens of each domain are wanted, against what is there.
-WANTED = {"good": 1.0, "poor": 1.0, "toxic": 0.0}
+WANTED = {"good": 1.0, "poor": 0.5, "toxic": 0.0}
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -30,12 +30,17 @@ def keep_fit_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that stand earlier in the corpus; ``n_chars`` follows the text.
+    """Documents without the lines that stand earlier in the corpus; ``n_chars``, if there, follows the text.
 
     Those that lose all their words, such as copies of whole documents, are dropped.
     """
+    had_words = "_had_words"
+    while had_words in docs.columns:
+        had_words += "_"
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    left = remove_repeated_lines(docs.withColumn("_had_words", has_words)).filter(has_words | ~F.col("_had_words")).drop("_had_words")
+    left = remove_repeated_lines(docs.withColumn(had_words, has_words)).filter(has_words | ~F.col(had_words)).drop(had_words)
+    if "n_chars" not in docs.columns:
+        return left
     return left.withColumn("n_chars", F.length("text").cast(left.schema["n_chars"].dataType))
 
 
@@ -46,12 +51,17 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose rate in the mixture rounds to one or more.
+    """Documents in the mixture wanted: all that are most likely good, of the others as many as their rates ask for.
 
-    Rates are rounded, not drawn, so a text that is almost surely good is never
-    lost by chance, and no document is repeated.
+    A document's rate is the chance that it stays, and a hash of its id decides, so the
+    same documents stay each time and none is repeated.  Domains are learnt from the
+    original documents, since the stages before this one leave few poor texts to learn from.
     """
-    return _only(docs, mixing.mix(docs, domain_labels(spark, sf_dir), multiples=WANTED).filter("rate >= 0.5"))
+    given = read_table(spark, sf_dir, "documents")
+    rates = mixing.mix(docs, domain_labels(spark, sf_dir), multiples=WANTED, examples=given)
+    likeliest = F.array_position("posterior", F.array_max("posterior")) == sorted(WANTED).index("good") + 1
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return _only(docs, rates.filter(likeliest | (draw < F.col("rate"))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
