@@ -97,8 +97,7 @@ class VersionedTable:
         return [v for v in self._all_version_dirs() if self._commit(v) is not None]
 
     def latest_version(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        return next((v for v in reversed(self._all_version_dirs()) if self._commit(v) is not None), None)
 
     def commit_info(self, version: int) -> dict:
         info = self._commit(version)

@@ -9,6 +9,12 @@ replaces whatever the interrupted attempt left.
 Readers take the batches up to the last one in the checkpoint's commit log: a
 batch counts once Spark has recorded it as done, so an interrupted batch is never
 read, and no batch is read twice.
+
+Running results are written as updates: each batch holds the groups that it changed.
+From time to time the finished batches are folded into a base, a versioned table
+tagged with the last batch it covers.  Readers take the latest base and the few
+batches after it, so reading costs what the result is large, not its history.  The
+base switches when its commit file appears; a batch replayed after that finds it done.
 """
 
 from __future__ import annotations
@@ -19,7 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulae.sources.snapshots import VersionedTable
+
 BATCH_COLUMN = "batch"
+# Finished batches that may lie beside the base before they are folded into it.
+BATCHES_BESIDE_BASE = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,6 +87,52 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
+def _base(spark: SparkSession, path: str) -> tuple[VersionedTable, int]:
+    """The base of an update-mode output and the last batch it covers, -1 if there is none yet."""
+    base = VersionedTable(spark, f"{path.rstrip('/')}-base")
+    version = base.latest_version()
+    return base, -1 if version is None else int(base.commit_info(version)["tag"])
+
+
+def _result_upto(spark: SparkSession, path: str, last: int, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current row of each key after batch ``last``."""
+    base, covered = _base(spark, path)
+    fs, _ = _fs(spark, path)
+    folders = [f"{path.rstrip('/')}/{BATCH_COLUMN}={batch}" for batch in range(covered + 1, last + 1)]
+    folders = [folder for folder in folders if fs.exists(_fs(spark, folder)[1])]
+    rows = spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
+    if folders:
+        rows = spark.read.schema(rows.schema).option("basePath", path).parquet(*folders)
+    if covered >= 0:
+        rows = rows.unionByName(base.read().withColumn(BATCH_COLUMN, F.lit(covered)))
+    return latest_per_key(rows, keys)
+
+
+def update_writer(path: str, keys: Sequence[str], beside: int = BATCHES_BESIDE_BASE) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for update-mode results with one row per ``keys``.
+
+    Once more than ``beside`` finished batches lie beside the base, they become part of it.
+    All batches before the one being written are finished.
+    """
+    write = batch_writer(lambda batch: {path: batch})
+
+    def write_and_fold(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        spark = batch.sparkSession
+        base, covered = _base(spark, path)
+        if batch_id - 1 - covered > beside:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+            base.write(_result_upto(spark, path, batch_id - 1, keys, schema).select(*batch.columns), tag=str(batch_id - 1))
+
+    return write_and_fold
+
+
+def read_current(spark: SparkSession, path: str, checkpoint: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current row of each key of an update-mode output, from its committed batches."""
+    last = last_committed(spark, checkpoint)
+    return _result_upto(spark, path, -1 if last is None else last, keys, schema)
+
+
 def run(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish and raise its error, if any."""
     query.awaitTermination(timeout_seconds)

@@ -8,7 +8,8 @@ same folders resumes where the previous run stopped.
 
 * Running aggregates (:func:`count_applications`, :func:`age_by_course`)
   keep per-group state in the state store and emit only groups that changed
-  (update mode); the current result is the latest row per group.
+  (update mode); the current result is the latest row per group, and finished
+  batches are folded into a base as they pile up.
 * The change feed (:func:`track_decisions`) keeps, per application key, the
   greatest ``(changed_at, change_id)`` message seen: a ``max`` is unaffected
   by arrival order and by resent copies, so a late older change never
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tabulae.operators import changes
 from tabulae.plans import ages, corrections, ingest
 from tabulae.sources.tables import APPLICATION_KEY, SISU_COLUMNS
-from tabulae.streaming.batches import batch_writer, latest_per_key, read_committed, run
+from tabulae.streaming.batches import batch_writer, read_committed, read_current, run, update_writer
 
 
 def _start(stream: DataFrame, mode: str, writer, checkpoint: str):
@@ -47,12 +48,11 @@ def _start(stream: DataFrame, mode: str, writer, checkpoint: str):
 def count_applications(applications: DataFrame, out: str, checkpoint: str) -> None:
     """Keep the number of applications per (year, institution) current."""
     counts = applications.groupBy("ano", "id_ies").agg(F.count(F.lit(1)).alias("total"))
-    run(_start(counts, "update", batch_writer(lambda b: {out: b}), checkpoint))
+    run(_start(counts, "update", update_writer(out, ["ano", "id_ies"]), checkpoint))
 
 
 def current_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    rows = read_committed(spark, out, checkpoint, "ano smallint, id_ies int, total bigint")
-    return latest_per_key(rows, ["ano", "id_ies"])
+    return read_current(spark, out, checkpoint, ["ano", "id_ies"], "ano smallint, id_ies int, total bigint")
 
 
 # --- age statistics ---------------------------------------------------------------------------
@@ -66,14 +66,12 @@ def age_by_course(
     sums = stacked.groupBy("curso", "id_ies").agg(
         F.count("idade").alias("total_pessoas"), F.sum("idade").alias("soma_idade")
     )
-    run(_start(sums, "update", batch_writer(lambda b: {out: b}), checkpoint))
+    run(_start(sums, "update", update_writer(out, ["curso", "id_ies"]), checkpoint))
 
 
 def current_age_by_course(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    rows = read_committed(
-        spark, out, checkpoint, "curso string, id_ies int, total_pessoas bigint, soma_idade bigint"
-    )
-    current = latest_per_key(rows, ["curso", "id_ies"])
+    schema = "curso string, id_ies int, total_pessoas bigint, soma_idade bigint"
+    current = read_current(spark, out, checkpoint, ["curso", "id_ies"], schema)
     mean = F.when(F.col("total_pessoas") > 0, F.round(F.col("soma_idade") / F.col("total_pessoas"), 2))
     result = current.select("curso", "id_ies", "total_pessoas", mean.alias("media_idade"))
     return result.orderBy(F.col("media_idade").desc_nulls_last(), "curso", "id_ies")
@@ -92,7 +90,7 @@ def track_decisions(feed: DataFrame, out: str, unkeyed_out: str, checkpoint: str
     payload = [c for c in feed.columns if c not in APPLICATION_KEY and c not in corrections.CHANGE_ORDER]
     winner = F.max(F.struct(*[F.col(c) for c in [*corrections.CHANGE_ORDER, *payload]])).alias("_win")
     decided = keyed.groupBy(*APPLICATION_KEY).agg(winner)
-    run(_start(decided, "update", batch_writer(lambda b: {out: b}), f"{checkpoint}/decisions"))
+    run(_start(decided, "update", update_writer(out, APPLICATION_KEY), f"{checkpoint}/decisions"))
 
     unkeyed = (
         feed.filter(changes.any_null(APPLICATION_KEY) & (F.col("op") == "upsert"))
@@ -111,8 +109,7 @@ def corrected_table(spark: SparkSession, target: DataFrame, out: str, unkeyed_ou
     key_ddl = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in feed_schema.fields if f.name in APPLICATION_KEY
     )
-    rows = read_committed(spark, out, f"{checkpoint}/decisions", f"{key_ddl}, _win struct<{win_type}>")
-    current = latest_per_key(rows, APPLICATION_KEY)
+    current = read_current(spark, out, f"{checkpoint}/decisions", APPLICATION_KEY, f"{key_ddl}, _win struct<{win_type}>")
     decided = current.select(*APPLICATION_KEY, *[F.col(f"_win.{f.name}").alias(f.name) for f in win_fields])
     applied = changes.upsert(target.select(*SISU_COLUMNS), decided, APPLICATION_KEY)
     feed_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed_schema.fields)

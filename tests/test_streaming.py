@@ -115,3 +115,32 @@ def test_batches_stay_after_their_commit_files_are_gone(spark):
     finally:
         spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
     assert sorted(r.id_ies for r in jobs.current_counts(spark, out, checkpoint).collect()) == list(range(10))
+
+
+def test_finished_batches_are_folded_into_a_base(spark):
+    from tabulae.streaming.batches import BATCH_COLUMN, _base, last_committed, read_current, update_writer
+
+    landing, out, checkpoint = (fresh_dir(spark, name) for name in ("landing", "counts", "ckpt"))
+    want = {}
+    for k in range(12):
+        spark.createDataFrame([(k % 3,), (None,)], "g int").coalesce(1).write.mode("append").parquet(landing)
+        want[k % 3] = want.get(k % 3, 0) + 1
+    want[None] = 12
+    write = update_writer(out, ["g"], beside=3)
+    stream = spark.readStream.schema("g int").option("maxFilesPerTrigger", 1).parquet(landing)
+    query = stream.groupBy("g").count().writeStream.outputMode("update").foreachBatch(write)
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+    current = read_current(spark, out, checkpoint, ["g"], "g int, count bigint")
+    assert {r.g: r["count"] for r in current.collect()} == want
+    base, covered = _base(spark, out)
+    last = last_committed(spark, checkpoint)
+    assert last - 4 <= covered < last and base.read().count() <= 4
+    batches = [f for f in current.inputFiles() if f"{BATCH_COLUMN}=" in f]
+    assert all(f"{BATCH_COLUMN}={b}/" not in f for f in batches for b in range(covered + 1))
+    # A batch that is written again finds the base done and changes nothing.
+    versions = base.versions()
+    again = spark.read.parquet(f"{out}/{BATCH_COLUMN}={covered + 1}")
+    write(spark.createDataFrame(again.collect(), again.schema), covered + 1)
+    assert base.versions() == versions
+    assert {r.g: r["count"] for r in read_current(spark, out, checkpoint, ["g"], "g int, count bigint").collect()} == want
