@@ -31,20 +31,18 @@ def mean_group_size(df: DataFrame, outer: Sequence[str], inner: Sequence[str], n
     return sizes.groupBy(*outer).agg(F.avg("_n").alias(name))
 
 
-def mean_group_size_with_count(
-    df: DataFrame, outer: Sequence[str], inner: Sequence[str], count_name: str, mean_name: str
+def summarize(
+    df: DataFrame, keys: Sequence[str], col: str, count_name: str, mean_name: str, weight: str | None = None
 ) -> DataFrame:
-    """As :func:`mean_group_size`, also giving the number of subgroups."""
-    sizes = count_by(df, [*outer, *inner], "_n")
-    return sizes.groupBy(*outer).agg(F.count(F.lit(1)).alias(count_name), F.avg("_n").alias(mean_name))
-
+    """Count of non-NULL values and their mean rounded half away from zero to 2 places.
 
-def summarize(df: DataFrame, keys: Sequence[str], col: str, count_name: str, mean_name: str) -> DataFrame:
-    """Count of non-NULL values and their mean rounded half away from zero to 2 places."""
-    return df.groupBy(*keys).agg(
-        F.count(col).alias(count_name),
-        F.round(F.avg(col), 2).alias(mean_name),
-    )
+    Each row counts ``weight`` times, if given.
+    """
+    if weight is None:
+        return df.groupBy(*keys).agg(F.count(col).alias(count_name), F.round(F.avg(col), 2).alias(mean_name))
+    known = F.coalesce(F.sum(F.when(F.col(col).isNotNull(), F.col(weight))), F.lit(0))
+    sums = df.groupBy(*keys).agg(known.alias(count_name), F.sum(F.col(col) * F.col(weight)).alias("_sum"))
+    return sums.select(*keys, count_name, F.round(F.try_divide("_sum", count_name), 2).alias(mean_name))
 
 
 def exact_rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
@@ -95,19 +93,22 @@ def share_within(
     return counts.withColumn(share_name, F.col(total_name) / F.sum(total_name).over(whole))
 
 
-def value_histogram(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Count of each non-NULL value of ``col`` per group: ``keys, col, _n``."""
-    return df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+def value_histogram(df: DataFrame, keys: Sequence[str], col: str, weight: str | None = None) -> DataFrame:
+    """Count of each non-NULL value of ``col`` per group: ``keys, col, _n``; rows count ``weight`` times, if given."""
+    times = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(times.alias("_n"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], col: str, count_name: str, median_name: str) -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], col: str, count_name: str, median_name: str, weight: str | None = None
+) -> DataFrame:
     """Exact median of a low-cardinality value per group (mean of the two middle values).
 
     Works on the ``(group, value) -> count`` histogram, so its cost depends on
     the number of distinct values per group, not on the group's row count.
     The two middle ranks are found from running counts over the histogram.
     """
-    hist = value_histogram(df, keys, col)
+    hist = value_histogram(df, keys, col, weight)
     order = Window.partitionBy(*keys).orderBy(col)
     whole = Window.partitionBy(*keys)
     ranked = hist.select(

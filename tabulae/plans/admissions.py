@@ -40,8 +40,7 @@ def search_courses(sisu: DataFrame, term: str = SEARCH_TERM, case_sensitive: boo
 
 def search_courses_folded(sisu: DataFrame, term: str = SEARCH_TERM) -> DataFrame:
     """Search ignoring case and accents: per institution id, raw spellings and matching rows."""
-    matches = sisu.filter(fold_text("nome_curso").contains(fold_term(term)))
-    spellings = summaries.count_by(matches, ["id_ies", "nome_curso"], "_n")
+    spellings = summaries.count_by(sisu, ["id_ies", "nome_curso"], "_n").filter(fold_text("nome_curso").contains(fold_term(term)))
     return spellings.groupBy("id_ies").agg(
         F.array_sort(F.collect_list("nome_curso")).alias("cursos"),
         F.sum("_n").alias("n"),
@@ -112,15 +111,16 @@ def distinct_people_per_course(sisu: DataFrame) -> DataFrame:
     )
 
 
-def applications_per_course_normalized(sisu: DataFrame) -> DataFrame:
-    rows = sisu.select("id_ies", fold_text("nome_curso").alias("curso"))
-    return summaries.count_by(rows, ["id_ies", "curso"], "total_pessoas")
+def applications_per_course_normalized(sisu: DataFrame, name: str = "total_pessoas") -> DataFrame:
+    """Rows per institution id and folded course; each spelling is folded once an institution, not once a row."""
+    spellings = summaries.count_by(sisu, ["id_ies", "nome_curso"], "_n").withColumn("curso", fold_text("nome_curso"))
+    return spellings.groupBy("id_ies", "curso").agg(F.sum("_n").alias(name))
 
 
 def mean_course_size_normalized(sisu: DataFrame) -> DataFrame:
     """Per institution id, folded course groups and their mean size, largest first."""
-    rows = sisu.select("id_ies", fold_text("nome_curso").alias("curso"))
-    means = summaries.mean_group_size_with_count(rows, ["id_ies"], ["curso"], "n_cursos", "media_pessoas_por_curso")
+    sizes = applications_per_course_normalized(sisu, "_n")
+    means = sizes.groupBy("id_ies").agg(F.count(F.lit(1)).alias("n_cursos"), F.avg("_n").alias("media_pessoas_por_curso"))
     return summaries.desc_nulls_last(means, "media_pessoas_por_curso", "id_ies")
 
 
@@ -130,8 +130,7 @@ def top_courses_per_institution(sisu: DataFrame, k: int = 3) -> DataFrame:
     Ranks over the per-course counts (one row per institution and course), so
     the window never sees raw rows; ties go to the smaller course name.
     """
-    rows = sisu.select("id_ies", fold_text("nome_curso").alias("curso")).filter(F.col("curso").isNotNull())
-    counts = summaries.count_by(rows, ["id_ies", "curso"], "total")
+    counts = applications_per_course_normalized(sisu.filter("nome_curso IS NOT NULL"), "total")
     order = Window.partitionBy("id_ies").orderBy(F.col("total").desc(), F.col("curso").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("id_ies", "rank", "curso", "total")

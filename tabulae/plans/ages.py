@@ -67,17 +67,32 @@ def stacked_sources(sisu: DataFrame, prouni: DataFrame, as_of: dt.date | str, me
     return grants.unionByName(apps)
 
 
-def age_by_course(stacked: DataFrame) -> DataFrame:
-    """Count and rounded mean of ages per (course, institution), oldest first."""
-    result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade")
+def source_age_counts(df: DataFrame, course: str, as_of: dt.date | str, method: str = "months") -> DataFrame:
+    """``(id_ies, curso, idade)`` of one source with the number ``n`` of its records.
+
+    Records are counted by the course as it is written, so a spelling is folded once
+    for each institution and age and not for each record.
+    """
+    raw = df.select("id_ies", F.col(course).alias("_raw"), age("data_nascimento", as_of, method).alias("idade"))
+    counts = summaries.count_by(raw, ["id_ies", "_raw", "idade"], "n")
+    return counts.select(F.col("id_ies").cast("int").alias("id_ies"), fold_text("_raw").alias("curso"), "idade", "n")
+
+
+def stacked_counts(sisu: DataFrame, prouni: DataFrame, as_of: dt.date | str, method: str = "months") -> DataFrame:
+    """The rows of :func:`stacked_sources`, counted."""
+    return source_age_counts(prouni, "curso", as_of, method).unionByName(source_age_counts(sisu, "nome_curso", as_of, method))
+
+
+def age_by_course(stacked: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count and rounded mean of ages per (course, institution), oldest first; a row counts ``weight`` times, if given."""
+    result = summaries.summarize(stacked, ["curso", "id_ies"], "idade", "total_pessoas", "media_idade", weight)
     return summaries.desc_nulls_last(result, "media_idade", "curso", "id_ies")
 
 
-def age_by_course_decimal(stacked: DataFrame) -> DataFrame:
-    """As :func:`age_by_course`, the mean as an exact decimal(38,2)."""
-    sums = stacked.groupBy("curso", "id_ies").agg(
-        F.count("idade").alias("total_pessoas"), F.sum("idade").alias("_sum")
-    )
+def age_by_course_decimal(counts: DataFrame) -> DataFrame:
+    """As :func:`age_by_course`, from :func:`stacked_counts`, the mean as an exact decimal(38,2)."""
+    known = F.coalesce(F.sum(F.when(F.col("idade").isNotNull(), F.col("n"))), F.lit(0))
+    sums = counts.groupBy("curso", "id_ies").agg(known.alias("total_pessoas"), F.sum(F.col("idade") * F.col("n")).alias("_sum"))
     result = sums.select(
         "curso",
         "id_ies",
@@ -88,15 +103,15 @@ def age_by_course_decimal(stacked: DataFrame) -> DataFrame:
 
 
 def age_by_course_per_source(sisu: DataFrame, prouni: DataFrame, as_of: dt.date | str) -> DataFrame:
-    apps = source_ages(sisu, "nome_curso", as_of).withColumn("fonte", F.lit("sisu"))
-    grants = source_ages(prouni, "curso", as_of).withColumn("fonte", F.lit("prouni"))
-    stacked = grants.unionByName(apps)
-    return summaries.summarize(stacked, ["fonte", "curso", "id_ies"], "idade", "total_pessoas", "media_idade")
+    apps = source_age_counts(sisu, "nome_curso", as_of).withColumn("fonte", F.lit("sisu"))
+    grants = source_age_counts(prouni, "curso", as_of).withColumn("fonte", F.lit("prouni"))
+    counts = grants.unionByName(apps)
+    return summaries.summarize(counts, ["fonte", "curso", "id_ies"], "idade", "total_pessoas", "media_idade", "n")
 
 
-def median_age_by_course(stacked: DataFrame) -> DataFrame:
-    """Exact median age per course, from the (course, age) histogram."""
-    return summaries.exact_median(stacked, ["curso"], "idade", "n", "mediana")
+def median_age_by_course(counts: DataFrame) -> DataFrame:
+    """Exact median age per course, from the histogram of :func:`stacked_counts`."""
+    return summaries.exact_median(counts.withColumnRenamed("n", "_times"), ["curso"], "idade", "n", "mediana", "_times")
 
 
 def approx_age_quartiles_by_course(stacked: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -67,7 +67,7 @@ def search_courses_ci(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_courses_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.search_courses_folded(_apps(spark, folder))
+    return admissions.search_courses_folded(tables.applications(spark, folder))
 
 
 def applications_per_course(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,15 +103,15 @@ def distinct_people_per_course(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applications_per_course_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.applications_per_course_normalized(_apps(spark, folder))
+    return admissions.applications_per_course_normalized(tables.applications(spark, folder))
 
 
 def mean_course_size_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.mean_course_size_normalized(_apps(spark, folder))
+    return admissions.mean_course_size_normalized(tables.applications(spark, folder))
 
 
 def top_courses_per_institution(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions.top_courses_per_institution(_apps(spark, folder))
+    return admissions.top_courses_per_institution(tables.applications(spark, folder))
 
 
 def acronym_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,6 +197,10 @@ def _stacked(spark: SparkSession, folder: str, method: str = "months") -> DataFr
     )
 
 
+def _counted(spark: SparkSession, folder: str, method: str = "months") -> DataFrame:
+    return ages.stacked_counts(tables.applications(spark, folder), tables.scholarships(spark, folder), REPORT_DATE, method)
+
+
 def stacked_sources(spark: SparkSession, folder: str) -> DataFrame:
     return _stacked(spark, folder).withColumn("idade", F.col("idade").cast("bigint"))
 
@@ -227,21 +231,19 @@ def age_statistics(apps: VersionedTable, grants: VersionedTable, as_of: dt.date
 
 
 def age_by_course_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return ages.age_by_course(_stacked(spark, folder, "calendar"))
+    return ages.age_by_course(_counted(spark, folder, "calendar"), "n")
 
 
 def age_by_course_decimal(spark: SparkSession, folder: str) -> DataFrame:
-    return ages.age_by_course_decimal(_stacked(spark, folder))
+    return ages.age_by_course_decimal(_counted(spark, folder))
 
 
 def age_by_course_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    return ages.age_by_course_per_source(
-        _apps(spark, folder), _grants(spark, folder), REPORT_DATE
-    )
+    return ages.age_by_course_per_source(tables.applications(spark, folder), tables.scholarships(spark, folder), REPORT_DATE)
 
 
 def median_age_by_course(spark: SparkSession, folder: str) -> DataFrame:
-    return ages.median_age_by_course(_stacked(spark, folder))
+    return ages.median_age_by_course(_counted(spark, folder))
 
 
 def approx_age_quartiles_by_course(spark: SparkSession, folder: str) -> DataFrame:

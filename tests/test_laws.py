@@ -59,9 +59,9 @@ def test_nonempty_linkage_drops_only_the_empty_id(spark, odd):
 def test_results_do_not_depend_on_partitioning(spark, odd):
     apps = tables.applications(spark, odd)
     grants = tables.scholarships(spark, odd)
-    base = {tuple(r) for r in ages.median_age_by_course(ages.stacked_sources(apps, grants, REPORT_DATE)).collect()}
+    base = {tuple(r) for r in ages.median_age_by_course(ages.stacked_counts(apps, grants, REPORT_DATE)).collect()}
     for n in (1, 7):
-        again = ages.median_age_by_course(ages.stacked_sources(apps.repartition(n), grants.repartition(n), REPORT_DATE))
+        again = ages.median_age_by_course(ages.stacked_counts(apps.repartition(n), grants.repartition(n), REPORT_DATE))
         assert {tuple(r) for r in again.collect()} == base
 
 
