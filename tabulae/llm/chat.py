@@ -31,9 +31,10 @@ def unescape(text: Column) -> Column:
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages of each conversation.
 
-    ``events`` has ``conv_id``, ``message`` (any type that sorts; messages follow in
-    its order), ``seq`` (the order of a message's events), ``kind``, ``role`` and
-    ``text``.  A ``delta`` adds its text to the message, an ``edit`` or a
+    ``events`` has ``conv_id``, ``message`` (its number or any type that sorts; messages
+    follow in its order), ``seq`` (the order of events, which may run through the
+    conversation), ``kind``, ``role`` and ``text``.  Of events with one ``seq``, deltas come
+    first, then the smaller text.  A ``delta`` adds its text to the message, an ``edit`` or a
     ``regenerate`` puts its own text in place of all before; other kinds are
     ignored, as a delta of no text.  The role is the last one given, or empty.
     Null texts are empty; events alike in every column each count.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import bpe, lexical, mixing, neighbours, perplexity, warc
+from tabulae.llm import bpe, chat, lexical, mixing, neighbours, perplexity, warc
 from tabulae.llm.identifiers import KINDS, find_identifiers
 from tabulae.llm.near_copies import group_near_copies
 from tabulae.llm.notices import PHRASES, find_notices
@@ -99,6 +99,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """What the formatted text of each logged conversation holds, as read back from it."""
+    rendered = chat.render(chat.fold_events(events))
+    read = rendered.select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_learnt(F.col("segments")).alias("learnt")
+    )
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(told).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        _sha256("learnt").alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive of all pages, as read back from it."""
     path = fresh_dir(spark, "archives")
@@ -106,11 +123,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     read = warc.read_archives(spark, path)
     sound = F.when(F.col("fault").isNotNull(), F.raise_error(F.col("fault"))).otherwise(F.col("record_type"))
     return read.select(
-        F.col("record_id").alias("page_id"),
+        warc.page_number("record_id").alias("page_id"),
         "payload_bytes",
         F.col("payload_sha1").alias("payload_digest"),
         sound.alias("record_type"),
-        "refers_to",
+        warc.page_number("refers_to").alias("refers_to"),
     )
 
 

@@ -85,6 +85,20 @@ def _candidates(words: bytes, notice: Notice, seeds: list[tuple[int, bytes]]) ->
     return ranges
 
 
+def _all_matches(pattern: regex.Pattern, part: str) -> Iterator[regex.Match]:
+    """The best match in ``part`` and, on both sides of it, the best of what is left, in order.
+
+    A best match may have passed over a misspelt notice before it.
+    """
+    open_ranges: list[tuple[int, int] | regex.Match] = [(0, len(part))]
+    while open_ranges:
+        here = open_ranges.pop()
+        if not isinstance(here, tuple):
+            yield here
+        elif match := pattern.search(part, *here):
+            open_ranges += [(match.end(), here[1]), match, (here[0], match.start())]
+
+
 def _matches(words: bytes, notices: Sequence[tuple[Notice, list[tuple[int, bytes]], regex.Pattern]]) -> list[dict]:
     found = []
     for notice, seeds, pattern in notices:
@@ -94,7 +108,7 @@ def _matches(words: bytes, notices: Sequence[tuple[Notice, list[tuple[int, bytes
             lo = words.rfind(b" ", 0, lo) + 1
             hi = words.find(b" ", hi) if words.find(b" ", hi) >= 0 else len(words)
             part = words[lo:hi].decode(errors="replace")
-            for match in pattern.finditer(part):
+            for match in _all_matches(pattern, part):
                 start = lo + len(part[: match.start()].encode())
                 seen, at = seen + words.count(b" ", at, start), start
                 found.append(

@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -30,7 +30,8 @@ _FED = 1 << 16
 LEAST_REVISIT = 1_000
 _RECORD_ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_READ = "record_id long, record_type string, url string, refers_to long, payload_bytes long, payload_sha1 string, payload binary, fault string"
+_READ = "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_sha1 string, payload binary, fault string"
+_ZSTD_MAGIC = struct.pack("<I", 0xFD2FB528)
 
 
 def _dictionary(pages: DataFrame) -> bytes:
@@ -105,6 +106,8 @@ def _frames(archive: memoryview) -> Iterator[bytes]:
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             if magic == DICTIONARY_MAGIC and at == 0:
                 content = bytes(archive[8 : 8 + size])
+                if content.startswith(_ZSTD_MAGIC):  # a dictionary may itself be compressed
+                    content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
                 decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
             at += 8 + size
             continue
@@ -118,42 +121,64 @@ def _frames(archive: memoryview) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def _page_number(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").removeprefix(_RECORD_ID)) if record_id else None
+def page_number(record_id: Column | str) -> Column:
+    """The page that a ``record_id`` of :func:`write_archives` names; null for other ids."""
+    return F.regexp_extract(record_id, rf"^{_RECORD_ID}(-?\d+)$", 1).try_cast("long")
+
+
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header lines by lower-case name; a line that begins with a space goes on with the one before."""
+    joined = "\n".join(lines).replace("\n ", " ").replace("\n\t", " ").split("\n")
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in joined) if colon}
+
+
+def _sha1_hex(digest: str | None) -> str | None:
+    """A labelled SHA-1 digest in hex; null if there is none or it is of another kind."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
 
 
 def parse_record(record: bytes) -> dict:
     """The fields of one record; ``fault`` says what is wrong with it, if anything is."""
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode(errors="replace").split("\r\n")
-    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    out = {"record_type": headers.get("warc-type"), "url": headers.get("warc-target-uri")}
+    headers = _fields(lines)
+    kind = headers.get("warc-type")
+    out = {"record_type": kind, "url": headers.get("warc-target-uri")}
     try:
-        if not found or not version.startswith("WARC/1."):
+        if not found or not version.startswith("WARC/"):
             raise ValueError("no WARC header")
+        out |= {"record_id": headers["warc-record-id"].strip("<>"), "refers_to": headers.get("warc-refers-to", "").strip("<>") or None}
         length = int(headers["content-length"])
         if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
             raise ValueError("the block is not as long as its header says")
-        out |= {"record_id": _page_number(headers["warc-record-id"]), "refers_to": _page_number(headers.get("warc-refers-to"))}
-        http, _, payload = rest[:length].partition(b"\r\n\r\n")
-        fields = dict(line.lower().split(": ", 1) for line in http.decode().split("\r\n")[1:])
-        digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
-        out |= {"payload_bytes": int(fields["content-length"]), "payload_sha1": digest}
-        if out["record_type"] == "response":
-            out["payload"] = payload
-            if len(payload) != out["payload_bytes"] or hashlib.sha1(payload).hexdigest() != digest:
-                raise ValueError("the payload does not match its length or digest")
+        payload, http = rest[:length], {}
+        if headers.get("content-type", "").lower().startswith("application/http"):
+            head, _, payload = payload.partition(b"\r\n\r\n")
+            http = _fields(head.decode(errors="replace").split("\r\n")[1:])
+        told, size = _sha1_hex(headers.get("warc-payload-digest")), http.get("content-length")
+        if kind == "revisit":
+            return out | {"payload_bytes": int(size) if size else None, "payload_sha1": told}
+        digest = hashlib.sha1(payload).hexdigest()
+        out |= {"payload": payload, "payload_bytes": len(payload), "payload_sha1": digest}
+        if "warc-truncated" not in headers and (told or digest) != digest:
+            raise ValueError("the payload does not match its digest")
+        if "warc-truncated" not in headers and kind == "response" and size and int(size) != len(payload):
+            raise ValueError("the payload is not as long as its header says")
     except (KeyError, ValueError) as error:
         out["fault"] = f"{type(error).__name__}: {error}"
     return out
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives below ``path``.
+    """The records of all archives below ``path``, of any type and whichever tool wrote them.
 
-    Returns ``record_id``, ``record_type``, ``url``, ``refers_to``, ``payload_bytes`` and
-    ``payload_sha1`` (of the full payload, also for revisits), ``payload`` (null for
-    revisits) and ``fault``: null, or why a record or the rest of an archive can't be
+    Returns ``record_id`` and ``refers_to`` without their brackets, ``record_type``, ``url``,
+    ``payload_bytes`` and ``payload_sha1`` (for revisits those that the record tells of the
+    full payload, null if it doesn't), ``payload`` (the body of HTTP messages, else the
+    whole block; null for revisits) and ``fault``: null, or why a record or the rest of an archive can't be
     read.  Faulty records are returned with whatever fields could be read.
     """
     names = [part.split()[0] for part in _READ.split(", ")]

@@ -1,8 +1,11 @@
+import base64
 import hashlib
+import struct
 
 import pytest
+import zstandard
 
-from tabulae.llm import warc
+from tabulae.llm import jobs, warc
 from tabulae.session import fresh_dir
 
 SCHEMA = "page_id long, url string, html string"
@@ -11,7 +14,8 @@ SCHEMA = "page_id long, url string, html string"
 def archived(spark, pages):
     path = fresh_dir(spark, "test-archives")
     warc.write_archives(spark.createDataFrame(pages, SCHEMA).repartition(3), path)
-    return path, {r.record_id: r for r in warc.read_archives(spark, path).collect()}
+    read = warc.read_archives(spark, path).withColumns({c: warc.page_number(c) for c in ("record_id", "refers_to")})
+    return path, {r.record_id: r for r in read.collect()}
 
 
 def test_pages_survive_the_archive(spark):
@@ -52,3 +56,48 @@ def test_a_cut_off_archive_keeps_its_whole_records(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(whole[:-20])
     rows = warc.read_archives(spark, str(tmp_path)).collect()
     assert rows[-1].fault and all(r.fault is None for r in rows[:-1])
+
+
+def other_record(kind, block, **headers):
+    """A record as other tools write them; made up for the test."""
+    names = {"warc_type": kind, "warc_record_id": f"<urn:uuid:{kind}-1>", "content_length": len(block)} | headers
+    lines = "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in names.items())
+    return f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
+
+
+HTTP = {"Content_Type": "application/http; msgtype=response"}
+SHA1 = base64.b32encode(hashlib.sha1(b"<p>hi</p>").digest()).decode()
+OTHERS = [
+    other_record("warcinfo", b"software: made-up/1\r\n", Content_Type="application/warc-fields"),
+    other_record("request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", Content_Type="application/http; msgtype=request"),
+    other_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n<p>hi</p>", **HTTP, WARC_Payload_Digest=f"sha1:{SHA1}"),
+    other_record("resource", b"\x00\x01", Content_Type="image/x", WARC_Payload_Digest="sha256:00"),
+    other_record("revisit", b"", WARC_Refers_To="<urn:uuid:response-1>"),
+    other_record("metadata", b"a: b", WARC_Target_URI="http://x/\r\n  long"),
+]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_tools(spark, tmp_path, packed):
+    raw = zstandard.train_dictionary(2_000, [r * 3 + str(i).encode() for i, r in enumerate(OTHERS * 40)])
+    stored = zstandard.compress(raw.as_bytes()) if packed else raw.as_bytes()
+    frames = [zstandard.ZstdCompressor(dict_data=raw).compress(record) for record in OTHERS]
+    opening = struct.pack("<II", warc.DICTIONARY_MAGIC, len(stored)) + stored
+    (tmp_path / "other.warc.zst").write_bytes(opening + b"".join(frames))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [r.fault for r in rows] == [None] * len(OTHERS)
+    assert [r.record_id for r in rows] == [f"urn:uuid:{r.record_type}-1" for r in rows]
+    got = {r.record_type: r for r in rows}
+    assert (got["response"].payload, got["response"].payload_bytes) == (b"<p>hi</p>", 9)
+    assert (got["request"].payload, got["resource"].payload, got["metadata"].url) == (b"", b"\x00\x01", "http://x/  long")
+    assert (got["revisit"].refers_to, got["revisit"].payload, got["revisit"].payload_sha1) == ("urn:uuid:response-1", None, None)
+
+
+def test_job_tells_each_page_from_its_record(spark, tmp_path):
+    html = "<p>same</p>" * 100
+    pages = [(1, "u", html), (2, None, None), (5, "u", html)]
+    spark.createDataFrame(pages, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    digest = [hashlib.sha1(text.encode()).hexdigest() for text in (html, "")]
+    assert sorted(map(tuple, jobs.page_archives(spark, str(tmp_path)).collect())) == [
+        (1, 1100, digest[0], "revisit", 5), (2, 0, digest[1], "response", None), (5, 1100, digest[0], "response", None)
+    ]
