@@ -4,7 +4,7 @@ Each vector is cut into two halves, and each half goes to the nearest of
 ``CENTROIDS`` centroids of its own, so a pair of centroids names one of
 ``CENTROIDS ** 2`` cells.  A query ranks the pairs by the sum of its inner products
 with both centroids, best first, with a heap that only ever looks at the next
-pairs in line, until the cells passed hold ``share`` of all vectors.  Their entries
+pairs in line, until the cells passed hold ``share`` of all vectors, and ``k`` at least.  Their entries
 are then ranked by the exact inner product.
 
 Vectors without structure, like random directions, need a large share for a high
@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from tabulae.session import fresh_dir, shared_dir
 
 CENTROIDS = 64
-SHARE = 0.5
+SHARE = 0.6
 # Rows that the centroids are fitted on.
 SAMPLE = 20_000
-# Fewer vectors than this are looked at whole.
-LEAST_CANDIDATES = 1_000
 _ENTRIES, _QUERIES = 4_096, 2_048
 
 
@@ -137,7 +135,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, share: float = SH
     counts = np.zeros((len(books[0]), len(books[1])), dtype=np.int64)
     for row in index.groupBy("first", "second").count().collect():  # at most CENTROIDS ** 2 rows
         counts[row["first"], row["second"]] = row["count"]
-    enough = max(share * counts.sum(), LEAST_CANDIDATES)
+    enough = max(share * counts.sum(), k + 1)  # the query may be among them
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each first centroid a query passes, with the second ones it passes there."""

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabulae.llm.neighbours import cells_in_order, nearest
@@ -25,20 +26,23 @@ def search(spark, vectors, **options):
     return found
 
 
-def test_small_tables_are_searched_whole(spark):
+def test_a_search_of_all_cells_is_exact(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.integers(-3, 4, 8).astype(float).tolist() for i in range(300)}
     vectors |= {i: [1.0] * 8 for i in range(300, 360)}  # more equal vectors than a query has places
     vectors |= {400: None, 420: [0.0] * 8, 440: [None] + [1.0] * 7, 460: [float("nan")] + [1.0] * 7, 480: [float("inf")] * 8, 500: []}
-    assert search(spark, vectors) == brute_force(vectors, range(0, 600, 20), 20)
+    assert search(spark, vectors, share=1.0) == brute_force(vectors, range(0, 600, 20), 20)
+    few = {i: v for i, v in vectors.items() if i < 15}
+    assert search(spark, few, share=0.0) == brute_force(few, range(0, 15, 20), 20)  # widened until there are enough
 
 
-def test_recall_on_vectors_without_structure(spark):
+@pytest.mark.parametrize("n", [400, 4_000])
+def test_recall_on_vectors_without_structure(spark, n):
     rng = np.random.default_rng(2)
-    points = rng.normal(size=(4_000, 32))
+    points = rng.normal(size=(n, 32))
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
     vectors = dict(enumerate(points.astype(float).tolist()))
-    best = brute_force(vectors, range(0, 4_000, 20), 20)
+    best = brute_force(vectors, range(0, n, 20), 20)
     found = search(spark, vectors)
     hits = [len({i for i, _ in best[q]} & {i for i, _ in found[q]}) / 20 for q in best]
     assert np.mean(hits) >= 0.9
