@@ -5,8 +5,10 @@ table, gives each document a posterior over the domains, and its tokens count fo
 each domain in that proportion.  Non-negative rates are then fitted by projected
 gradient steps so that the expected tokens of every domain match its target.
 
-The classifier is Bernoulli naive Bayes over hashed word pieces, of which only
-those that tell domains apart best are kept; so its table has at most ``FEATURES`` rows.
+The classifier is multinomial naive Bayes over the different hashed word pieces of a text,
+of which only those that tell domains apart best are kept; so its table has at most
+``FEATURES`` rows.  Pieces that a text lacks say nothing, or short texts would be put down
+to whichever domain has the shortest.
 A gradient step needs no more of the corpus than one total for each domain.  The
 rates of a step follow from the totals of all steps before, so nothing is stored
 between them.
@@ -27,7 +29,9 @@ FEATURES = 4_096
 SAMPLE = 20_000
 # A piece counts if its texts are spread over the domains in a way that chance explains about once in
 # ten million (a chi-square statistic), and if it is this much likelier in one domain than in another.
-LEAST_CHI_SQUARE, LEAST_RATIO = 30.0, 4.0
+LEAST_CHI_SQUARE, LEAST_RATIO = 30.0, 20.0
+# Labelled texts are copies if these many smallest hashes are the same.
+COPY_PIECES = 4
 STEPS, TOLERANCE = 40, 1e-3
 
 # Runs of letters and digits, and runs of other signs, each as a piece.
@@ -39,6 +43,17 @@ def _pieces(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", piece).select("doc_id", F.pmod(F.xxhash64("piece"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
+def _without_copies(pieces: DataFrame) -> DataFrame:
+    """Pieces (``doc_id``, ``domain``, ``bucket``) of one text of each group of copies.
+
+    The words of a text copied a thousand times would seem to mark its domain.  Copies,
+    also near ones, mostly share the smallest of their pieces' hashes.
+    """
+    smallest = F.slice(F.array_sort(F.collect_set("bucket")), 1, COPY_PIECES)
+    texts = pieces.groupBy("doc_id", "domain").agg(smallest.alias("smallest"))
+    return pieces.join(texts.groupBy("domain", "smallest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "doc_id")
+
+
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], examples: DataFrame | None = None) -> DataFrame:
     """How likely each document belongs to each domain.
 
@@ -49,7 +64,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], ex
     Labels that are null or not in ``domains`` are not used.  Returns ``doc_id``,
     ``n_tokens`` (words by white space; 0 for a null text) and ``posterior``, an array in
     the order of ``domains``.  Texts without any telling piece, and all texts if there
-    are no labels, are judged by what that leaves of the prior.
+    are no labels, are judged by how common the domains are.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # A bounded sample, so it can be sent to all tasks.
@@ -58,35 +73,35 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], ex
     taught = texts if examples is None else examples.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = taught.join(F.broadcast(chosen), "doc_id")
 
-    def per_domain(*group: str) -> DataFrame:
+    def per_domain(rows: DataFrame, *group: str) -> DataFrame:
         counts = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
-        return (rows if group else chosen).groupBy(*group).agg(*counts)
+        return rows.groupBy(*group).agg(*counts)
+
+    def smooth(sizes: list[int]) -> list[float]:
+        return [(n + 1) / (sum(sizes) + len(domains)) for n in sizes]
 
-    rows = _pieces(known).distinct().join(F.broadcast(chosen), "doc_id")
-    sizes = per_domain().first()
-    total = sum(sizes)
-    priors = [(n + 1) / (total + len(domains)) for n in sizes]
-    shares = [(F.col(f"n{i}") + 0.5 * p) / (n + 1.0) for i, (n, p) in enumerate(zip(sizes, priors, strict=True))]
+    pieces = _without_copies(_pieces(known).distinct().join(F.broadcast(chosen), "doc_id"))
+    priors = smooth(per_domain(chosen).first())
+    held = per_domain(pieces).first()
+    expected = smooth(held)
+    shares = [(F.col(f"n{i}") + 0.5 * p) / (n + 1.0) for i, (n, p) in enumerate(zip(held, expected, strict=True))]
     texts_with = reduce(Column.__add__, [F.col(f"n{i}") for i in range(len(domains))])
-    chi = reduce(Column.__add__, [F.pow(F.col(f"n{i}") - texts_with * p, 2) / (texts_with * p) for i, p in enumerate(priors)])
+    chi = reduce(Column.__add__, [F.pow(F.col(f"n{i}") - texts_with * p, 2) / (texts_with * p) for i, p in enumerate(expected)])
     telling = F.greatest(*shares) >= LEAST_RATIO * F.least(*shares) if len(domains) > 1 else F.lit(False)
     shared_dir(docs.sparkSession)
     path = fresh_dir(docs.sparkSession, "domain-model")
-    features = per_domain("bucket").withColumn("chi", chi).filter((F.col("chi") >= LEAST_CHI_SQUARE) & telling)
-    features.orderBy(F.desc("chi"), "bucket").limit(FEATURES).select(
-        "bucket", *(F.log(s).alias(f"in{i}") for i, s in enumerate(shares)), *(F.log(1 - s).alias(f"out{i}") for i, s in enumerate(shares))
-    ).write.parquet(path)
+    features = per_domain(pieces, "bucket").withColumn("chi", chi).filter((F.col("chi") >= LEAST_CHI_SQUARE) & telling)
+    weights = [F.log(s).alias(f"w{i}") for i, s in enumerate(shares)]
+    features.orderBy(F.desc("chi"), "bucket").limit(FEATURES).select("bucket", *weights).write.parquet(path)
     model = docs.sparkSession.read.parquet(path)
 
     numbers = range(len(domains))
-    absent = model.agg(*(F.coalesce(F.sum(f"out{i}"), F.lit(0.0)) for i in numbers)).first()
-    odds = model.select("bucket", *((F.col(f"in{i}") - F.col(f"out{i}")).alias(f"w{i}") for i in numbers))
     # At most FEATURES rows.
-    hits = _pieces(texts).join(F.broadcast(odds), "bucket").distinct()
+    hits = _pieces(texts).join(F.broadcast(model), "bucket").distinct()
     sums = hits.groupBy("doc_id").agg(*(F.sum(f"w{i}").alias(f"w{i}") for i in numbers))
     words = F.when(F.trim("text") != "", F.size(F.split(F.trim("text"), r"\s+"))).otherwise(0)
     scored = texts.select("doc_id", words.cast("long").alias("n_tokens")).join(sums, "doc_id", "left")
-    logs = [F.coalesce(f"w{i}", F.lit(0.0)) + (F.log(F.lit(priors[i])) + absent[i]) for i in numbers]
+    logs = [F.coalesce(f"w{i}", F.lit(0.0)) + F.log(F.lit(priors[i])) for i in numbers]
     scored = scored.select("doc_id", "n_tokens", F.array(*logs).alias("logs"))
     scored = scored.select("doc_id", "n_tokens", F.transform("logs", lambda x: F.exp(x - F.array_max("logs"))).alias("odds"))
     whole = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
