@@ -116,8 +116,13 @@ def source_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_lines")
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read one raw table as a stream of its files, ``files_per_batch`` files per micro-batch.
+# How much of its files a stream takes at once.  A batch has a fixed price, for its plan, its logs and its
+# state, so batches follow the size of the input and not the number of files it comes in.
+BATCH_BYTES = 1 << 30
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read one raw table as a stream of its files, as many per micro-batch as ``batch_bytes`` hold, at least one.
 
     The schema is taken from the table's Parquet footers; files added to the
     table's folder later are picked up by the next micro-batch.
@@ -127,4 +132,4 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
     # The stream source lists a folder or a glob; a one-character class makes
     # the table's own path a glob that matches only itself.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
