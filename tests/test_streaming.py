@@ -144,3 +144,21 @@ def test_finished_batches_are_folded_into_a_base(spark):
     write(spark.createDataFrame(again.collect(), again.schema), covered + 1)
     assert base.versions() == versions
     assert {r.g: r["count"] for r in read_current(spark, out, checkpoint, ["g"], "g int, count bigint").collect()} == want
+
+
+def test_many_small_files_share_a_batch(spark):
+    from tabulae.sources import tables
+    from tabulae.streaming.batches import last_committed
+
+    folder, out, checkpoint = (fresh_dir(spark, name) for name in ("tables", "counts", "ckpt"))
+    schema = "ano smallint, id_ies int"
+    for k in range(5):
+        spark.createDataFrame([(2019, k)], schema).coalesce(1).write.mode("append").parquet(f"{folder}/sisu_raw.parquet")
+    jobs.count_applications(tables.read_table_stream(spark, folder, "sisu_raw"), out, checkpoint)
+    assert last_committed(spark, checkpoint) == 0
+    # A stream that may hold less at once gives the same counts in more batches.
+    small, small_checkpoint = fresh_dir(spark, "counts"), fresh_dir(spark, "ckpt")
+    jobs.count_applications(tables.read_table_stream(spark, folder, "sisu_raw", 1), small, small_checkpoint)
+    assert last_committed(spark, small_checkpoint) == 4
+    results = [jobs.current_counts(spark, *where).collect() for where in ((out, checkpoint), (small, small_checkpoint))]
+    assert sorted(results[0]) == sorted(results[1]) and len(results[0]) == 5
