@@ -4,7 +4,8 @@ Each job takes ``(spark, folder)``, runs its streaming query until every
 available input is processed, and returns the current result.  Outputs and
 checkpoints go to new folders below the session's shared folder; calling the
 library functions of :mod:`tabulae.streaming.jobs` with the same folders
-again resumes from the checkpoint.
+again resumes from the checkpoint.  A micro-batch takes up to
+:data:`tabulae.sources.tables.BATCH_BYTES` of the new files, however many they are.
 """
 
 from __future__ import annotations
