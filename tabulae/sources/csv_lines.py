@@ -80,7 +80,9 @@ def parse_data_lines(lines: DataFrame, fields: tuple[Field, ...], place: list[st
 
     texts = {f.name: F.get(F.col("_f"), i) for i, f in enumerate(fields)}
     typed, reasons = typed_and_reasons(texts, fields, F.size("_f") != len(fields))
-    out = parts.select(*place, *typed, reasons.alias("reasons"), F.col("line").alias("_line"))
+    # As the one element of an array, the reasons are found once a line: a filter on them is not
+    # moved below this step, where it would split the line again for every rule.
+    out = parts.select(*place, *typed, F.explode(F.array(reasons)).alias("reasons"), F.col("line").alias("_line"))
     valid = F.size("reasons") == 0
     return out.select(
         *place,

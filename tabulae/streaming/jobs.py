@@ -121,17 +121,15 @@ def corrected_table(spark: SparkSession, target: DataFrame, out: str, unkeyed_ou
 
 
 def ingest_lines(lines: DataFrame, kind: str, table: str, quarantine: str, checkpoint: str) -> None:
-    """Parse each micro-batch of CSV lines; valid rows to ``table``, the rest to ``quarantine``."""
+    """Parse each micro-batch of CSV lines once; valid rows to ``table``, the rest to ``quarantine``."""
     _, columns = ingest.KINDS[kind]
-
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        parsed = ingest.parse_kind(batch, kind)
-        return {
+    write = batch_writer(
+        lambda parsed: {
             table: parsed.filter(F.col("valid")).select("file_name", "line_no", *columns),
             quarantine: ingest.invalid_lines(parsed),
         }
-
-    run(_start(lines, "append", batch_writer(outputs), checkpoint))
+    )
+    run(_start(lines, "append", lambda batch, batch_id: write(ingest.parse_kind(batch, kind), batch_id), checkpoint))
 
 
 def ingested(spark: SparkSession, kind: str, table: str, checkpoint: str) -> DataFrame:
