@@ -30,6 +30,35 @@ def any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+# Hashes are marked in this many bits, 64 a row: a million short rows at most, however many hashes there are.
+_MARKS = 1 << 26
+
+
+def _near(df: DataFrame, code: Column, codes: DataFrame) -> DataFrame:
+    """``df`` with ``_near``: false for rows whose hash ``code`` is surely not in ``codes`` (a column ``_code``).
+
+    Each hash sets one of a fixed number of bits, which every task gets.  So most rows that
+    match nothing can be told without a shuffle, and only the others need an exact comparison.
+    A NULL hash is in no table.
+    """
+    slots = codes.select(F.pmod("_code", F.lit(_MARKS)).alias("_slot"))
+    marks = slots.groupBy(F.expr("_slot DIV 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits"))
+    placed = df.withColumn("_slot", F.pmod(code, F.lit(_MARKS))).withColumn("_word", F.expr("_slot DIV 64"))
+    near = F.expr("coalesce(shiftright(_bits, CAST(_slot % 64 AS INT)) & 1L = 1L, false)")
+    return placed.join(F.broadcast(marks), "_word", "left").select(*df.columns, near.alias("_near"))
+
+
+def with_near_keys(target: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``target`` with ``_near``: false for rows whose key is surely not among the keys of ``changed``.
+
+    Keys with a NULL part are among none.
+    """
+    kinds = dict(target.dtypes)  # equal values of other types have other hashes
+    codes = changed.select(*(F.col(k).try_cast(kinds[k]).alias(k) for k in keys)).filter(~any_null(keys))
+    code = F.when(~any_null(keys), F.xxhash64(*keys))
+    return _near(target, code, codes.select(F.xxhash64(*keys).alias("_code")))
+
+
 def latest_changes(
     changes: DataFrame,
     keys: Sequence[str],
@@ -64,7 +93,6 @@ def upsert(
     keys: Sequence[str],
     op: str = "op",
     delete_value: str = "delete",
-    null_spread: int = 1024,
 ) -> DataFrame:
     """Apply one deciding change per key to ``target``.
 
@@ -74,18 +102,15 @@ def upsert(
     one row with its values, a delete none.  Target rows without a decision
     stay as they are, repeats included.
 
-    The target is scanned once.  Its rows with a NULL key part can match
-    nothing, but would all hash to one shuffle partition; a salt join key,
-    taken from a hash of the whole row for those rows and 0 otherwise, spreads
-    them over ``null_spread`` partitions without changing which rows match.
+    Only target rows whose key may have a decision are shuffled to be compared;
+    the others, those with a NULL key part among them, pass by the join.
     """
     columns = target.columns
-    salt = F.when(any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(null_spread)))
-    salted = target.withColumn("_salt", F.coalesce(salt, F.lit(0).cast("bigint")))
-    matchers = decisions.select(*keys, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1)).alias("_salt"))
-    kept = salted.join(matchers, on=[*keys, "_salt"], how="left_anti").select(*columns)
+    placed = with_near_keys(target, decisions, keys)
+    apart = placed.filter("NOT _near").select(*columns)
+    kept = placed.filter("_near").join(decisions.select(*keys), on=list(keys), how="left_anti").select(*columns)
     added = decisions.filter(F.col(op) != F.lit(delete_value)).select(*columns)
-    return kept.unionByName(added)
+    return apart.unionByName(kept).unionByName(added)
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
