@@ -82,11 +82,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def parts_for(df: DataFrame) -> int:
-    """How many parts to lay a table out in: one for eight scan partitions, about 1 GB, and at least one a core."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions() // 8)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
