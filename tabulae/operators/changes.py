@@ -147,6 +147,26 @@ def diff_multisets(before: DataFrame, after: DataFrame, columns: Sequence[str] |
     )
 
 
+def _with_repeats(df: DataFrame) -> DataFrame:
+    """``df`` with ``_near``: false for rows that surely occur once.
+
+    Equal rows have equal hashes, so hashes are counted, which are much shorter than rows.
+    """
+    code = F.xxhash64(*df.columns)
+    codes = df.select(code.alias("_code")).groupBy("_code").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return _near(df, code, codes)
+
+
 def repeated_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    """Row values that occur more than once, NULL equal to NULL, with their count."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
+    """Row values that occur more than once, NULL equal to NULL, with their count.
+
+    Only rows that may have an equal one are grouped.
+    """
+    maybe = _with_repeats(df).filter("_near")
+    return maybe.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Every row value once, NULL equal to NULL; rows that surely occur once are not shuffled."""
+    placed = _with_repeats(df)
+    return placed.filter("NOT _near").select(*df.columns).unionByName(placed.filter("_near").select(*df.columns).distinct())

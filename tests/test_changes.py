@@ -62,3 +62,11 @@ def test_versions_are_compared_where_they_may_differ(spark):
     result = corrections.diff_versions(table, 0, 1, feed(spark, 7))
     assert shuffled_rows(spark, result) < 1000
     assert Counter(r.change for r in result.collect()) == {"removed": 7, "added": 4}
+
+
+def test_repeats_are_found_without_shuffling_whole_rows(spark):
+    rows = applications(spark, 3000)
+    twice = rows.union(rows.filter("id_ies = 3 OR cpf IS NULL"))
+    want = Counter({r: n for r, n in Counter(map(tuple, twice.collect())).items() if n > 1})
+    assert Counter({tuple(r)[:-1]: r.n for r in changes.repeated_rows(twice).collect()}) == want
+    assert Counter(map(tuple, changes.distinct_rows(twice).collect())) == Counter(set(map(tuple, twice.collect())))
