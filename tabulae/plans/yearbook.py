@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulae.functions.text import digits_only
@@ -40,21 +40,27 @@ def admissions_yearbook(sisu: DataFrame, prouni: DataFrame) -> DataFrame:
     People are counted without passing each of them to all sixteen kinds of subtotal:
     a person's records become the set of cells they lie in, which is no larger than the
     table itself, and the set's subtotals are listed once each and summed where they are.
+    Subtotals are numbered for that, since numbers are compared much faster than cells.
     """
     states = state_of_institutions(prouni)
     apps = sisu.select("id_ies", "ano", "sexo", "cpf").join(states, "id_ies", "left").withColumn("programa", F.lit("sisu"))
     grants = prouni.select(F.lit("prouni").alias("programa"), "ano", F.col("sigla_uf").alias("uf"), "sexo", "cpf")
-    columns = ["programa", "ano", "uf", F.upper("sexo").alias("sexo"), digits_only("cpf").alias("cpf")]
-    cells = apps.select(*columns).unionByName(grants.select(*columns)).groupBy(*DIMENSIONS, "cpf").agg(F.count(F.lit(1)).alias("n"))
-
-    sizes = cells.groupBy(*DIMENSIONS).agg(F.sum("n").alias("registros")).select(F.struct(*DIMENSIONS).alias("cell"), "registros")
-    records = sizes.select(F.explode(_with_subtotals(F.col("cell"))).alias("to"), "registros", F.lit(0).alias("pessoas"))
-    lives = cells.filter("cpf <> ''").groupBy("cpf").agg(F.collect_list(F.struct(*DIMENSIONS)).alias("cells"))
-    subtotals = F.array_distinct(F.flatten(F.transform("cells", _with_subtotals)))
-    people = lives.select(F.explode(subtotals).alias("to"), F.lit(0).alias("registros"), F.lit(1).alias("pessoas"))
+    columns = ["programa", "ano", "uf", F.upper("sexo").alias("sexo"), "cpf"]
+    rows = apps.select(*columns).unionByName(grants.select(*columns))
+
+    sizes = rows.groupBy(*DIMENSIONS).agg(F.count(F.lit(1)).alias("registros")).select(F.struct(*DIMENSIONS).alias("cell"), "registros")
+    listed = sizes.select("cell", "registros", F.explode(_with_subtotals(F.col("cell"))).alias("to"))
+    # One task numbers them: there are as many as lines in the yearbook, however many records.
+    listed = listed.withColumn("_no", F.dense_rank().over(Window.orderBy("to")))
+    numbers = listed.groupBy("cell").agg(F.collect_list("_no").alias("_numbers"))
+
+    lives = rows.select(F.struct(*DIMENSIONS).alias("cell"), digits_only("cpf").alias("cpf")).filter("cpf <> ''").distinct()
+    sets = lives.join(F.broadcast(numbers), "cell").groupBy("cpf").agg(F.collect_list("_numbers").alias("_sets"))
+    people = sets.select(F.explode(F.array_distinct(F.flatten("_sets"))).alias("_no")).groupBy("_no").agg(F.count(F.lit(1)).alias("pessoas"))
     keys = [name for pair in zip(_FLAGS, DIMENSIONS, strict=True) for name in pair]
-    both = records.unionByName(people).select(*(F.col(f"to.{key}") for key in keys), "registros", "pessoas")
-    return both.groupBy(*keys).agg(F.sum("registros").alias("registros"), F.sum("pessoas").alias("pessoas"))
+    records = listed.groupBy("_no", "to").agg(F.sum("registros").alias("registros"))
+    both = records.join(people, "_no", "left")
+    return both.select(*(F.col(f"to.{key}") for key in keys), "registros", F.coalesce("pessoas", F.lit(0).cast("bigint")).alias("pessoas"))
 
 
 # --- What the yearbook holds, as DuckDB SQL over the raw tables ------------------------------
