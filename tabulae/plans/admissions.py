@@ -85,12 +85,16 @@ def _with_clean_id(sisu: DataFrame, name: str = "cpf_norm") -> DataFrame:
 
 
 def applications_per_person(sisu: DataFrame) -> DataFrame:
-    """Rows, distinct years and institutions, first and last year per cleaned id."""
-    people = _with_clean_id(sisu)
+    """Rows, distinct years and institutions, first and last year per cleaned id.
+
+    Rows are first counted per id, year and institution, so the sets of a person's years and
+    institutions are no longer than the lists of all years and institutions.
+    """
+    people = summaries.count_by(_with_clean_id(sisu), ["cpf_norm", "ano", "id_ies"], "_n")
     return people.groupBy(F.col("cpf_norm").alias("cpf")).agg(
-        F.count(F.lit(1)).alias("n_inscricoes"),
-        F.count_distinct("ano").alias("n_anos"),
-        F.count_distinct("id_ies").alias("n_ies"),
+        F.sum("_n").alias("n_inscricoes"),
+        F.size(F.collect_set("ano")).cast("bigint").alias("n_anos"),
+        F.size(F.collect_set("id_ies")).cast("bigint").alias("n_ies"),
         F.min("ano").alias("primeiro_ano"),
         F.max("ano").alias("ultimo_ano"),
     )
