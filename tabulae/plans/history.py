@@ -36,11 +36,13 @@ def application_history(sisu: DataFrame, feed: DataFrame) -> DataFrame:
     is NULL for rows held since before all changes, ``ate`` for those still held.
 
     Only applications that were changed are put in order.  All others, the bulk of the
-    table, pass through as they are once repeated rows are gone.  Changes without a full
-    key add their row for good.
+    table, pass through as they are once repeated rows are gone, most of them without a
+    shuffle.  Changes without a full key add their row for good.
     """
     keyed = ~changes.any_null(APPLICATION_KEY)
-    raw = sisu.select(*SISU_COLUMNS).distinct()
+    placed = changes.with_near_keys(sisu.select(*SISU_COLUMNS), feed, APPLICATION_KEY)
+    apart = changes.distinct_rows(placed.filter(keyed & ~F.col("_near")).select(*SISU_COLUMNS))
+    near = placed.filter("_near").select(*SISU_COLUMNS).distinct()
     rest = [c for c in SISU_COLUMNS if c not in APPLICATION_KEY]
     decided = (
         feed.filter(keyed)
@@ -51,10 +53,10 @@ def application_history(sisu: DataFrame, feed: DataFrame) -> DataFrame:
     states = decided.withColumn("ate", F.coalesce(after, _moment(NEVER))).filter("_win.op <> 'delete'")
     states = states.select(*APPLICATION_KEY, *(F.col(f"_win.{c}").alias(c) for c in rest), "desde", "ate").select(*SISU_COLUMNS, "desde", "ate")
     changed = decided.groupBy(*APPLICATION_KEY).agg(F.min("desde").alias("ate"))
-    # Keys with a NULL part match nothing, and would all meet in few tasks of the join.
-    first = raw.filter(keyed).join(changed, APPLICATION_KEY, "left").select(*SISU_COLUMNS, _moment(ALWAYS).alias("desde"), "ate")
-    untouched = first.filter("ate IS NULL").select(*SISU_COLUMNS, F.lit(None).cast("timestamp").alias("desde"), "ate")
-    unkeyed = raw.filter(~keyed).select("*", _moment(ALWAYS).alias("desde"), _moment(NEVER).alias("ate"))
+    first = near.join(changed, APPLICATION_KEY, "left").select(*SISU_COLUMNS, _moment(ALWAYS).alias("desde"), "ate")
+    always = F.lit(None).cast("timestamp")
+    untouched = first.filter("ate IS NULL").select(*SISU_COLUMNS).unionByName(apart).select("*", always.alias("desde"), always.alias("ate"))
+    unkeyed = sisu.select(*SISU_COLUMNS).filter(~keyed).distinct().select("*", _moment(ALWAYS).alias("desde"), _moment(NEVER).alias("ate"))
     added = feed.filter(~keyed & (F.col("op") == "upsert")).groupBy(*SISU_COLUMNS).agg(F.min("changed_at").alias("desde"))
     added = added.withColumn("ate", _moment(NEVER))
     moving = first.filter("ate IS NOT NULL").unionByName(states).unionByName(unkeyed).unionByName(added)
