@@ -2,8 +2,13 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tabulae.operators import changes
 from tabulae.plans import corrections
+from tabulae.plans.admissions import applications_per_person
+from tabulae.plans.history import application_history
+from tabulae.plans.yearbook import admissions_yearbook
 from tabulae.session import fresh_dir
 from tabulae.sources.snapshots import VersionedTable
 from tabulae.sources.tables import SISU_FIELDS, ddl
@@ -70,3 +75,25 @@ def test_repeats_are_found_without_shuffling_whole_rows(spark):
     want = Counter({r: n for r, n in Counter(map(tuple, twice.collect())).items() if n > 1})
     assert Counter({tuple(r)[:-1]: r.n for r in changes.repeated_rows(twice).collect()}) == want
     assert Counter(map(tuple, changes.distinct_rows(twice).collect())) == Counter(set(map(tuple, twice.collect())))
+
+
+def test_history_shuffles_only_what_may_change(spark):
+    held = application_history(applications(spark, 20000).filter("cpf IS NOT NULL"), feed(spark, 7))
+    hashes_aside = held.filter("desde IS NOT NULL OR ate IS NOT NULL")
+    assert shuffled_rows(spark, hashes_aside) < 100
+    assert Counter((r.desde is None, r.ate is None) for r in held.collect()) == {(True, True): 19793, (True, False): 7, (False, True): 4}
+
+
+def test_a_person_is_counted_without_repeating_rows(spark):
+    result = applications_per_person(applications(spark, 1000).withColumn("cpf", F.expr("CAST(id_ies % 2 AS string)")))
+    assert shuffled_rows(spark, result) < 1000
+    assert {tuple(r) for r in result.collect()} == {("0", 556, 1, 5, 2020, 2020), ("1", 444, 1, 4, 2020, 2020)}
+
+
+def test_someone_with_very_many_cells_counts_once_in_each_subtotal(spark):
+    years = spark.range(3000).selectExpr("CAST(id AS smallint) AS ano", "1 AS id_ies", "IF(id % 2 = 0, 'f', NULL) AS sexo", "'1' AS cpf")
+    grants = spark.createDataFrame([(2020, "SP", 1, "F", "1")], "ano smallint, sigla_uf string, id_ies int, sexo string, cpf string")
+    book = admissions_yearbook(years, grants)
+    assert book.agg(F.min("pessoas"), F.max("pessoas"), F.max("registros")).first()[:] == (1, 1, 3001)
+    whole = book.filter("todos_programa AND todos_ano AND todos_uf AND NOT todos_sexo")
+    assert {(r.sexo, r.registros, r.pessoas) for r in whole.collect()} == {("F", 1501, 1), (None, 1500, 1)}
