@@ -22,6 +22,8 @@ same folders resumes where the previous run stopped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +33,31 @@ from tabulae.plans import ages, corrections, ingest
 from tabulae.sources.tables import APPLICATION_KEY, SISU_COLUMNS
 from tabulae.streaming.batches import batch_writer, read_committed, read_current, run, update_writer
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def _start(stream: DataFrame, mode: str, writer, checkpoint: str):
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+# State is kept in as many parts as the session has shuffle partitions, and every batch opens and saves each
+# part.  Running sums by course, institution or year have few groups, so they are kept in no more than this.
+FEW_STATE_PARTS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to ``most`` for a while, if given."""
+    before = spark.conf.get(_PARTITIONS)
+    if most is not None and most < int(before):
+        spark.conf.set(_PARTITIONS, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
+
+def _start(stream: DataFrame, mode: str, writer, checkpoint: str, state_parts: int | None = None):
+    """Start a query; one that resumes keeps the number of state parts that its checkpoint has."""
+    query = stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
+    with _shuffle_partitions(stream.sparkSession, state_parts):  # the query takes its settings as it starts
+        return query.trigger(availableNow=True).start()
 
 
 # --- running counts -------------------------------------------------------------------------
@@ -48,7 +66,7 @@ def _start(stream: DataFrame, mode: str, writer, checkpoint: str):
 def count_applications(applications: DataFrame, out: str, checkpoint: str) -> None:
     """Keep the number of applications per (year, institution) current."""
     counts = applications.groupBy("ano", "id_ies").agg(F.count(F.lit(1)).alias("total"))
-    run(_start(counts, "update", update_writer(out, ["ano", "id_ies"]), checkpoint))
+    run(_start(counts, "update", update_writer(out, ["ano", "id_ies"]), checkpoint, FEW_STATE_PARTS))
 
 
 def current_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
@@ -66,7 +84,7 @@ def age_by_course(
     sums = stacked.groupBy("curso", "id_ies").agg(
         F.count("idade").alias("total_pessoas"), F.sum("idade").alias("soma_idade")
     )
-    run(_start(sums, "update", update_writer(out, ["curso", "id_ies"]), checkpoint))
+    run(_start(sums, "update", update_writer(out, ["curso", "id_ies"]), checkpoint, FEW_STATE_PARTS))
 
 
 def current_age_by_course(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:

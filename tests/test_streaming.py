@@ -1,5 +1,7 @@
 """Streaming jobs stopped and restarted give the batch result, nothing twice."""
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -162,3 +164,20 @@ def test_many_small_files_share_a_batch(spark):
     assert last_committed(spark, small_checkpoint) == 4
     results = [jobs.current_counts(spark, *where).collect() for where in ((out, checkpoint), (small, small_checkpoint))]
     assert sorted(results[0]) == sorted(results[1]) and len(results[0]) == 5
+
+
+def test_running_counts_keep_their_state_in_few_parts(spark):
+    landing, out, checkpoint = (fresh_dir(spark, name) for name in ("landing", "counts", "ckpt"))
+    schema = "ano smallint, id_ies int"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        for _ in range(2):
+            spark.createDataFrame([(2019, k) for k in range(50)], schema).coalesce(1).write.mode("append").parquet(landing)
+            jobs.count_applications(spark.readStream.schema(schema).parquet(landing), out, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(parts) == jobs.FEW_STATE_PARTS
+    assert {r.total for r in jobs.current_counts(spark, out, checkpoint).collect()} == {2}
