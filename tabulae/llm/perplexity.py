@@ -42,6 +42,8 @@ CLASSES = 32
 LANGUAGES = 256
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
+# How much text is measured at once: its arrays are many times as large, and each task has its own.
+MEASURE_BYTES = SLICE_BYTES // 4
 MAX_REPEAT_PERCENT = 30
 # A band ends at the lower quartile of perplexity divided by the first and at the upper one times the
 # second.  Good texts that quote passages in other languages reach 2.6 times the quartile.
@@ -217,7 +219,7 @@ def measure(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
         for batch in batches:
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), MEASURE_BYTES):
                 part = batch.slice(lo, hi - lo)
                 words = find_words(part.column("text"))
                 rows = []
@@ -254,18 +256,43 @@ def measure(docs: DataFrame) -> DataFrame:
 # A word or pair of one text: its place in its part of the table, how often the text has it, and the text's number.
 _ENTRY = np.dtype([("key", "<u4"), ("n", "<u4"), ("text", "<u2"), ("pair", "u1")])
 _TEXTS = 1 << 16
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """Entries sorted by key, as differences, byte position by byte position."""
-    entries["key"][1:] = np.diff(entries["key"])
-    return pa.compress(entries.view(np.uint8).reshape(len(entries), -1).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, n * _ENTRY.itemsize, codec="zstd", asbytes=True), np.uint8)
-    entries = np.ascontiguousarray(planes.reshape(_ENTRY.itemsize, n).T).view(_ENTRY).ravel()
-    entries["key"] = np.cumsum(entries["key"], dtype=np.uint32)
+_PLANES = pa.list_(pa.binary())
+
+
+def _planes(values: np.ndarray) -> list[bytes]:
+    """Integers byte position by byte position, each packed by itself, since the higher ones repeat most."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return [pa.compress(np.ascontiguousarray(plane), codec="zstd", asbytes=True) for plane in planes]
+
+
+def _values(planes: Iterator[bytes], n: int, kind: str) -> np.ndarray:
+    """``n`` integers from the next of the planes."""
+    taken = [pa.decompress(next(planes), n, codec="zstd", asbytes=True) for _ in range(np.dtype(kind).itemsize)]
+    return np.stack([np.frombuffer(plane, np.uint8) for plane in taken], axis=-1).reshape(-1).view(kind)
+
+
+def _pack(entries: np.ndarray) -> list[bytes]:
+    """Entries sorted by key and text; a key that several texts have is kept once, and texts as differences."""
+    key, text, pair = (np.ascontiguousarray(entries[c]) for c in ("key", "text", "pair"))
+    new = np.ones(len(entries), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])
+    steps = np.diff(text, prepend=text[:1])[~new]
+    parts = np.packbits(new), np.packbits(pair[new]), np.diff(key[new], prepend=np.uint32(0)), text[new], steps, entries["n"].copy()
+    return [plane for part in parts for plane in _planes(part)]
+
+
+def _unpack(packed: list[bytes], n: int) -> np.ndarray:
+    planes = iter(packed)
+    new = np.unpackbits(_values(planes, (n + 7) // 8, "u1"), count=n).astype(bool)
+    runs, run = np.count_nonzero(new), np.cumsum(new) - 1
+    entries = np.empty(n, dtype=_ENTRY)
+    entries["pair"] = np.unpackbits(_values(planes, (runs + 7) // 8, "u1"), count=runs)[run]
+    entries["key"] = np.cumsum(_values(planes, runs, "<u4"), dtype=np.uint32)[run]
+    first, steps = _values(planes, runs, "<u2"), np.zeros(n, dtype=np.uint16)
+    steps[~new] = _values(planes, n - runs, "<u2")
+    steps = np.cumsum(steps, dtype=np.uint16)
+    entries["text"] = (first - steps[new])[run] + steps
+    entries["n"] = _values(planes, n, "<u4")
     return entries
 
 
@@ -291,9 +318,9 @@ def _word_entries(part: pa.RecordBatch, shards: int) -> pa.RecordBatch:
         if b > a:
             some = entries[a:b]
             there, some["text"] = np.unique(some["text"], return_inverse=True)
-            rows.append((shard, int(ids[0]), b - a, ids[there].tobytes(), _pack(some)))
+            rows.append((shard, int(ids[0]), b - a, _planes(np.diff(ids[there], prepend=np.int64(0))), _pack(some)))
     columns = zip(*rows, strict=True) if rows else [[]] * 5
-    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    kinds = (pa.int32(), pa.int64(), pa.int64(), _PLANES, _PLANES)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["shard", "sender", "n", "ids", "entries"])
 
 
@@ -319,11 +346,10 @@ def _sum_logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sender, n, ids, packed in held:
         entries = _unpack(packed, n)
         logs = entries["n"] * np.log(counts[np.searchsorted(keys, entries["key"])] - DISCOUNT * entries["pair"])
-        sums = [np.bincount(entries["text"], logs * (entries["pair"] == k), minlength=len(ids) // 8) for k in (0, 1)]
+        sums = [np.bincount(entries["text"], logs * (entries["pair"] == k)) for k in (0, 1)]
         packed = pa.compress(np.stack(sums).astype("<f4").tobytes(), codec="zstd", asbytes=True)
-        ids = pa.compress(ids, codec="zstd", asbytes=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([sender]), pa.array([len(sums[0])]), pa.array([ids], pa.binary()), pa.array([packed], pa.binary())], ["sender", "n", "ids", "sums"]
+            [pa.array([sender]), pa.array([len(sums[0])]), pa.array([ids], _PLANES), pa.array([packed], pa.binary())], ["sender", "n", "ids", "sums"]
         )
 
 
@@ -332,7 +358,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for sender, n, ids, sums in zip(*(batch.column(c).to_pylist() for c in ("sender", "n", "ids", "sums")), strict=True):
-            ids = np.frombuffer(pa.decompress(ids, 8 * n, codec="zstd", asbytes=True), np.int64)
+            ids = np.cumsum(_values(iter(ids), n, "<i8"))
             sums = np.frombuffer(pa.decompress(sums, 8 * n, codec="zstd", asbytes=True), "<f4").reshape(2, n).astype(float)
             if sender in totals:
                 ids, sums = np.concatenate((totals[sender][0], ids)), np.concatenate((totals[sender][1], sums), axis=1)
@@ -357,8 +383,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for at in range(lo, hi, _TEXTS):
                     yield _word_entries(batch.slice(at, min(hi - at, _TEXTS)), shards)
 
-    sent = docs.select("doc_id", "text", "language").mapInArrow(send, "shard int, sender long, n long, ids binary, entries binary")
-    sums = sent.repartition(shards, "shard").mapInArrow(_sum_logs, "sender long, n long, ids binary, sums binary")
+    sent = docs.select("doc_id", "text", "language").mapInArrow(send, "shard int, sender long, n long, ids array<binary>, entries array<binary>")
+    sums = sent.repartition(shards, "shard").mapInArrow(_sum_logs, "sender long, n long, ids array<binary>, sums binary")
     return sums.repartition(shards, "sender").mapInArrow(_add_up, "doc_id long, words double, pairs double")
 
 

@@ -79,5 +79,19 @@ def test_log_counts_equal_a_plain_count(spark):
         assert np.isclose(row.pairs, sum(np.log(twos[p] - perplexity.DISCOUNT) for p in pairwise(words[i])))
 
 
+def test_packed_words_are_short_and_come_back_whole():
+    rng = np.random.default_rng(3)
+    # Made up for the test: half the entries are words of one text, the others are in many texts.
+    keys = np.concatenate((rng.integers(1 << 32, size=20_000), np.repeat(rng.integers(1 << 32, size=100), 200)))
+    entries = np.zeros(len(keys), dtype=perplexity._ENTRY)
+    entries["key"], entries["n"], entries["pair"] = keys, rng.geometric(0.8, len(keys)), keys % 2
+    entries["text"] = rng.integers(5_000, size=len(keys))
+    entries = np.sort(entries, order=["key", "text"])
+    packed = perplexity._pack(entries.copy())
+    assert np.array_equal(perplexity._unpack(packed, len(entries)), entries)
+    assert len(b"".join(packed)) < 2.9 * len(entries)
+    assert len(perplexity._unpack(perplexity._pack(entries[:1].copy()), 1)) == 1
+
+
 def test_empty_table(spark):
     assert perplexity.judge(frame(spark, [])).count() == 0
