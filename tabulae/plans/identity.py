@@ -9,6 +9,8 @@ share a placeholder birth date.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +22,25 @@ _PERSON = ["sexo", "data_nascimento"]
 
 def visible_id(col: Column | str) -> Column:
     """The decimal digits and asterisks of an id."""
-    return F.regexp_replace(col, r"[^\p{Nd}*]", "")
+    # Nearly all ids have dots and a hyphen at most, which plain replacement takes out in a fraction of the time.
+    plain = F.replace(F.replace(col, F.lit("."), F.lit("")), F.lit("-"), F.lit(""))
+    return F.when(plain.rlike(r"^[\p{Nd}*]*\z"), plain).otherwise(F.regexp_replace(plain, r"[^\p{Nd}*]", ""))
 
 
-def _shape(col: Column) -> Column:
-    """Where an id is hidden: its digits become zeros."""
-    return F.regexp_replace(col, r"\p{Nd}", "0")
+# A letter for each place of an id, to name the ones that a masked id shows.
+_PLACES = "abcdefghijk"
 
 
-def _masked_as(full: Column, shape: Column) -> Column:
-    """``full`` with an asterisk wherever ``shape`` has one."""
+def _shape(masked: Column) -> Column:
+    """Where an id is hidden: a letter per visible place, an asterisk for each other one."""
+    return F.concat(
+        *[F.when(F.substring(masked, i, 1) == "*", "*").otherwise(letter) for i, letter in enumerate(_PLACES, 1)]
+    )
 
-    def character(place: int) -> Column:
-        return F.when(F.substring(shape, place, 1) == "*", "*").otherwise(F.substring(full, place, 1))
 
-    return F.concat(*map(character, range(1, ID_DIGITS + 1)))
+def _masked_as(full: Column, shape: Column) -> Column:
+    """``full`` with an asterisk wherever ``shape`` has one."""
+    return F.call_function("translate", shape, F.lit(_PLACES), full)
 
 
 def is_full(visible: str) -> Column:
@@ -48,6 +54,11 @@ def is_masked(visible: str) -> Column:
     return (F.length(col) == ID_DIGITS) & col.contains("*") & col.rlike(r"\p{Nd}")
 
 
+def _may_be_masked(col: str) -> Column:
+    """Whether an id as published has an asterisk; far cheaper to tell than its visible digits."""
+    return F.coalesce(F.col(col).contains("*"), F.lit(False))
+
+
 def resolve_masked_ids(records: DataFrame) -> DataFrame:
     """The full id behind each masked id, sex and birth date, if exactly one fits.
 
@@ -56,20 +67,27 @@ def resolve_masked_ids(records: DataFrame) -> DataFrame:
     different full ids fit (``n_candidatos``) and the id (``cpf``), NULL unless one alone
     fits.
     """
-    known = records.select(visible_id("cpf").alias("_id"), F.upper("sexo").alias("sexo"), "data_nascimento")
-    counted = summaries.count_by(known.dropna(), ["_id", *_PERSON], "n_registros")
-    masked = counted.filter(is_masked("_id")).withColumnRenamed("_id", "cpf_mascarado")
-    full = counted.filter(is_full("_id")).select("_id", *_PERSON)
-    # At most 2^11 ways to hide digits, and in practice a few.
-    shapes = masked.select(*_PERSON, _shape(F.col("cpf_mascarado")).alias("_shape")).distinct()
-    fits = (
-        full.join(shapes, _PERSON)
-        .groupBy(*_PERSON, _masked_as(F.col("_id"), F.col("_shape")).alias("cpf_mascarado"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_only"))
+
+    def known(kind: Column) -> DataFrame:
+        # As the one element of an array, the visible id is found once a row, also where it is filtered on.
+        visible = F.explode(F.array(visible_id("cpf"))).alias("_id")
+        return records.dropna(subset=["cpf", *_PERSON]).filter(kind).select(visible, F.upper("sexo").alias("sexo"), "data_nascimento")
+
+    key = ["cpf_mascarado", *_PERSON]
+    hidden = known(_may_be_masked("cpf")).filter(is_masked("_id")).withColumnRenamed("_id", "cpf_mascarado")
+    masked = summaries.count_by(hidden, key, "n_registros")
+    # At most 2^11 ways to hide digits, and in practice a few, for each sex and day of birth: small enough to broadcast.
+    shapes = hidden.select(*_PERSON, _shape(F.col("cpf_mascarado")).alias("_shape")).distinct()
+    full = known(~_may_be_masked("cpf")).filter(is_full("_id")).join(F.broadcast(shapes), _PERSON)
+    # Most full ids stand behind no masked one.  They are dropped as they stream past the masked ids,
+    # so only those that fit are told apart and counted.
+    fitting = full.select(_masked_as(F.col("_id"), F.col("_shape")).alias("cpf_mascarado"), *_PERSON, "_id").join(
+        masked.select(*key).hint("shuffle_hash"), key, "left_semi"
     )
+    fits = fitting.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_only"))
     found = F.coalesce("_n", F.lit(0))
-    return masked.join(fits, ["cpf_mascarado", *_PERSON], "left").select(
-        "cpf_mascarado", *_PERSON, "n_registros", found.cast("bigint").alias("n_candidatos"), F.when(found == 1, F.col("_only")).alias("cpf")
+    return masked.join(fits, key, "left").select(
+        *key, "n_registros", found.cast("bigint").alias("n_candidatos"), F.when(found == 1, F.col("_only")).alias("cpf")
     )
 
 
@@ -81,54 +99,65 @@ def attribute_records(sisu: DataFrame, prouni: DataFrame) -> DataFrame:
     ``data_nascimento``, ``mascarado`` (whether digits are hidden) and ``pessoa``, the full id,
     NULL if the record can't be given to anyone.
     """
-    apps = sisu.distinct().select(
-        F.lit("sisu").alias("fonte"), "ano", "id_ies", F.col("nome_curso").alias("curso"), "cpf", "sexo", "data_nascimento"
-    )
-    grants = prouni.distinct().select(F.lit("prouni").alias("fonte"), "ano", "id_ies", "curso", "cpf", "sexo", "data_nascimento")
     resolved = resolve_masked_ids(sisu.select("cpf", *_PERSON).unionByName(prouni.select("cpf", *_PERSON)))
     resolved = resolved.filter("cpf IS NOT NULL").select(
-        F.col("cpf_mascarado").alias("_id"), F.col("sexo").alias("_sexo"), "data_nascimento", F.col("cpf").alias("_found")
+        F.col("cpf_mascarado").alias("_id"), F.col("sexo").alias("_sexo"), "data_nascimento", F.col("cpf").alias("pessoa")
     )
-    records = apps.unionByName(grants).withColumns({"_id": visible_id("cpf"), "_sexo": F.upper("sexo")})
-    records = records.withColumn("mascarado", F.coalesce(is_masked("_id"), F.lit(False)))
-    # Only masked records are looked up; the others pass by the join.
-    hidden = records.filter("mascarado").join(resolved, ["_id", "_sexo", "data_nascimento"], "left").withColumn("pessoa", F.col("_found"))
-    shown = records.filter("NOT mascarado").withColumn("pessoa", F.when(is_full("_id"), F.col("_id")))
+
+    def records(kind: Column) -> DataFrame:
+        apps = sisu.filter(kind).distinct().select(
+            F.lit("sisu").alias("fonte"), "ano", "id_ies", F.col("nome_curso").alias("curso"), "cpf", "sexo", "data_nascimento"
+        )
+        grants = prouni.filter(kind).distinct().select(
+            F.lit("prouni").alias("fonte"), "ano", "id_ies", "curso", "cpf", "sexo", "data_nascimento"
+        )
+        return apps.unionByName(grants).withColumn("_id", visible_id("cpf"))
+
+    # Only records with an asterisk are looked up; the others pass by the join.
+    hidden = records(_may_be_masked("cpf")).withColumns({"_sexo": F.upper("sexo"), "mascarado": is_masked("_id")})
+    hidden = hidden.join(resolved, ["_id", "_sexo", "data_nascimento"], "left")
+    shown = records(~_may_be_masked("cpf")).withColumns({"mascarado": F.lit(False), "pessoa": F.when(is_full("_id"), F.col("_id"))})
     columns = ["fonte", "ano", "id_ies", "curso", "cpf", "sexo", "data_nascimento", "mascarado", "pessoa"]
     return hidden.select(*columns).unionByName(shown.select(*columns))
 
 
-def person_registry(attributed: DataFrame) -> DataFrame:
+def person_registry(attributed: DataFrame, save: Callable[[DataFrame], DataFrame] = lambda people: people) -> DataFrame:
     """One settled record per person, from the records of `attribute_records`.
 
     Sex and birth date are those that most of a person's records give, NULL if several tie.
+    They are counted only for people whose records disagree.  The summary of all people is
+    read twice; ``save``, if given, stores it and returns it read back.
     """
     given = attributed.filter("pessoa IS NOT NULL").select(
         F.col("pessoa").alias("cpf"), F.upper("sexo").alias("sexo"), "data_nascimento", "fonte", "ano", "mascarado"
     )
 
     def years(source: str) -> Column:
-        return F.array_sort(F.collect_set(F.when(F.col("fonte") == source, F.col("ano")))).alias(f"anos_{source}")
-
-    people = given.groupBy("cpf").agg(
-        F.count(F.lit(1)).alias("n_registros"), F.count_if("mascarado").alias("n_mascarados"), years("sisu"), years("prouni")
-    )
-    sexes = summaries.clear_mode(given, ["cpf"], "sexo")
-    births = summaries.clear_mode(given, ["cpf"], "data_nascimento", "n_nascimentos")
-    return (
-        people.join(sexes, "cpf", "left")
-        .join(births, "cpf", "left")
-        .select(
-            "cpf",
-            "sexo",
-            "data_nascimento",
-            F.coalesce("n_nascimentos", F.lit(0)).cast("bigint").alias("n_nascimentos"),
-            "n_registros",
-            "n_mascarados",
-            "anos_sisu",
-            "anos_prouni",
+        return F.sort_array(F.collect_set(F.when(F.col("fonte") == source, F.col("ano")))).alias(f"anos_{source}")
+
+    people = save(
+        given.groupBy("cpf").agg(
+            F.min("sexo").alias("sexo"),
+            F.min("data_nascimento").alias("data_nascimento"),
+            F.coalesce(
+                (F.min("sexo") != F.max("sexo")) | (F.min("data_nascimento") != F.max("data_nascimento")), F.lit(False)
+            ).alias("_disagree"),
+            F.count(F.lit(1)).alias("n_registros"),
+            F.count_if("mascarado").alias("n_mascarados"),
+            years("sisu"),
+            years("prouni"),
         )
     )
+    columns = ["cpf", "sexo", "data_nascimento", "n_nascimentos", "n_registros", "n_mascarados", "anos_sisu", "anos_prouni"]
+    agreed = people.filter("NOT _disagree").withColumn("n_nascimentos", F.col("data_nascimento").isNotNull().cast("bigint"))
+    disputed = people.filter("_disagree").drop("sexo", "data_nascimento")
+    votes = given.join(disputed.select("cpf"), "cpf", "left_semi")
+    settled = (
+        disputed.join(summaries.clear_mode(votes, ["cpf"], "sexo"), "cpf", "left")
+        .join(summaries.clear_mode(votes, ["cpf"], "data_nascimento", "n_nascimentos"), "cpf", "left")
+        .withColumn("n_nascimentos", F.coalesce("n_nascimentos", F.lit(0)).cast("bigint"))
+    )
+    return agreed.select(*columns).unionByName(settled.select(*columns))
 
 
 # --- What these analyses return, as DuckDB SQL over the raw tables ----------------------------

@@ -63,6 +63,27 @@ def test_registry_settles_people_and_sets_the_rest_aside(spark):
     attributed.unpersist()
 
 
+def test_votes_are_counted_only_where_records_disagree(spark, monkeypatch):
+    counted = []
+    clear = identity.summaries.clear_mode
+    monkeypatch.setattr(identity.summaries, "clear_mode", lambda df, *rest: counted.append(df) or clear(df, *rest))
+    sisu = apps(spark, [
+        (2020, "11122233344", "F", BORN),
+        (2021, "111.222.333-44", "f", BORN),
+        (2020, "55522233344", "F", None),
+        (2020, "99922233344", "F", BORN),
+        (2021, "99922233344", "F", OTHER),
+        (2022, " 999 222 333/44", None, OTHER),
+    ])
+    found = identity.person_registry(identity.attribute_records(sisu, grants(spark, [])))
+    assert sorted((r.cpf, r.sexo, r.data_nascimento, r.n_nascimentos, r.n_registros) for r in found.collect()) == [
+        ("11122233344", "F", BORN, 1, 2),
+        ("55522233344", "F", None, 0, 1),
+        ("99922233344", "F", OTHER, 2, 3),
+    ]
+    assert [{r.cpf for r in df.collect()} for df in counted] == [{"99922233344"}] * 2
+
+
 def test_clear_mode(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", 1), ("b", 2), ("b", None), ("c", None)], "k string, v int")
     assert sorted(tuple(r) for r in clear_mode(df, ["k"], "v", "n").collect()) == [("a", 1, 2), ("b", None, 2)]
