@@ -54,6 +54,11 @@ def is_masked(visible: str) -> Column:
     return (F.length(col) == ID_DIGITS) & col.contains("*") & col.rlike(r"\p{Nd}")
 
 
+def _once(col: Column) -> Column:
+    """``col`` as the one element of an array: found once a row, where filters on it would find it again."""
+    return F.explode(F.array(col))
+
+
 def _may_be_masked(col: str) -> Column:
     """Whether an id as published has an asterisk; far cheaper to tell than its visible digits."""
     return F.coalesce(F.col(col).contains("*"), F.lit(False))
@@ -69,9 +74,8 @@ def resolve_masked_ids(records: DataFrame) -> DataFrame:
     """
 
     def known(kind: Column) -> DataFrame:
-        # As the one element of an array, the visible id is found once a row, also where it is filtered on.
-        visible = F.explode(F.array(visible_id("cpf"))).alias("_id")
-        return records.dropna(subset=["cpf", *_PERSON]).filter(kind).select(visible, F.upper("sexo").alias("sexo"), "data_nascimento")
+        rows = records.dropna(subset=["cpf", *_PERSON]).filter(kind)
+        return rows.select(_once(visible_id("cpf")).alias("_id"), F.upper("sexo").alias("sexo"), "data_nascimento")
 
     key = ["cpf_mascarado", *_PERSON]
     hidden = known(_may_be_masked("cpf")).filter(is_masked("_id")).withColumnRenamed("_id", "cpf_mascarado")
@@ -81,7 +85,7 @@ def resolve_masked_ids(records: DataFrame) -> DataFrame:
     full = known(~_may_be_masked("cpf")).filter(is_full("_id")).join(F.broadcast(shapes), _PERSON)
     # Most full ids stand behind no masked one.  They are dropped as they stream past the masked ids,
     # so only those that fit are told apart and counted.
-    fitting = full.select(_masked_as(F.col("_id"), F.col("_shape")).alias("cpf_mascarado"), *_PERSON, "_id").join(
+    fitting = full.select(_once(_masked_as(F.col("_id"), F.col("_shape"))).alias("cpf_mascarado"), *_PERSON, "_id").join(
         masked.select(*key).hint("shuffle_hash"), key, "left_semi"
     )
     fits = fitting.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_only"))
