person_registry: compare only records that may be repeated

Symptom: person_registry spills to disk, since each task holds whole records, long quota texts included, to drop repeated ones.
Evidence: on 30 times the small tables (8 cores, 2 GB heap) it spilled 3,028 MB, 2,090 MB of it while dropping repeats, and shuffled 2,913 MB; the largest task held 528 MB.
Fix: attribute_records finds repeats by changes.distinct_rows, which counts short hashes and compares only rows whose hash occurs twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2069 -> 1660 s, shuffle 9.91 -> 6.37 GB, spill 3.56 -> 0.00 GB, read 8.00 -> 10.35 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 885 -> 571 MB; at 6 GB of input CPU 10781 -> 8550 s, shuffle 60.88 -> 40.08 GB, spill 21.31 -> 0.00 GB, read 49.22 -> 62.44 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 885 -> 740 MB; with hot keys, at 1 GB of input CPU 1892 -> 1771 s, shuffle 9.90 -> 6.34 GB, spill 3.53 -> 0.00 GB, read 8.00 -> 10.32 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 885 -> 571 MB.

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.operators import summaries
+from tabulae.operators import changes, summaries
 
 ID_DIGITS = 11
 _PERSON = ["sexo", "data_nascimento"]
@@ -108,11 +108,14 @@ def attribute_records(sisu: DataFrame, prouni: DataFrame) -> DataFrame:
         F.col("cpf_mascarado").alias("_id"), F.col("sexo").alias("_sexo"), "data_nascimento", F.col("cpf").alias("pessoa")
     )
 
+    # Few records are repeated, so only those that may be are gathered and compared as whole rows.
+    different_apps, different_grants = changes.distinct_rows(sisu), changes.distinct_rows(prouni)
+
     def records(kind: Column) -> DataFrame:
-        apps = sisu.filter(kind).distinct().select(
+        apps = different_apps.filter(kind).select(
             F.lit("sisu").alias("fonte"), "ano", "id_ies", F.col("nome_curso").alias("curso"), "cpf", "sexo", "data_nascimento"
         )
-        grants = prouni.filter(kind).distinct().select(
+        grants = different_grants.filter(kind).select(
             F.lit("prouni").alias("fonte"), "ano", "id_ies", "curso", "cpf", "sexo", "data_nascimento"
         )
         return apps.unionByName(grants).withColumn("_id", visible_id("cpf"))

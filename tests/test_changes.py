@@ -8,16 +8,17 @@ from tabulae.operators import changes
 from tabulae.plans import corrections
 from tabulae.plans.admissions import applications_per_person
 from tabulae.plans.history import application_history
+from tabulae.plans.identity import attribute_records
 from tabulae.plans.yearbook import admissions_yearbook
 from tabulae.session import fresh_dir
 from tabulae.sources.snapshots import VersionedTable
-from tabulae.sources.tables import SISU_FIELDS, ddl
+from tabulae.sources.tables import PROUNI_FIELDS, SISU_FIELDS, ddl
 
 FEED = "change_id bigint, changed_at timestamp, op string, " + ddl(SISU_FIELDS)
 
 
-def shuffled_rows(spark, df):
-    """The most rows that any shuffle of a query passed on."""
+def shuffled_rows(spark, df, holding=""):
+    """The most rows that any shuffle of a query passed on, or any with the column ``holding``."""
     df.collect()
     found, todo = [0], [df._jdf.queryExecution().executedPlan()]
     while todo:
@@ -26,7 +27,7 @@ def shuffled_rows(spark, df):
             todo.append(node.executedPlan())
         elif "QueryStage" in node.nodeName():
             todo.append(node.plan())
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == "Exchange" and holding in node.output().mkString(" "):
             found.append(node.metrics().apply("shuffleRecordsWritten").value())
         children = node.children()
         todo.extend(children.apply(i) for i in range(children.size()))
@@ -77,6 +78,16 @@ def test_repeats_are_found_without_shuffling_whole_rows(spark):
     assert Counter(map(tuple, changes.distinct_rows(twice).collect())) == Counter(set(map(tuple, twice.collect())))
 
 
+def test_records_are_told_apart_without_shuffling_whole_rows(spark):
+    once = applications(spark, 3000)
+    masked = once.filter("cpf LIKE '%5'").withColumn("cpf", F.concat(F.lit("*"), "cpf"))
+    rows = once.union(masked).union(once.filter("cpf = '12' OR cpf IS NULL")).union(masked.filter("cpf = '*15'"))
+    result = attribute_records(rows, spark.createDataFrame([], ddl(PROUNI_FIELDS)))
+    assert shuffled_rows(spark, result, "modalidade_concorrencia") < 100
+    columns = ["ano", "id_ies", "cpf", "sexo", "data_nascimento"]
+    assert Counter(map(tuple, result.select(columns).collect())) == Counter(map(tuple, rows.distinct().select(columns).collect()))
+
+
 def test_history_shuffles_only_what_may_change(spark):
     held = application_history(applications(spark, 20000).filter("cpf IS NOT NULL"), feed(spark, 7))
     hashes_aside = held.filter("desde IS NOT NULL OR ate IS NOT NULL")
