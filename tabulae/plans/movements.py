reapplicant_cohorts: gather all years of a person in one shuffle

Symptom: reapplicant_cohorts shuffles the applications three times: to drop repeated rows, to gather each person's year, and to gather each person.
Evidence: ten-fold tables (86 MB) on three executors: 757 MB written and as much read in five exchanges, 829 CPU seconds a GB.
Fix: one aggregation by person collects the different courses and institutions of every year; repeats vanish in these sets, and years are compared within the person's row.
Effect: at 1 GB of input CPU 956 -> 683 s, shuffle 7.79 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 705 -> 34 MB; at 6 GB of input CPU 5079 -> 3696 s, shuffle 47.24 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 20 -> 32 s, peak JVM execution memory of a task 705 -> 34 MB; with hot keys, at 1 GB of input CPU 1101 -> 669 s, shuffle 7.73 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 705 -> 34 MB.

@@ -70,16 +70,25 @@ def reapplicant_cohorts(sisu: DataFrame, batch: DataFrame) -> DataFrame:
     ``n_outro_curso`` have courses in both years but none in common, ``n_outra_ies`` no
     institution in common.
     """
-    columns = ["ano", F.col("nome_curso").alias("_raw"), "id_ies"]
-    rows = _with_id(sisu, *columns).unionByName(_with_id(batch, *columns)).distinct().withColumn("_curso", fold_text("_raw"))
-    years = rows.groupBy("cpf", "ano").agg(F.collect_set("_curso").alias("cursos"), F.collect_set("id_ies").alias("ies"))
-    people = years.groupBy("cpf").agg(F.collect_list(F.struct("ano", "cursos", "ies")).alias("years"))
-    seen = people.select(F.array_min("years").alias("first"), F.explode("years").alias("now"))
-    known = (F.size("first.cursos") > 0) & (F.size("now.cursos") > 0)
-    counts = seen.groupBy(F.col("first.ano").alias("coorte"), F.col("now.ano").alias("ano")).agg(
+    columns = ["ano", fold_text("nome_curso").alias("_curso"), "id_ies"]
+    rows = _with_id(sisu, *columns).unionByName(_with_id(batch, *columns))
+    # All years of a person are gathered at once, so the rows are shuffled a single time.
+    people = rows.groupBy("cpf").agg(
+        F.collect_set(F.struct("ano", F.col("_curso").alias("chosen"))).alias("cursos"),
+        F.collect_set(F.struct("ano", F.col("id_ies").alias("chosen"))).alias("ies"),
+    )
+    years = F.explode(F.array_distinct("ies.ano")).alias("ano")
+    seen = people.select(F.array_min("ies")["ano"].alias("coorte"), years, "cursos", "ies")
+
+    def chosen(what: str, year: str) -> Column:
+        return F.filter(what, lambda x: x["ano"].eqNullSafe(F.col(year)) & x["chosen"].isNotNull())["chosen"]
+
+    first, now = chosen("cursos", "coorte"), chosen("cursos", "ano")
+    known = (F.size(first) > 0) & (F.size(now) > 0)
+    counts = seen.groupBy("coorte", "ano").agg(
         F.count(F.lit(1)).alias("n_pessoas"),
-        F.count_if(known & ~F.arrays_overlap("first.cursos", "now.cursos")).alias("n_outro_curso"),
-        F.count_if(~F.arrays_overlap("first.ies", "now.ies")).alias("n_outra_ies"),
+        F.count_if(known & ~F.arrays_overlap(first, now)).alias("n_outro_curso"),
+        F.count_if(~F.arrays_overlap(chosen("ies", "coorte"), chosen("ies", "ano"))).alias("n_outra_ies"),
     )
     everyone = F.max(F.when(F.col("ano") == F.col("coorte"), F.col("n_pessoas"))).over(Window.partitionBy("coorte"))
     share = (F.col("n_pessoas") / everyone).alias("share")

@@ -42,6 +42,18 @@ def test_reapplicant_cohorts(spark):
     assert got == [(2018, 2018, 3, 1.0, 0, 0), (2018, 2020, 2, 2 / 3, 1, 1), (2018, 2023, 2, 2 / 3, 0, 1), (2020, 2020, 1, 1.0, 0, 0)]
 
 
+def test_cohorts_with_unknown_courses_and_institutions(spark):
+    sisu = [("1", 2018, None, "A"), ("1", 2019, None, None), ("1", 2020, 1, "A"), ("2", 2018, 1, None), ("2", 2019, 1, "B"), ("2", 2019, None, "B"), (None, 2018, 1, "A")]
+    got = sorted(tuple(r) for r in movements.reapplicant_cohorts(apps(spark, sisu), apps(spark, sisu[:2])).collect())
+    assert got == [(2018, 2018, 2, 1.0, 0, 1), (2018, 2019, 2, 1.0, 0, 1), (2018, 2020, 1, 0.5, 0, 1)]
+
+
+def test_cohorts_shuffle_applications_once(spark):
+    rows = apps(spark, [("1", 2018, 1, "A")])
+    plan = movements.reapplicant_cohorts(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(cpf") == 1
+
+
 def test_cutoff_scores(spark):
     nan, chosen, waits, missed = float("nan"), "Selecionado", "Lista de espera", "Não selecionado"
     scores = {
