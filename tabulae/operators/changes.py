@@ -41,9 +41,10 @@ def _near(df: DataFrame, code: Column, codes: DataFrame) -> DataFrame:
     match nothing can be told without a shuffle, and only the others need an exact comparison.
     A NULL hash is in no table.
     """
-    slots = codes.select(F.pmod("_code", F.lit(_MARKS)).alias("_slot"))
-    marks = slots.groupBy(F.expr("_slot DIV 64").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits"))
-    placed = df.withColumn("_slot", F.pmod(code, F.lit(_MARKS))).withColumn("_word", F.expr("_slot DIV 64"))
+    # Spark guards quotients against NULL with a filter; without it, a shuffle that ``codes`` shares with a join is reused.
+    slots = codes.select(F.col("_code").bitwiseAND(_MARKS - 1).alias("_slot"))
+    marks = slots.groupBy(F.shiftright("_slot", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits"))
+    placed = df.withColumn("_slot", code.bitwiseAND(_MARKS - 1)).withColumn("_word", F.shiftright("_slot", 6))
     near = F.expr("coalesce(shiftright(_bits, CAST(_slot % 64 AS INT)) & 1L = 1L, false)")
     return placed.join(F.broadcast(marks), "_word", "left").select(*df.columns, near.alias("_near"))
 

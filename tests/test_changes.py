@@ -11,7 +11,7 @@ from tabulae.plans.history import application_history
 from tabulae.plans.identity import attribute_records
 from tabulae.plans.yearbook import admissions_yearbook
 from tabulae.session import fresh_dir
-from tabulae.sources.snapshots import VersionedTable
+from tabulae.sources.snapshots import VersionedTable, write_table
 from tabulae.sources.tables import PROUNI_FIELDS, SISU_FIELDS, ddl
 
 FEED = "change_id bigint, changed_at timestamp, op string, " + ddl(SISU_FIELDS)
@@ -55,6 +55,16 @@ def test_corrections_shuffle_only_what_may_change(spark):
     assert result.count() == 20000 - 3 and result.filter("modalidade_concorrencia = 'Cota'").count() == 4
 
 
+def test_keys_of_a_feed_are_gathered_once(spark):
+    target, messages = (write_table(df, fresh_dir(spark, "edited")) for df in (applications(spark, 100), feed(spark, 7)))
+    result = corrections.apply_corrections(target, messages)
+    assert len(result.collect()) == 100 - 3
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    # The feed is read for its keys, for the deciding messages and for those without a full key.
+    assert len(scans) == 2 + 3
+
+
 def test_keys_of_other_types_are_found(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
     decided = spark.createDataFrame([(1, "x", "upsert"), (1 << 40, "y", "delete")], "k bigint, v string, op string")
